@@ -150,10 +150,10 @@ def file_record_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def landed_file_list(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct (file_path, landed_at) of the record feed and the raw landed files."""
+    """Each file of the record feed or the raw landed files, once, with when it landed."""
     recs = read_table(spark, root, "user_records").select("file_path", "landed_at")
     files = read_table(spark, root, "landed_files").select("file_path", "landed_at")
-    return recs.unionByName(files).distinct()
+    return recs.unionByName(files).groupBy("file_path").agg(F.min("landed_at").alias("landed_at"))
 
 
 def late_landed_files(spark: SparkSession, root: str, limit: _dt.timedelta = _dt.timedelta(hours=1)) -> DataFrame:
@@ -332,7 +332,7 @@ LATE_LANDED_FILES_SQL = f"""
 SELECT file_path, name_instant, landed_at, lateness_s FROM (
   SELECT file_path, landed_at, {name_instant_sql('file_path')} AS name_instant,
          {_lateness_sql('landed_at', name_instant_sql('file_path'))} AS lateness_s
-  FROM (SELECT file_path, landed_at FROM user_records UNION SELECT file_path, landed_at FROM landed_files))
+  FROM (SELECT file_path, min(landed_at) AS landed_at FROM (SELECT file_path, landed_at FROM user_records UNION ALL SELECT file_path, landed_at FROM landed_files) GROUP BY file_path))
 WHERE lateness_s > 3600
 """
 
