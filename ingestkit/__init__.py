@@ -7,4 +7,13 @@ expressed with the DataFrame API so that Catalyst plans it and the work is
 spread over the cluster.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Executors receive the package's code with each task instead of importing it,
+# so Python steps (``mapInPandas``) run wherever Spark schedules them without
+# installing the package on every host.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["schema", "session"]
