@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestkit.functions.keys import canonical
-from ingestkit.session import use_utc
+from ingestkit.session import shared_dir, use_utc
 from ingestkit.sources.tables import read_table
 
 MAX_ROUNDS = 100
@@ -35,6 +35,7 @@ def link_edges(stored: DataFrame) -> DataFrame:
 
 def connected_groups(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(id, group_id): smallest id of each id's component in the bipartite id-key graph."""
+    shared_dir(edges.sparkSession)
     edges = edges.checkpoint()
     labels = edges.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
     for _ in range(max_rounds):

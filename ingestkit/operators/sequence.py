@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ingestkit.session import shared_dir
+
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -31,6 +33,7 @@ def rank_within_key(df: DataFrame, key: str, order: Sequence[Column | str], name
     Rows must be distinct in (key, order); ties get distinct ranks in an
     arbitrary order.
     """
+    shared_dir(df.sparkSession)
     n = partitions or _partitions(df)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = (
@@ -63,6 +66,7 @@ def global_rank_and_running_sum(df: DataFrame, order: Sequence[Column | str], va
     summed locally and shifted by the totals of the ranges before it (one row
     per range, so that step is tiny).
     """
+    shared_dir(df.sparkSession)
     n = partitions or _partitions(df)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = df.repartitionByRange(n, *order_cols).withColumn("_pid", F.spark_partition_id()).checkpoint()

@@ -1,13 +1,14 @@
 """Session settings and shared storage locations.
 
 Jobs format and bucket timestamps in UTC, so every entry point calls
-:func:`use_utc`.  Jobs that write tables place them under the shared folder
-named by ``spark.checkpoint.dir`` (the cluster-wide checkpoint location), so
-executors on every host can read what another host wrote.
+:func:`use_utc`.  Jobs that write tables or checkpoint a plan place the data
+under the session's checkpoint folder (``spark.checkpoint.dir``), a shared
+location that executors on every host can read.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,19 +20,24 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Return the cluster's shared checkpoint folder.
+    """Return the session's checkpoint folder, shared by all executors.
 
-    Raises when the session names none: a machine-local folder would not be
-    visible to other executors, so the caller must configure one.
+    The folder comes from the SparkContext or from ``spark.checkpoint.dir``.
+    Only a local-mode session with neither gets a fresh temporary folder,
+    since there every executor runs on this machine; a cluster session
+    without one is refused rather than given a machine-local path.
     """
+    sc = spark.sparkContext
+    current = sc._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return current.get().rstrip("/")
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jdir.isDefined():
-            path = jdir.get()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for job output")
-    return path.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for job output")
+        path = tempfile.mkdtemp(prefix="ingestkit-")
+    sc.setCheckpointDir(path)
+    return sc._jsc.sc().getCheckpointDir().get().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
