@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # digit), 'T' or 't', hour 0-23, minute and second 0-59 in one or two digits,
 # '.', one to six fraction digits, then 'Z' or a signed offset written as
 # hh:mm, hh:mm:ss, hh:mm:ss.ffffff, hhmm or hhmmss.  Groups 1-3 capture the
-# date; groups 4-7 capture the time and offset for the UTC day check.
+# date, groups 4-7 the time and offset.
 BIRTHDATE_PATTERN = (
     r"^([0-9]{4})-(1[0-2]|0?[1-9])-(3[01]|[12][0-9]|0?[1-9]| [1-9])[Tt]"
     r"(2[0-3]|[01]?[0-9]):([0-5]?[0-9]):([0-5]?[0-9])\.[0-9]{1,6}"
@@ -26,20 +26,37 @@ BIRTHDATE_PATTERN = (
 PLAIN_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
+def _parts(c: Column) -> tuple[Column, Column, Column]:
+    """Year, month and day text of a value already known to match the grammar.
+
+    The grammar is checked once with ``rlike``; the parts are then cut out
+    with plain string functions, which cost far less than one regex
+    evaluation per group.
+    """
+    date_text = F.substring_index(F.translate(c, "t", "T"), "T", 1)
+    year = F.substring_index(date_text, "-", 1)
+    month = F.substring_index(F.substring_index(date_text, "-", 2), "-", -1)
+    day = F.trim(F.substring_index(date_text, "-", -1))
+    return year, month, day
+
+
 def birthdate_date(c: Column) -> Column:
-    """The written date of a strict timestamp as DATE, else null."""
+    """The written date of a strict timestamp as DATE, else null.
+
+    The date must exist and its year must not be 0000.
+    """
     matches = F.coalesce(c.rlike(BIRTHDATE_PATTERN), F.lit(False))
-    year = F.regexp_extract(c, BIRTHDATE_PATTERN, 1)
-    month = F.lpad(F.regexp_extract(c, BIRTHDATE_PATTERN, 2), 2, "0")
-    day = F.lpad(F.trim(F.regexp_extract(c, BIRTHDATE_PATTERN, 3)), 2, "0")
-    parsed = F.try_to_date(F.concat_ws("-", year, month, day), "yyyy-MM-dd")
-    return F.when(matches & (year != "0000"), parsed)
+    year, month, day = _parts(c)
+    y, m, d = year.try_cast("int"), month.try_cast("int"), day.try_cast("int")
+    first = F.make_date(F.when(matches & (y > 0), y), F.when(matches, m), F.lit(1))
+    return F.when(d <= F.dayofmonth(F.last_day(first)), F.date_add(first, d - 1))
 
 
 def normalize_birthdate_col(c: Column) -> Column:
     """Written date as yyyy-MM-dd when ``c`` is a strict timestamp, else ``c`` unchanged."""
-    d = birthdate_date(c)
-    return F.when(d.isNotNull(), F.date_format(d, "yyyy-MM-dd")).otherwise(c)
+    year, month, day = _parts(c)
+    written = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
+    return F.when(birthdate_date(c).isNotNull(), written).otherwise(c)
 
 
 def is_normalizable(c: Column) -> Column:
@@ -49,11 +66,11 @@ def is_normalizable(c: Column) -> Column:
 
 def offset_seconds(c: Column) -> Column:
     """Offset of a strict timestamp east of UTC, in seconds (fraction ignored)."""
-    z = F.regexp_extract(c, BIRTHDATE_PATTERN, 7)
-    digits = F.regexp_replace(F.regexp_extract(z, r"^[+-]([0-9:]+)", 1), ":", "")
-    hh = F.substring(digits, 1, 2).cast("int")
-    mm = F.substring(digits, 3, 2).cast("int")
-    ss = F.coalesce(F.nullif(F.substring(digits, 5, 2), F.lit("")).cast("int"), F.lit(0))
+    z = F.regexp_extract(c, r"(Z|[+-][0-9:.]+)\z", 1)
+    digits = F.regexp_replace(F.substring(z, 2, 100), ":", "")
+    hh = F.substring(digits, 1, 2).try_cast("int")
+    mm = F.substring(digits, 3, 2).try_cast("int")
+    ss = F.coalesce(F.nullif(F.substring(digits, 5, 2), F.lit("")).try_cast("int"), F.lit(0))
     sign = F.when(F.substring(z, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     return F.when(z == "Z", F.lit(0)).otherwise(sign * (hh * 3600 + mm * 60 + ss))
 
@@ -61,12 +78,12 @@ def offset_seconds(c: Column) -> Column:
 def utc_date(c: Column) -> Column:
     """UTC calendar date of the instant written by a strict timestamp."""
     d = birthdate_date(c)
-    hour = F.regexp_extract(c, BIRTHDATE_PATTERN, 4).cast("int")
-    minute = F.regexp_extract(c, BIRTHDATE_PATTERN, 5).cast("int")
-    second = F.regexp_extract(c, BIRTHDATE_PATTERN, 6).cast("int")
-    local_seconds = hour * 3600 + minute * 60 + second
-    utc_seconds = local_seconds - offset_seconds(c)
-    day_shift = F.floor(utc_seconds / F.lit(86400)).cast("int")
+    time_text = F.substring_index(F.translate(c, "t", "T"), "T", -1)
+    hour = F.substring_index(time_text, ":", 1).try_cast("int")
+    minute = F.substring_index(F.substring_index(time_text, ":", 2), ":", -1).try_cast("int")
+    second = F.substring_index(F.substring_index(F.substring_index(time_text, ".", 1), ":", 3), ":", -1).try_cast("int")
+    utc_seconds = hour * 3600 + minute * 60 + second - offset_seconds(c)
+    day_shift = F.floor(utc_seconds / F.lit(86400)).try_cast("int")
     return F.when(d.isNotNull(), F.date_add(d, day_shift))
 
 

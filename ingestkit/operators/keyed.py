@@ -86,8 +86,18 @@ def _checked_keys(df: DataFrame, key: str) -> DataFrame:
     return df.withColumn(key, guarded)
 
 
+PROVENANCE = ["file_path", "line_no", "landed_at"]
+ROWS, QUARANTINE = "rows", "quarantine"
+
+
 class KeyedTable:
-    """A users table kept as a base snapshot plus replay-safe batch folders."""
+    """A users table kept as a base snapshot plus replay-safe batch folders.
+
+    Batch ``n`` lives in ``<path>/batch_id=<n>/`` with the table rows under
+    ``part=rows/`` and, when the batch set bad keys aside, those records under
+    ``part=quarantine/``.  Both are written by one job in one pass over the
+    batch's input.
+    """
 
     def __init__(self, spark: SparkSession, path: str, key: str = "id", base: DataFrame | None = None,
                  columns: Sequence[str] = USER_COLUMNS):
@@ -101,25 +111,50 @@ class KeyedTable:
         return f"{self.path}/{BATCH_COLUMN}={batch_id}"
 
     def write_batch(self, df: DataFrame, batch_id: int, order: Column | None = None,
-                    observation: Observation | None = None) -> None:
+                    observation: Observation | None = None, quarantine: bool = False) -> None:
         """Deduplicate ``df`` by key (greatest ``order`` wins) and write it as batch ``batch_id``.
 
-        A null or empty key fails the batch; nothing of it becomes visible.
+        A null or empty key fails the batch, or with ``quarantine`` sends the
+        record (exact copies kept) to the batch's quarantine part.  The winning
+        row keeps its provenance columns when ``df`` has them.
         """
         present = [c for c in self.columns if c in df.columns]
+        kept = present + [c for c in PROVENANCE if c in df.columns and c not in present]
         if order is None:
             order = F.xxhash64(*[F.col(c) for c in present])
-        batch = latest_per_key(_checked_keys(df, self.key).withColumn("_ord", order), self.key,
-                               F.col("_ord"), present)
+        if not quarantine:
+            df = _checked_keys(df, self.key)
+        ok = F.coalesce(is_writable_key(F.col(self.key)), F.lit(False))
+        row = F.struct(*[F.col(c) for c in kept])
+        # Writable rows group by key; a bad-key row groups with its exact copies only.
+        group = F.struct(
+            F.when(ok, F.col(self.key)).alias("k"),
+            F.when(~ok, row).alias("bad"),
+        )
+        agg = (
+            df.withColumn("_ord", order)
+            .groupBy(group.alias("_g"))
+            .agg(F.max_by(row, F.col("_ord")).alias("_row"), F.count(F.lit(1)).alias("_n"))
+        )
+        is_bad = F.col("_g.k").isNull()
+        out = agg.select(
+            "_row",
+            F.when(is_bad, F.lit(QUARANTINE)).otherwise(F.lit(ROWS)).alias("part"),
+            F.explode(F.array_repeat(F.lit(True), F.when(is_bad, F.col("_n")).otherwise(F.lit(1)).cast("int"))).alias("_c"),
+        ).select(*[F.col(f"_row.{c}").alias(c) for c in kept], "part")
         if observation is not None:
-            batch = batch.observe(observation, F.count(F.lit(1)).alias("written"))
-        batch.write.mode("overwrite").parquet(self.batch_path(batch_id))
+            out = out.observe(observation, F.count(F.when(F.col("part") == ROWS, 1)).alias("written"))
+        out.write.mode("overwrite").partitionBy("part").parquet(self.batch_path(batch_id))
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
+        return jvm, hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
     def batch_ids(self) -> list[int]:
         """Committed batch ids, ascending (folders holding a ``_SUCCESS`` marker)."""
-        jvm = self.spark.sparkContext._jvm
+        jvm, fs = self._fs()
         hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(hpath):
             return []
         ids = []
@@ -135,15 +170,28 @@ class KeyedTable:
         ids = self.batch_ids()
         return ids[-1] + 1 if ids else 1
 
-    def batches(self) -> DataFrame | None:
-        """All committed batches with their batch id, missing columns read as null."""
-        ids = self.batch_ids()
-        if not ids:
+    def _part_paths(self, part: str) -> list[str]:
+        jvm, fs = self._fs()
+        paths = []
+        for i in self.batch_ids():
+            p = f"{self.batch_path(i)}/part={part}"
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(p)):
+                paths.append(p)
+        return paths
+
+    def _read_part(self, part: str) -> DataFrame | None:
+        paths = self._part_paths(part)
+        if not paths:
             return None
-        paths = [self.batch_path(i) for i in ids]
-        return (
-            self.spark.read.option("mergeSchema", "true").option("basePath", self.path).parquet(*paths)
-        )
+        return self.spark.read.option("mergeSchema", "true").option("basePath", self.path).parquet(*paths)
+
+    def batches(self) -> DataFrame | None:
+        """Table rows of all committed batches with their batch id; missing columns read as null."""
+        return self._read_part(ROWS)
+
+    def quarantined(self) -> DataFrame | None:
+        """Records that batches set aside for a null or empty key."""
+        return self._read_part(QUARANTINE)
 
     def current(self) -> DataFrame:
         """One row per key: the newest batch's row, else the base row."""

@@ -1,9 +1,9 @@
 """Loader runs: validate, read, enrich and upsert into the keyed users table.
 
-Each run is one Spark write.  Record counts are observed on that write with
-:class:`pyspark.sql.Observation`, so reporting them costs no extra pass over
-the input.  Records without a usable key are set aside in a quarantine
-folder next to the table instead of being dropped silently.
+Each run is one Spark write in one pass over its input.  Record counts are
+observed on that write with :class:`pyspark.sql.Observation`, so reporting
+them costs no extra pass.  Records without a usable key are set aside in the
+batch's quarantine part instead of being dropped silently.
 """
 
 from __future__ import annotations
@@ -57,29 +57,24 @@ def load_batch(
     order: Column,
     now: _dt.datetime | str | None = DEFAULT_NOW,
     seed: int = DEFAULT_SEED,
-    quarantine_path: str | None = None,
 ) -> StageCounts:
-    """Enrich ``records`` and write them to ``table`` as one batch.
+    """Enrich ``records`` and write them to ``table`` as one batch, in one pass.
 
-    Rows with a null or empty ``id`` are quarantined (written to
-    ``quarantine_path`` when given) and never reach the table.  Within the
-    batch the greatest ``order`` wins per key.
+    Rows with a null or empty ``id`` are quarantined in the batch's
+    quarantine part and never reach the table.  Within the batch the greatest
+    ``order`` wins per key.  Counts are observed on the write itself.
     """
     intake = Observation("intake")
-    valid = is_writable_key(F.col("id"))
+    valid = F.coalesce(is_writable_key(F.col("id")), F.lit(False))
     observed = records.observe(
         intake,
         F.count(F.lit(1)).alias("loaded"),
-        F.count(F.when(~F.coalesce(valid, F.lit(False)), 1)).alias("quarantined"),
+        F.count(F.when(~valid, 1)).alias("quarantined"),
     )
     written = Observation("written")
-    enriched = enrich_users(observed.where(valid), now=now, seed=seed)
+    enriched = enrich_users(observed, now=now, seed=seed)
     table.write_batch(enriched.withColumn("_load_order", order), batch_id,
-                      order=F.col("_load_order"), observation=written)
-    if quarantine_path is not None:
-        records.where(~F.coalesce(valid, F.lit(False))).write.mode("overwrite").parquet(
-            f"{quarantine_path}/{'batch_id'}={batch_id}"
-        )
+                      order=F.col("_load_order"), observation=written, quarantine=True)
     got = intake.get
     loaded = int(got.get("loaded", 0) or 0)
     quarantined = int(got.get("quarantined", 0) or 0)
@@ -113,7 +108,6 @@ def ingest_file(
         order=F.col("line_no"),
         now=now,
         seed=seed,
-        quarantine_path=f"{table.path}/_quarantine",
     )
     return counts.loaded, table
 
@@ -161,8 +155,7 @@ def backfill(
 ) -> tuple[StageCounts, KeyedTable]:
     """Load all ``records`` in landing order on top of ``base`` as one batch."""
     table = KeyedTable(spark, table_path, base=base)
-    counts = load_batch(records, table, table.next_batch_id(), landing_order(), now=now, seed=seed,
-                        quarantine_path=f"{table_path}/_quarantine")
+    counts = load_batch(records, table, table.next_batch_id(), landing_order(), now=now, seed=seed)
     return counts, table
 
 
@@ -222,8 +215,7 @@ def notified_file_ingest(spark: SparkSession, root: str, now=DEFAULT_NOW, seed:
     stored = read_table(spark, root, "stored_users")
     loaded = records.join(loads, records["file_path"] == loads["path"], "inner").drop("path")
     table = KeyedTable(spark, new_work_dir(spark, "notified_ingest"), base=stored)
-    load_batch(loaded, table, 1, order=F.struct(F.col("load"), F.col("line_no")), now=now, seed=seed,
-               quarantine_path=f"{table.path}/_quarantine")
+    load_batch(loaded, table, 1, order=F.struct(F.col("load"), F.col("line_no")), now=now, seed=seed)
     return table.current()
 
 
