@@ -112,6 +112,32 @@ def ingest_file(
     return counts.loaded, table
 
 
+def ingest_json_file(
+    spark: SparkSession,
+    path: str | None,
+    table_name: str | None,
+    table_root: str,
+    base: DataFrame | None = None,
+    now: _dt.datetime | str | None = None,
+    seed: int = DEFAULT_SEED,
+) -> int:
+    """The loader job on a landed JSON file of any layout: returns the number of records read.
+
+    Arguments are checked before any I/O.  Records land in the table
+    ``<table_root>/<table_name>``; the file's own record order decides
+    between records of one id.
+    """
+    check_arguments(path, table_name)
+    from ingestkit.sources.json_files import json_scan
+
+    records = json_scan(spark, path, layout="auto").withColumn("createdAt", F.lit(None).cast("string")).withColumn(
+        "lastLogin", F.lit(None).cast("string")
+    )
+    table = KeyedTable(spark, f"{table_root.rstrip('/')}/{table_name}", base=base)
+    counts = load_batch(records, table, table.next_batch_id(), order=F.col("line_no"), now=now, seed=seed)
+    return counts.loaded
+
+
 def busiest_file(records: DataFrame) -> str | None:
     """The file with the most records, ties to the smallest path."""
     top = (
