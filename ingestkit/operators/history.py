@@ -42,20 +42,31 @@ def point_in_time_users(spark: SparkSession, root: str, as_of: _dt.datetime = DE
 
 
 def upsert_effect_summary(spark: SparkSession, root: str) -> DataFrame:
-    """How many ids the merge of all landed records inserts, changes, leaves equal or leaves untouched."""
+    """How many ids the merge of all landed records inserts, changes, leaves equal or leaves untouched.
+
+    One aggregation over stored rows and landed records grouped by id yields,
+    per id, the stored row, the winning row and whether any record touched
+    it, so the comparison needs no join.
+    """
     records, stored = _tables(spark, root)
-    merged = upsert_merge(stored, records, columns=USER_COLUMNS)
-    touched = records.where(is_writable_key(F.col("id"))).select("id").distinct().withColumn("touched", F.lit(True))
-    before = stored.select(F.col("id"), F.struct(*[F.col(c) for c in USER_COLUMNS]).alias("before"))
-    after = merged.select(F.col("id"), F.struct(*[F.col(c) for c in USER_COLUMNS]).alias("after"))
-    joined = after.join(before, "id", "left").join(touched, "id", "left")
+    row = F.struct(*[F.col(c) for c in USER_COLUMNS])
+    base = stored.select("id", row.alias("row"), F.lit(0).alias("src"),
+                         F.lit(None).cast("struct<landed_at:timestamp,file_path:string,line_no:bigint>").alias("ord"))
+    changes = records.where(is_writable_key(F.col("id"))).select(
+        "id", row.alias("row"), F.lit(1).alias("src"), landing_order().alias("ord")
+    )
+    per_id = base.unionByName(changes).groupBy("id").agg(
+        F.max_by("row", F.struct("src", "ord")).alias("after"),
+        F.max(F.when(F.col("src") == 0, F.col("row"))).alias("before"),
+        F.max("src").alias("touched"),
+    )
     outcome = (
         F.when(F.col("before").isNull(), "inserted")
-        .when(F.col("touched").isNull(), "untouched")
+        .when(F.col("touched") == 0, "untouched")
         .when(F.col("before").eqNullSafe(F.col("after")), "same")
         .otherwise("changed")
     )
-    counts = joined.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("ids"))
+    counts = per_id.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("ids"))
     labels = spark.createDataFrame([("inserted",), ("changed",), ("same",), ("untouched",)], "outcome string")
     return labels.join(counts, "outcome", "left").select("outcome", F.coalesce(F.col("ids"), F.lit(0)).alias("ids"))
 
@@ -90,18 +101,30 @@ def _file_list(records: DataFrame) -> DataFrame:
 
 
 def new_vs_returning_per_file(spark: SparkSession, root: str) -> DataFrame:
-    """Per file, ids new to the table and ids already known (stored or in an earlier file)."""
+    """Per file, ids new to the table and ids already known (stored or in an earlier file).
+
+    An id is new in exactly one file, its first unless it was stored, so new
+    ids are counted per first file and returning ids are the rest of each
+    file's distinct ids; no per-id join of files is needed.
+    """
     records, stored = _tables(spark, root)
     pairs, first = _first_files(records, stored)
-    is_new = (F.col("first") == F.struct("landed_at", "file_path")) & F.col("stored").isNull()
-    per_file = pairs.join(first, "id").groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("ids"), F.count(F.when(is_new, 1)).alias("new_ids")
+    distinct_per_file = pairs.groupBy("file_path").agg(F.count(F.lit(1)).alias("ids"))
+    new_per_file = (
+        first.where(F.col("stored").isNull())
+        .groupBy(F.col("first.file_path").alias("file_path"))
+        .agg(F.count(F.lit(1)).alias("new_ids"))
     )
-    return _file_list(records).join(per_file, "file_path", "left").select(
-        "file_path",
-        "landed_at",
-        F.coalesce(F.col("new_ids"), F.lit(0)).alias("new_ids"),
-        F.coalesce(F.col("ids") - F.col("new_ids"), F.lit(0)).alias("returning_ids"),
+    return (
+        _file_list(records)
+        .join(distinct_per_file, "file_path", "left")
+        .join(new_per_file, "file_path", "left")
+        .select(
+            "file_path",
+            "landed_at",
+            F.coalesce(F.col("new_ids"), F.lit(0)).alias("new_ids"),
+            (F.coalesce(F.col("ids"), F.lit(0)) - F.coalesce(F.col("new_ids"), F.lit(0))).alias("returning_ids"),
+        )
     )
 
 
@@ -116,9 +139,9 @@ def running_distinct_users(spark: SparkSession, root: str) -> DataFrame:
     )
     files = _file_list(records).join(new_per_file, "file_path", "left").fillna(0, ["new_ids"])
     ranked = global_rank_and_running_sum(files, ["landed_at", "file_path"], "new_ids", "file_rank", "added")
-    base = stored.agg(F.count(F.lit(1)).alias("stored_ids"))
-    return ranked.crossJoin(base).select(
-        "file_path", "landed_at", "file_rank", (F.col("stored_ids") + F.col("added")).alias("table_ids")
+    stored_ids = stored.count()
+    return ranked.select(
+        "file_path", "landed_at", "file_rank", (F.lit(stored_ids) + F.col("added")).alias("table_ids")
     )
 
 
