@@ -49,3 +49,17 @@ def test_file_loader_returns_count_and_checks_arguments(spark, folder):
     assert ingest_json_file(spark, os.path.join(folder, "array.json"), "Users", warehouse) == 3
     with pytest.raises(ValueError, match="^Invalid arguments$"):
         ingest_json_file(spark, None, None, warehouse)
+
+
+def test_variant_mode_keeps_case_and_types(spark, folder):
+    path = os.path.join(folder, "mixed.json")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('{"id": "a", "firstName": "A", "firstname": "b", "zip": 501}\n{"id": 7}')
+    df = json_scan(spark, path, variant=True)
+    got = df.selectExpr(
+        "try_variant_get(record, '$.id', 'string') AS id",
+        "try_variant_get(record, '$.firstname', 'string') AS lower",
+        "try_variant_get(record, '$.firstName', 'string') AS camel",
+        "try_variant_get(record, '$.zip', 'string') AS zip",
+    ).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted([("a", "b", "A", "501"), ("7", None, None, None)], key=repr)
