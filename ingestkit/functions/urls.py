@@ -23,3 +23,14 @@ def percent_decode(c: Column) -> Column:
 def s3_path(bucket: Column, key: Column) -> Column:
     """``s3://<bucket>/<decoded key>``; null when either part is null."""
     return F.concat(F.lit("s3://"), bucket, F.lit("/"), percent_decode(key))
+
+
+# DuckDB statement of the same decoding, used by the SQL statements of the jobs.
+_DECODE_SQL = (
+    "url_decode(replace(regexp_replace(regexp_replace({c}, '%', '%25', 'g'), "
+    "'%25([0-9A-Fa-f]{{2}})', '%\\1', 'g'), '+', '%2B'))"
+)
+
+
+def decode_sql(c: str) -> str:
+    return _DECODE_SQL.format(c=c)

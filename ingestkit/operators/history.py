@@ -29,9 +29,16 @@ def _tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, root, "user_records"), read_table(spark, root, "stored_users")
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """Writable records, each landed line once."""
-    return records.where(is_writable_key(F.col("id"))).dropDuplicates(["file_path", "line_no"])
+def distinct_records(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Writable records, each landed line once, projected to ``columns`` (all when ``None``).
+
+    Copies of a line are identical in every column, so a plain ``distinct``
+    (a hash aggregate with partial combining) removes them.
+    """
+    valid = records.where(is_writable_key(F.col("id")))
+    if columns is not None:
+        valid = valid.select(*columns)
+    return valid.distinct()
 
 
 def point_in_time_users(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -145,11 +152,16 @@ def running_distinct_users(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _versions(records: DataFrame, stored: DataFrame) -> DataFrame:
-    """Stored rows as version 0 and each distinct landed record as the next version of its id."""
-    landed = rank_within_key(distinct_records(records), "id", ["landed_at", "file_path", "line_no"], "version")
+def _versions(records: DataFrame, stored: DataFrame, fields: list[str]) -> DataFrame:
+    """Stored rows as version 0 and each distinct landed record as the next version of its id.
+
+    Only ``fields`` (besides id and provenance) are carried through the ranking.
+    """
+    cols = ["id", *[f for f in fields if f != "id"], "file_path", "line_no", "landed_at"]
+    landed = rank_within_key(distinct_records(records, cols), "id", ["landed_at", "file_path", "line_no"], "version")
     base = stored.select(
-        *USER_COLUMNS,
+        "id",
+        *[f for f in fields if f != "id"],
         F.lit(None).cast("string").alias("file_path"),
         F.lit(None).cast("bigint").alias("line_no"),
         F.lit(None).cast("timestamp").alias("landed_at"),
@@ -160,7 +172,7 @@ def _versions(records: DataFrame, stored: DataFrame) -> DataFrame:
 
 def version_history(records: DataFrame, stored: DataFrame) -> DataFrame:
     """One row per version of each id with its validity interval."""
-    v = _versions(records, stored)
+    v = _versions(records, stored, [])
     nxt = v.select("id", (F.col("version") - 1).alias("version"), F.col("landed_at").alias("valid_to"),
                    F.lit(False).alias("_has_next"))
     return v.join(nxt, ["id", "version"], "left").select(
@@ -188,7 +200,7 @@ def user_version_history(spark: SparkSession, root: str) -> DataFrame:
 def user_change_capture(spark: SparkSession, root: str) -> DataFrame:
     """Per distinct landed record: insert, update or same against the id's previous version."""
     records, stored = _tables(spark, root)
-    v = _versions(records, stored)
+    v = _versions(records, stored, PROFILE_FIELDS)
     prev = v.select("id", (F.col("version") + 1).alias("version"),
                     *[F.col(c).alias(f"_p_{c}") for c in PROFILE_FIELDS], F.lit(True).alias("_has_prev"))
     cur = v.where(F.col("version") >= 1).join(prev, ["id", "version"], "left")

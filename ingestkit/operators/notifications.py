@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ingestkit.functions.keys import is_writable_key
 from ingestkit.functions.paths import seconds_between
-from ingestkit.functions.urls import percent_decode, s3_path
+from ingestkit.functions.urls import decode_sql, percent_decode, s3_path
 from ingestkit.operators.quality import landed_file_list
 from ingestkit.session import use_utc
 from ingestkit.sources.tables import read_table
@@ -120,8 +120,6 @@ def unprocessed_landed_files(spark: SparkSession, root: str) -> DataFrame:
 
 # SQL for DuckDB stating the same results over the same tables.
 def _decode(c: str) -> str:
-    from ingestkit.operators.runs import decode_sql
-
     return decode_sql(c)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ingestkit.functions.keys import is_writable_key, strip_space
 from ingestkit.functions.paths import seconds_between
-from ingestkit.functions.urls import percent_decode
+from ingestkit.functions.urls import decode_sql, percent_decode
 from ingestkit.operators.quantiles import nearest_rank_quantiles
 from ingestkit.plans.ingest import INVALID_ARGUMENTS
 from ingestkit.session import use_utc
@@ -114,16 +114,6 @@ FROM (SELECT run_state, (epoch_us(completed_on) - epoch_us(started_on)) / 1e6 AS
 GROUP BY run_state
 """
 
-_DECODE_SQL = (
-    "url_decode(replace(regexp_replace(regexp_replace({c}, '%', '%25', 'g'), "
-    "'%25([0-9A-Fa-f]{{2}})', '%\\1', 'g'), '+', '%2B'))"
-)
-
-
-def decode_sql(c: str) -> str:
-    return _DECODE_SQL.format(c=c)
-
-
 RUN_RETRY_CHAINS_SQL = f"""
 SELECT {decode_sql('s3_object')} AS path, count(*) AS runs, max(attempt) AS max_attempt,
        arg_max(run_state, (started_on, run_id)) AS final_state,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ingestkit.functions.keys import is_writable_key
 from ingestkit.functions.stamps import DEFAULT_NOW, DEFAULT_SEED
-from ingestkit.functions.urls import s3_path
+from ingestkit.functions.urls import decode_sql, s3_path
 from ingestkit.operators.enrich import enrich_users
 from ingestkit.operators.keyed import KeyedTable, landing_order
 from ingestkit.schema import USER_COLUMNS
@@ -285,3 +285,17 @@ UNION ALL SELECT 'quarantined', count(*) FILTER (WHERE id IS NULL OR id = '') FR
 UNION ALL SELECT 'transformed', count(*) FILTER (WHERE id IS NOT NULL AND id <> '') FROM user_records
 UNION ALL SELECT 'written', count(DISTINCT id) FILTER (WHERE id IS NOT NULL AND id <> '') FROM user_records
 """
+
+
+def _notified_sql() -> str:
+    loads = f"""
+SELECT path, arg_max(received_at, (received_at, message_id)) AS r, arg_max(message_id, (received_at, message_id)) AS m
+FROM (SELECT received_at, message_id,
+             's3://' || Records[1].s3.bucket.name || '/' || {decode_sql('Records[1].s3.object.key')} AS path
+      FROM notifications WHERE len(Records) > 0)
+WHERE path IS NOT NULL GROUP BY path"""
+    changes = _enriched().replace(" FROM user_records", ", r, m FROM user_records JOIN loads ON loads.path = user_records.file_path")
+    return f"WITH loads AS ({loads})" + _merge_sql(changes, "r DESC, m DESC, line_no DESC").replace("WITH ch AS", ", ch AS", 1)
+
+
+NOTIFIED_FILE_INGEST_SQL = _notified_sql()
