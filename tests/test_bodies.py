@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+import duckdb
 import pytest
 
 from ingestkit.plans.bodies import field_presence_by_file, file_layout_detect, json_body_scan
@@ -84,3 +85,41 @@ def test_jobs_on_dirty_tables(spark, odd_tables):
     # Each file's positions are 0..n-1.
     gaps = scan.groupBy("file_path").agg({"position": "max", "*": "count"}).where("`max(position)` + 1 <> `count(1)`")
     assert gaps.count() == 0
+
+
+def _duck_records(con, path):
+    """Records of one valid JSON file read by DuckDB's own JSON reader, or None."""
+    for fmt in ("newline_delimited", "array", "unstructured"):
+        try:
+            got = con.execute(
+                f"SELECT json_extract_string(json, '$.id') FROM read_json_objects('{path}', format='{fmt}')"
+            ).fetchall()
+            return [r[0] for r in got]
+        except duckdb.Error:
+            continue
+    return None
+
+
+@pytest.mark.parametrize("folder_name", ["odd", "sf0.01"])
+def test_valid_bodies_agree_with_duckdb_reader(spark, folder_name, tmp_path):
+    from tests.conftest import data_dir
+
+    root = f"{data_dir()}/{folder_name}"
+    con = duckdb.connect()
+    bodies = con.execute(f"SELECT file_path, body FROM read_parquet('{root}/landed_files.parquet')").fetchall()
+    pieces = body_pieces(spark.read.parquet(f"{root}/landed_files.parquet"))
+    files = {r["file_path"]: r for r in files_of(pieces).collect()}
+    ids = {}
+    for r in records_of(pieces).select("file_path", "position", "id").collect():
+        ids.setdefault(r["file_path"], []).append((r["position"], r["id"]))
+    checked = 0
+    for i, (fp, body) in enumerate(bodies):
+        if files[fp]["corrupt"]:
+            continue
+        path = tmp_path / f"f{i}.json"
+        path.write_text(body, encoding="utf-8")
+        expected = _duck_records(con, str(path))
+        assert expected is not None
+        assert [v for _, v in sorted(ids.get(fp, []))] == expected
+        checked += 1
+    assert checked >= len(bodies) - 3
