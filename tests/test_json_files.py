@@ -16,6 +16,7 @@ RECS = [{"id": k, "zip": "00501"} for k in "abc"]
 def folder(spark):
     path = new_work_dir(spark, "files").replace("file:", "")
     os.makedirs(path)
+    # Made-up files; "broken.json" is truncated on purpose.
     files = {
         "lines.json": "\n".join(json.dumps(r) for r in RECS),
         "document.json": json.dumps(RECS[0], indent=2),
