@@ -11,11 +11,11 @@ per id, and labels are checkpointed each round to keep plans short.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ingestkit.functions.keys import canonical
-from ingestkit.session import shared_dir, use_utc
+from ingestkit.session import materialize, use_utc
 from ingestkit.sources.tables import read_table
 
 MAX_ROUNDS = 100
@@ -34,22 +34,25 @@ def link_edges(stored: DataFrame) -> DataFrame:
 
 
 def connected_groups(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(id, group_id): smallest id of each id's component in the bipartite id-key graph."""
-    shared_dir(edges.sparkSession)
-    edges = edges.checkpoint()
-    labels = edges.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
+    """(id, group_id): smallest id of each id's component in the bipartite id-key graph.
+
+    Each round's labels are written as a table (cutting the lineage) and the
+    number of ids whose label moved is observed during that same write.
+    """
+    edges = materialize(edges, "components-edges")
+    labels = materialize(edges.select("id").distinct().withColumn("label", F.col("id")), "components-labels")
     for _ in range(max_rounds):
         key_label = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("kl"))
         proposed = edges.join(key_label, "key").groupBy("id").agg(F.min("kl").alias("kl"))
-        new = (
-            labels.join(proposed, "id", "left")
-            .select("id", F.least(F.col("label"), F.coalesce(F.col("kl"), F.col("label"))).alias("label"),
-                    (F.col("kl") < F.col("label")).alias("_moved"))
-            .checkpoint()
+        moved = Observation("moved")
+        new = labels.join(proposed, "id", "left").select(
+            "id",
+            F.least(F.col("label"), F.coalesce(F.col("kl"), F.col("label"))).alias("label"),
+            (F.col("kl") < F.col("label")).alias("_moved"),
         )
-        moved = new.where(F.col("_moved")).limit(1).count()
-        labels = new.drop("_moved")
-        if moved == 0:
+        labels = materialize(new.observe(moved, F.count(F.when(F.col("_moved"), 1)).alias("n")),
+                             "components-labels").drop("_moved")
+        if moved.get["n"] == 0:
             return labels.withColumnRenamed("label", "group_id")
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 

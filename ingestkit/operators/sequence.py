@@ -6,10 +6,10 @@ range-partition on (key, order) instead: Spark samples the sort key, so one
 hot key is cut into several ranges, each ranked locally.  Per-range counts
 (one row per range and key) then give each range its offset.
 
-The range-partitioned frame is checkpointed once (a reliable checkpoint in
-the session's checkpoint folder): range boundaries come from sampling, so
-every later branch must read the same partitioned copy to agree on which
-range a row belongs to.
+The range-partitioned frame is written once as a table in the session's
+checkpoint folder: range boundaries come from sampling, so every later
+branch must read the same partitioned copy to agree on which range a row
+belongs to.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ingestkit.session import shared_dir
+from ingestkit.session import materialize
 
 
 def _partitions(df: DataFrame) -> int:
@@ -33,11 +33,10 @@ def rank_within_key(df: DataFrame, key: str, order: Sequence[Column | str], name
     Rows must be distinct in (key, order); ties get distinct ranks in an
     arbitrary order.
     """
-    shared_dir(df.sparkSession)
     n = partitions or _partitions(df)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = (
-        df.repartitionByRange(n, F.col(key), *order_cols).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    ranged = materialize(
+        df.repartitionByRange(n, F.col(key), *order_cols).withColumn("_pid", F.spark_partition_id()), "ranked"
     )
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid", key).orderBy(*order_cols))
@@ -66,10 +65,9 @@ def global_rank_and_running_sum(df: DataFrame, order: Sequence[Column | str], va
     summed locally and shifted by the totals of the ranges before it (one row
     per range, so that step is tiny).
     """
-    shared_dir(df.sparkSession)
     n = partitions or _partitions(df)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = df.repartitionByRange(n, *order_cols).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    ranged = materialize(df.repartitionByRange(n, *order_cols).withColumn("_pid", F.spark_partition_id()), "ranked")
     w = Window.partitionBy("_pid").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_lr", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_cols))).withColumn(
         "_ls", F.sum(value).over(w)

@@ -9,7 +9,7 @@ from ingestkit.functions.stamps import DEFAULT_NOW, DEFAULT_SEED
 from ingestkit.operators.enrich import enrich_users
 from ingestkit.operators.keyed import KeyedTable
 from ingestkit.schema import PROFILE_FIELDS, USER_COLUMNS
-from ingestkit.session import new_work_dir, shared_dir, use_utc
+from ingestkit.session import materialize, new_work_dir, use_utc
 from ingestkit.sources.json_bodies import body_pieces, files_of, fragments_of, records_of
 from ingestkit.sources.tables import read_table
 
@@ -62,8 +62,7 @@ def landed_body_ingest(spark: SparkSession, root: str, now=DEFAULT_NOW, seed: in
     replace the stored rows of their ids in landing order (landed_at,
     file_path, position).
     """
-    shared_dir(spark)
-    pieces = _pieces(spark, root).checkpoint()
+    pieces = materialize(_pieces(spark, root), "body-pieces")
     stored = read_table(spark, root, "stored_users")
     table = KeyedTable(spark, new_work_dir(spark, "landed_body_ingest"), base=stored)
     write_quarantine(fragments_of(pieces), f"{table.path}/_quarantine/fragments")
