@@ -19,9 +19,16 @@ def _pieces(spark: SparkSession, root: str) -> DataFrame:
     return body_pieces(read_table(spark, root, "landed_files"))
 
 
-def json_body_scan(spark: SparkSession, root: str) -> DataFrame:
-    """One row per JSON record of every landed body, with file and position."""
-    return records_of(_pieces(spark, root)).select("file_path", "position", *PROFILE_FIELDS)
+def json_body_scan(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """One row per JSON record of every landed body, with file and position.
+
+    Bodies are parsed once; fragments that are not valid JSON go to the
+    quarantine table at ``quarantine`` (a fresh folder under the shared
+    checkpoint folder by default), so no record is lost silently.
+    """
+    pieces = materialize(_pieces(spark, root), "body-pieces")
+    write_quarantine(fragments_of(pieces), quarantine or new_work_dir(spark, "corrupt_fragments"))
+    return records_of(pieces).select("file_path", "position", *PROFILE_FIELDS)
 
 
 def write_quarantine(fragments: DataFrame, path: str) -> None:

@@ -9,6 +9,7 @@ batch's quarantine part instead of being dropped silently.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -25,6 +26,8 @@ from ingestkit.sources.tables import read_table
 
 INVALID_ARGUMENTS = "Invalid arguments"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class StageCounts:
@@ -166,8 +169,9 @@ def file_ingest_run(
         path = busiest_file(records)
     check_arguments(path, table_name)
     stored = read_table(spark, root, "stored_users")
-    _, table = ingest_file(spark, path, table_name, records, new_work_dir(spark, "file_ingest_run"),
+    n, table = ingest_file(spark, path, table_name, records, new_work_dir(spark, "file_ingest_run"),
                            base=stored, now=now, seed=seed)
+    log.info("loaded %d records from %s into %s", n, path, table.path)
     return table.current()
 
 
@@ -190,7 +194,8 @@ def landing_backfill_ingest(spark: SparkSession, root: str, now=DEFAULT_NOW, see
     use_utc(spark)
     records = read_table(spark, root, "user_records")
     stored = read_table(spark, root, "stored_users")
-    _, table = backfill(spark, records, stored, new_work_dir(spark, "landing_backfill"), now, seed)
+    counts, table = backfill(spark, records, stored, new_work_dir(spark, "landing_backfill"), now, seed)
+    log.info("landing backfill into %s: %s", table.path, dict(counts.as_rows()))
     return table.current()
 
 
