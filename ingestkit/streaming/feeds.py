@@ -62,6 +62,20 @@ class BatchFolderSink:
         )
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB on executor disks instead of the JVM heap.
+
+    State such as "every id seen so far" grows with the data; the default
+    store holds it all in memory.  The provider is fixed per checkpoint when a
+    query first starts, so this only affects queries started afterwards.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def run_to_completion(writer, checkpoint: str):
     """Start a streaming write over everything available now and wait for it to finish."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -15,7 +15,7 @@ from ingestkit.functions.keys import is_writable_key
 from ingestkit.schema import NOTIFICATION_SCHEMA, RECORD_SCHEMA
 from ingestkit.session import new_work_dir, use_utc
 from ingestkit.sources.tables import read_table
-from ingestkit.streaming.feeds import BatchFolderSink, run_to_completion, table_stream
+from ingestkit.streaming.feeds import BatchFolderSink, run_to_completion, table_stream, use_disk_backed_state
 
 HOURLY_SCHEMA = T.StructType(
     [
@@ -36,6 +36,7 @@ def hourly_volume_stream(records: DataFrame) -> DataFrame:
 def landing_hourly_volume(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Hourly landed records and files, computed by a streaming aggregation over the feed."""
     use_utc(spark)
+    use_disk_backed_state(spark)
     work = work or new_work_dir(spark, "landing_hourly_volume")
     sink = BatchFolderSink(f"{work}/out")
     stream = hourly_volume_stream(table_stream(spark, root, "user_records", RECORD_SCHEMA, 1))
@@ -60,6 +61,7 @@ def landing_volume_watermarked(spark: SparkSession, root: str, delay: str = "1 h
     state stays bounded however long the stream runs.
     """
     use_utc(spark)
+    use_disk_backed_state(spark)
     work = work or new_work_dir(spark, "landing_volume_watermarked")
     sink = BatchFolderSink(f"{work}/out")
     counts = (
@@ -86,6 +88,7 @@ def hourly_new_users(spark: SparkSession, root: str, work: str | None = None) ->
     the sink afterwards.
     """
     use_utc(spark)
+    use_disk_backed_state(spark)
     work = work or new_work_dir(spark, "hourly_new_users")
     sink = BatchFolderSink(f"{work}/out")
     first_seen = (
@@ -117,6 +120,7 @@ def stream_notification_dedup(spark: SparkSession, root: str, expiry: str = "1 d
                               work: str | None = None) -> DataFrame:
     """Each notification message once; seen ids are kept in state until ``expiry`` past the watermark."""
     use_utc(spark)
+    use_disk_backed_state(spark)
     work = work or new_work_dir(spark, "stream_notification_dedup")
     sink = BatchFolderSink(f"{work}/out")
     once = (
