@@ -15,6 +15,11 @@ def is_writable_key(c: Column) -> Column:
     return c.isNotNull() & (c != "")
 
 
+def is_unwritable_key(c: Column) -> Column:
+    """A key the users table refuses: null or the empty string (never null itself)."""
+    return c.isNull() | (c == "")
+
+
 def strip_space(c: Column) -> Column:
     """Remove white space at both ends."""
     return F.regexp_replace(c, _EDGE_SPACE, "")

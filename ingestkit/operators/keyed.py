@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ingestkit.functions.keys import is_writable_key
+from ingestkit.functions.keys import is_unwritable_key, is_writable_key
 from ingestkit.schema import USER_COLUMNS
 
 BATCH_COLUMN = "batch_id"
@@ -53,7 +53,7 @@ def latest_per_key(df: DataFrame, key: str, order: Column, columns: Sequence[str
 def split_quarantine(df: DataFrame, key: str = "id") -> tuple[DataFrame, DataFrame]:
     """(writable rows, quarantined rows with a null or empty key)."""
     ok = is_writable_key(F.col(key))
-    return df.where(ok), df.where(~F.coalesce(ok, F.lit(False)))
+    return df.where(ok), df.where(is_unwritable_key(F.col(key)))
 
 
 def upsert_merge(

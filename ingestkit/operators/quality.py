@@ -19,7 +19,7 @@ from ingestkit.functions.birthdate import (
     is_normalizable,
     utc_date,
 )
-from ingestkit.functions.keys import canonical, is_blank, is_writable_key
+from ingestkit.functions.keys import canonical, is_blank, is_unwritable_key, is_writable_key
 from ingestkit.functions.paths import name_instant, seconds_between
 from ingestkit.schema import RECORD_COLUMNS, USER_COLUMNS
 from ingestkit.session import use_utc
@@ -32,7 +32,7 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _not_writable():
-    return ~F.coalesce(is_writable_key(F.col("id")), F.lit(False))
+    return is_unwritable_key(F.col("id"))
 
 
 def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
