@@ -127,6 +127,8 @@ def birthdate_zone_day_shift(spark: SparkSession, root: str) -> DataFrame:
     bd = F.col("birthdate")
     return (
         _records(spark, root)
+        # A value written in UTC ('Z') never shifts; skip it before the grammar check.
+        .where(bd.isNotNull() & ~bd.endswith("Z"))
         .select("file_path", "line_no", "id", "birthdate",
                 birthdate_date(bd).alias("written_date"), utc_date(bd).alias("utc_date"))
         .where(F.col("written_date").isNotNull() & (F.col("written_date") != F.col("utc_date")))
