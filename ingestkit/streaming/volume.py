@@ -53,26 +53,60 @@ WATERMARKED_SCHEMA = T.StructType(
 )
 
 
-def landing_volume_watermarked(spark: SparkSession, root: str, delay: str = "1 hour",
+class WatermarkedHourlyCounts:
+    """``foreachBatch`` body applying an event-time watermark explicitly.
+
+    The watermark for micro-batch n is the latest landing seen in batches
+    before n minus the allowed delay.  Rows whose hour window closed at or
+    before it are dropped; the rest are counted per hour and written as the
+    batch's partial counts, next to the batch's running latest landing.  Both
+    come from committed earlier batches only, so a replayed batch drops and
+    counts exactly the same rows.
+    """
+
+    def __init__(self, path: str, delay_seconds: int):
+        self.path = path.rstrip("/")
+        self.delay = delay_seconds
+
+    def _latest_before(self, spark: SparkSession, batch_id: int):
+        if batch_id == 0:
+            return None
+        prev = spark.read.parquet(f"{self.path}/latest/batch_id={batch_id - 1}").first()
+        return prev["latest"] if prev else None
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        latest = self._latest_before(spark, batch_id)
+        rows = batch.select("landed_at")
+        if latest is not None:
+            cut = F.timestamp_micros(F.lit(int(latest.timestamp() * 1_000_000) - self.delay * 1_000_000))
+            rows = rows.where(F.date_trunc("hour", "landed_at") + F.expr("INTERVAL 1 HOUR") > cut)
+        rows.groupBy(F.window("landed_at", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("records")).select(
+            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "records"
+        ).write.mode("overwrite").parquet(f"{self.path}/counts/batch_id={batch_id}")
+        seen = batch.agg(F.max("landed_at").alias("m")).first()["m"]
+        latest = max([x for x in (latest, seen) if x is not None], default=None)
+        spark.createDataFrame([(latest,)], "latest timestamp").write.mode("overwrite").parquet(
+            f"{self.path}/latest/batch_id={batch_id}"
+        )
+
+
+def landing_volume_watermarked(spark: SparkSession, root: str, delay_seconds: int = 3600,
                                work: str | None = None) -> DataFrame:
-    """Hourly record counts; rows older than the watermark (latest landing minus ``delay``) are dropped.
+    """Hourly record counts over the landing stream; rows too late for a closed window are dropped.
 
-    Window state is evicted once the watermark passes a window's end, so the
-    state stays bounded however long the stream runs.
+    A row is late when its hour ended at or before the watermark (latest
+    landing of earlier micro-batches minus ``delay_seconds``).  Each
+    micro-batch writes only partial counts, so no window state is kept
+    between batches; the result sums the partial counts per hour.
     """
     use_utc(spark)
-    use_disk_backed_state(spark)
     work = work or new_work_dir(spark, "landing_volume_watermarked")
-    sink = BatchFolderSink(f"{work}/out")
-    counts = (
-        table_stream(spark, root, "user_records", RECORD_SCHEMA, 1)
-        .withWatermark("landed_at", delay)
-        .groupBy(F.window("landed_at", "1 hour").alias("w"))
-        .agg(F.count(F.lit(1)).alias("records"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "records")
-    )
-    run_to_completion(counts.writeStream.outputMode("update").foreachBatch(sink), f"{work}/checkpoint")
-    return sink.read_latest(spark, WATERMARKED_SCHEMA, ["window_start"])
+    sink = WatermarkedHourlyCounts(f"{work}/out", delay_seconds)
+    feed = table_stream(spark, root, "user_records", RECORD_SCHEMA, 1).select("landed_at")
+    run_to_completion(feed.writeStream.foreachBatch(sink), f"{work}/checkpoint")
+    parts = BatchFolderSink(f"{work}/out/counts").read_all(spark, WATERMARKED_SCHEMA)
+    return parts.groupBy("window_start", "window_end").agg(F.sum("records").alias("records"))
 
 
 FIRST_SEEN_SCHEMA = T.StructType(

@@ -102,27 +102,47 @@ def test_synthetic_users_shape(spark):
     assert a.exceptAll(b).count() == 0
 
 
-def test_anomaly_flags_a_spike(spark):
+def test_anomaly_flags_a_spike(spark, tmp_path):
     base = dt.datetime(2024, 1, 1)
     rows = [(base + dt.timedelta(hours=h), ) for h in range(24 * 28) for _ in range(10)]
     rows += [(base + dt.timedelta(days=14, hours=5),)] * 500
     df = spark.createDataFrame(rows, "landed_at timestamp")
-    vol = hourly_volume(df)
-    assert vol.count() == 24 * 28
-    from ingestkit.operators import anomaly
-    flagged = anomaly_flags(spark, df)
+    assert hourly_volume(df).count() == 24 * 28
+    df.withColumn("id", F.lit("x")).write.parquet(f"{tmp_path}/user_records.parquet")
+    flagged = [r["window_start"] for r in landing_volume_anomaly(spark, str(tmp_path)).where("is_anomaly").collect()]
     assert flagged == [base + dt.timedelta(days=14, hours=5)]
 
 
-def anomaly_flags(spark, df):
-    import tempfile
+def test_watermark_drops_rows_older_than_a_closed_window(spark, tmp_path):
+    import os
 
-    folder = tempfile.mkdtemp(prefix="anomaly-")
-    df.withColumn("id", F.lit("x")).write.mode("overwrite").parquet(f"{folder}/user_records.parquet")
-    return [r["window_start"] for r in landing_volume_anomaly(spark, folder).where("is_anomaly").collect()]
+    import pyarrow as pa
+    import pyarrow.parquet as pq
 
+    from ingestkit.schema import RECORD_SCHEMA
 
-def test_watermark_drops_late_rows_across_batches(spark, tables):
+    folder = f"{tmp_path}/user_records.parquet"
+    t = dt.datetime(2024, 1, 1, 12)
+
+    def rec(at):
+        return tuple([None] * 12) + ("f", 0, at.replace(tzinfo=dt.timezone.utc))
+
+    batches = [[rec(t), rec(t + dt.timedelta(hours=3))], [rec(t - dt.timedelta(hours=1)), rec(t + dt.timedelta(hours=2, minutes=30))]]
+    os.makedirs(folder)
+    for i, rows in enumerate(batches):
+        path = f"{folder}/b{i}.parquet"
+        cols = list(zip(*rows))
+        arrays = [pa.array(c, pa.string()) for c in cols[:13]]
+        arrays += [pa.array(cols[13], pa.int64()), pa.array(cols[14], pa.timestamp("us", tz="UTC"))]
+        pq.write_table(pa.Table.from_arrays(arrays, names=RECORD_SCHEMA.fieldNames()), path)
+        os.utime(path, (1_000_000 + i * 100, 1_000_000 + i * 100))
+    out = {r["window_start"]: r["records"] for r in landing_volume_watermarked(spark, str(tmp_path)).collect()}
+    # The second batch's 11:00 row lies in a window that closed before the watermark
+    # (15:00 - 1 hour) and is dropped; its 14:30 row is not.
+    assert out == {t: 1, t + dt.timedelta(hours=3): 1, t + dt.timedelta(hours=2): 1}
+
+
+def test_watermark_keeps_everything_in_one_batch(spark, tables):
     out = landing_volume_watermarked(spark, tables)
     recs = read_table(spark, tables, "user_records")
     # One table file is one micro-batch, so nothing is late and the counts are exact.
