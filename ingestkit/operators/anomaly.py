@@ -1,19 +1,21 @@
-"""Landing-volume anomalies against a learned weekly pattern.
+"""Landing-volume anomalies against a learned daily and weekly pattern.
 
 Records are counted per UTC landing hour over the full hour grid between the
-first and last landing (hours with no records count as 0).  For each
-(weekday, hour-of-day) slot the typical volume is the median over all weeks
-and the spread is the median absolute deviation, floored by a Poisson-like
-sqrt(median + 1) so quiet slots are not flagged for single files.  An hour
-is flagged when its robust z-score exceeds ``threshold``.
+first and last landing (hours with no records count as 0).  The expected
+volume of an hour is learned on the log scale, where file-sized lumps weigh
+little: the mean of log(1 + records) plus an hour-of-day effect and a
+weekday effect (each that hour's or weekday's mean of log volume minus the
+overall mean).  The residual log(1 + records) - expected of a non-empty hour
+is scored against the median and median absolute deviation of the residuals
+of all non-empty hours and flagged beyond ``threshold``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ingestkit.session import use_utc
+from ingestkit.session import materialize, use_utc
 from ingestkit.sources.tables import read_table
 
 
@@ -29,24 +31,33 @@ def hourly_volume(records: DataFrame) -> DataFrame:
     )
 
 
-def landing_volume_anomaly(spark: SparkSession, root: str, threshold: float = 4.0) -> DataFrame:
-    """Every landing hour with its expected volume, robust z-score and anomaly flag."""
+def landing_volume_anomaly(spark: SparkSession, root: str, threshold: float = 3.5) -> DataFrame:
+    """Every landing hour with its expected volume, robust log-scale score and anomaly flag.
+
+    The hour grid is written once (its size grows with the time span, not with
+    the records) and the pattern is learned with window aggregates over it.
+    """
     use_utc(spark)
-    vol = hourly_volume(read_table(spark, root, "user_records")).withColumns(
+    vol = materialize(hourly_volume(read_table(spark, root, "user_records")), "hourly-volume").withColumns(
         {"dow": F.dayofweek("window_start"), "hod": F.hour("window_start")}
     )
-    med = vol.groupBy("dow", "hod").agg(F.percentile_approx("records", 0.5, 10_000).alias("expected"))
-    dev = vol.join(med, ["dow", "hod"]).withColumn("absdev", F.abs(F.col("records") - F.col("expected")))
-    mad = dev.groupBy("dow", "hod").agg(F.percentile_approx("absdev", 0.5, 10_000).alias("mad"))
-    scale = F.greatest(F.col("mad") * F.lit(1.4826), F.sqrt(F.col("expected") + F.lit(1.0)))
-    return (
-        dev.join(mad, ["dow", "hod"])
-        .withColumn("score", (F.col("records") - F.col("expected")) / scale)
-        .select(
-            "window_start",
-            "records",
-            F.col("expected").cast("double").alias("expected"),
-            "score",
-            (F.abs(F.col("score")) > F.lit(threshold)).alias("is_anomaly"),
-        )
+    everywhere = Window.partitionBy()
+    lv = F.log1p("records")
+    overall = F.avg(lv).over(everywhere)
+    expected_log = F.avg(lv).over(Window.partitionBy("hod")) + F.avg(lv).over(Window.partitionBy("dow")) - overall
+    scored = vol.withColumn("expected_log", expected_log).withColumn("resid", lv - F.col("expected_log"))
+    scored = scored.withColumn("expected", F.greatest(F.expm1("expected_log"), F.lit(0.0)))
+    busy = F.col("records") > 0
+    scored = scored.withColumn(
+        "c", F.percentile_approx(F.when(busy, F.col("resid")), 0.5, 10_000).over(everywhere)
+    ).withColumn(
+        "mad", F.percentile_approx(F.when(busy, F.abs(F.col("resid") - F.col("c"))), 0.5, 10_000).over(everywhere)
+    )
+    score = F.when(busy, (F.col("resid") - F.col("c")) / F.greatest(F.col("mad") * F.lit(1.4826), F.lit(0.1)))
+    return scored.select(
+        "window_start",
+        "records",
+        F.col("expected").cast("double").alias("expected"),
+        F.coalesce(score, F.lit(0.0)).alias("score"),
+        F.coalesce(F.abs(score) > F.lit(threshold), F.lit(False)).alias("is_anomaly"),
     )
