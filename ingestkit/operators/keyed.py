@@ -2,10 +2,12 @@
 
 A record replaces the whole stored row of its key; fields it lacks become
 null and nothing is ever deleted.  On disk a table is a base snapshot plus one
-folder per batch, ``<table>/batch_id=<n>/``, each holding at most one row per
-key.  Writing a batch overwrites only its own folder, so a replayed batch
-changes nothing and a write costs the size of the batch.  Reading keeps the
-row of the highest batch per key.
+folder per batch, ``<table>/batch_id=<n>/``, holding at most one row per key
+under ``part=rows/`` and any records set aside for a bad key under
+``part=quarantine/``.  Writing a batch overwrites only its own folder, so a
+replayed batch changes nothing and a write costs the size of the batch.
+Reading keeps the row of the highest batch per key; :meth:`KeyedTable.compact`
+folds the batches into a new snapshot when reads grow long.
 
 Picking the winner per key is a grouped ``max_by``: Spark aggregates partially
 before the shuffle, so a hot key that owns a large share of the rows sends at
@@ -19,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ingestkit.functions.keys import is_unwritable_key, is_writable_key
+from ingestkit.functions.keys import is_writable_key
 from ingestkit.schema import USER_COLUMNS
 
 BATCH_COLUMN = "batch_id"
@@ -50,12 +52,6 @@ def latest_per_key(df: DataFrame, key: str, order: Column, columns: Sequence[str
     )
 
 
-def split_quarantine(df: DataFrame, key: str = "id") -> tuple[DataFrame, DataFrame]:
-    """(writable rows, quarantined rows with a null or empty key)."""
-    ok = is_writable_key(F.col(key))
-    return df.where(ok), df.where(is_unwritable_key(F.col(key)))
-
-
 def upsert_merge(
     base: DataFrame,
     changes: DataFrame,

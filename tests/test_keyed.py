@@ -40,3 +40,13 @@ def test_merge_keeps_untouched_and_ignores_bad_keys(spark):
     )
     out = upsert_merge(base, changes, columns=COLS, order=F.col("n"))
     assert _rows(out) == [(" b", "Padded", "4"), ("B", "Upper", "3"), ("a", "Oslo", "01"), ("b", None, "9")]
+
+
+def test_compaction_keeps_current_rows(spark):
+    base = spark.createDataFrame([("a", "Oslo", "01"), ("b", "Lima", "02")], "id string, city string, zip string")
+    table = KeyedTable(spark, new_work_dir(spark, "compact"), base=base, columns=COLS)
+    table.write_batch(spark.createDataFrame([("b", "Kyiv", "9"), ("c", "Pune", "3")], "id string, city string, zip string"), 1)
+    before = _rows(table.current())
+    snapshot = table.compact(new_work_dir(spark, "snapshot"))
+    assert _rows(snapshot) == before == [("a", "Oslo", "01"), ("b", "Kyiv", "9"), ("c", "Pune", "3")]
+    assert _rows(KeyedTable(spark, new_work_dir(spark, "next"), base=snapshot, columns=COLS).current()) == before
