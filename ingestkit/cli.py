@@ -39,6 +39,8 @@ def main(argv: list[str] | None = None) -> int:
     many.add_argument("--files-per-batch", type=int, default=1)
     many.add_argument("--every", default=None, help="processing-time trigger, e.g. '1 minute'")
     many.add_argument("--once", action="store_true", help="process the current backlog and stop")
+    many.add_argument("--format", default="json", choices=["json", "parquet"],
+                      help="landed file format: JSON Lines user records, or Parquet records with provenance")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"ingestkit-{args.command}").getOrCreate()
@@ -48,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     table = KeyedTable(spark, f"{args.warehouse.rstrip('/')}/{args.table}")
     query = stream_ingest(
-        spark, args.landing, table, args.checkpoint, schema=RECORD_SCHEMA,
+        spark, args.landing, table, args.checkpoint, schema=RECORD_SCHEMA, fmt=args.format,
         max_files_per_trigger=args.files_per_batch, available_now=args.once, processing_time=args.every,
     )
     query.awaitTermination()
