@@ -24,6 +24,7 @@ def folder(spark):
         "objects.json": "\n".join(json.dumps(r, indent=2) for r in RECS),
         "empty.json": "",
         "broken.json": json.dumps(RECS[0]) + "\n{\"id\": \"x\", \"zip\"",
+        "2024-01-02T03:04:05.678Z.json": json.dumps(RECS[1]),
     }
     for name, text in files.items():
         with open(os.path.join(path, name), "w", encoding="utf-8") as f:
@@ -34,7 +35,8 @@ def folder(spark):
 def test_auto_layout_reads_every_record(spark, folder):
     got = json_scan(spark, folder, layout="auto")
     per_file = {os.path.basename(r["file_path"]): r["count"] for r in got.groupBy("file_path").count().collect()}
-    assert per_file == {"lines.json": 3, "document.json": 1, "array.json": 3, "objects.json": 3, "broken.json": 1}
+    assert per_file == {"lines.json": 3, "document.json": 1, "array.json": 3, "objects.json": 3, "broken.json": 1,
+                        "2024-01-02T03:04:05.678Z.json": 1}
     assert {r["zip"] for r in got.collect()} == {"00501"}
     frags = corrupt_fragments(spark, folder).collect()
     assert [f["fragment"] for f in frags] == ['{"id": "x", "zip"']
@@ -43,6 +45,8 @@ def test_auto_layout_reads_every_record(spark, folder):
 def test_lines_layout_is_splittable_reader(spark, folder):
     got = json_scan(spark, os.path.join(folder, "lines.json"))
     assert sorted(r["id"] for r in got.collect()) == ["a", "b", "c"]
+    named = json_scan(spark, os.path.join(folder, "2024-01-02T03:04:05.678Z.json"))
+    assert [r["id"] for r in named.collect()] == ["b"]
 
 
 def test_file_loader_returns_count_and_checks_arguments(spark, folder):
