@@ -82,7 +82,8 @@ def _checked_keys(df: DataFrame, key: str) -> DataFrame:
     return df.withColumn(key, guarded)
 
 
-PROVENANCE = ["file_path", "line_no", "landed_at"]
+PROVENANCE_TYPES = {"file_path": "string", "line_no": "bigint", "landed_at": "timestamp"}
+PROVENANCE = list(PROVENANCE_TYPES)
 ROWS, QUARANTINE = "rows", "quarantine"
 
 
@@ -115,9 +116,13 @@ class KeyedTable:
         row keeps its provenance columns when ``df`` has them.
         """
         present = [c for c in self.columns if c in df.columns]
-        kept = present + [c for c in PROVENANCE if c in df.columns and c not in present]
         if order is None:
             order = F.xxhash64(*[F.col(c) for c in present])
+        # Every batch carries the full table schema (absent fields as nulls), so
+        # readers never need to merge footers across thousands of batch files.
+        df = df.withColumns({c: F.lit(None).cast("string") for c in self.columns if c not in df.columns})
+        df = df.withColumns({c: F.lit(None).cast(t) for c, t in PROVENANCE_TYPES.items() if c not in df.columns})
+        kept = self.columns + [c for c in PROVENANCE if c not in self.columns]
         if not quarantine:
             df = _checked_keys(df, self.key)
         ok = F.coalesce(is_writable_key(F.col(self.key)), F.lit(False))
@@ -179,10 +184,10 @@ class KeyedTable:
         paths = self._part_paths(part)
         if not paths:
             return None
-        return self.spark.read.option("mergeSchema", "true").option("basePath", self.path).parquet(*paths)
+        return self.spark.read.option("basePath", self.path).parquet(*paths)
 
     def batches(self) -> DataFrame | None:
-        """Table rows of all committed batches with their batch id; missing columns read as null."""
+        """Table rows of all committed batches with their batch id."""
         return self._read_part(ROWS)
 
     def quarantined(self) -> DataFrame | None:
