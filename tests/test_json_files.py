@@ -68,3 +68,13 @@ def test_variant_mode_keeps_case_and_types(spark, folder):
         "try_variant_get(record, '$.zip', 'string') AS zip",
     ).collect()
     assert sorted(map(tuple, got), key=repr) == sorted([("a", "b", "A", "501"), ("7", None, None, None)], key=repr)
+
+
+def test_command_line_ingest_prints_count(spark, folder, capsys):
+    from ingestkit.cli import main
+
+    warehouse = new_work_dir(spark, "cli-warehouse")
+    # The path arrives percent-encoded, as object keys are sent; it is decoded once.
+    encoded = os.path.join(folder, "2024-01-02T03%3A04%3A05.678Z.json")
+    assert main(["ingest", "--path", encoded, "--table", "Users", "--warehouse", warehouse]) == 0
+    assert capsys.readouterr().out.strip() == "1"
