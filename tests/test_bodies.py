@@ -123,3 +123,14 @@ def test_valid_bodies_agree_with_duckdb_reader(spark, folder_name, tmp_path):
         assert [v for _, v in sorted(ids.get(fp, []))] == expected
         checked += 1
     assert checked >= len(bodies) - 3
+
+
+@pytest.mark.parametrize("folder_name", ["odd", "sf0.01"])
+def test_chunked_parsing_equals_whole_body_parsing(spark, folder_name):
+    from tests.conftest import data_dir
+
+    landed = spark.read.parquet(f"{data_dir()}/{folder_name}/landed_files.parquet")
+    whole = body_pieces(landed)
+    chunked = body_pieces(landed, large_body_bytes=0, chunk_lines=7)
+    cols = [c for c in whole.columns]
+    assert sorted(map(repr, whole.select(*cols).collect())) == sorted(map(repr, chunked.select(*cols).collect()))
