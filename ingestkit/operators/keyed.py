@@ -147,6 +147,11 @@ class KeyedTable:
             out = out.observe(observation, F.count(F.when(F.col("part") == ROWS, 1)).alias("written"))
         out.write.mode("overwrite").partitionBy("part").parquet(self.batch_path(batch_id))
 
+    def drop_batch(self, batch_id: int) -> None:
+        """Remove a batch folder this table wrote, e.g. an empty load."""
+        jvm, fs = self._fs()
+        fs.delete(jvm.org.apache.hadoop.fs.Path(self.batch_path(batch_id)), True)
+
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(self.path)

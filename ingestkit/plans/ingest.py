@@ -137,7 +137,11 @@ def ingest_json_file(
         "lastLogin", F.lit(None).cast("string")
     )
     table = KeyedTable(spark, f"{table_root.rstrip('/')}/{table_name}", base=base)
-    counts = load_batch(records, table, table.next_batch_id(), order=F.col("line_no"), now=now, seed=seed)
+    batch_id = table.next_batch_id()
+    counts = load_batch(records, table, batch_id, order=F.col("line_no"), now=now, seed=seed)
+    if counts.loaded == 0:
+        # Nothing was read: leave the table exactly as it was.
+        table.drop_batch(batch_id)
     return counts.loaded
 
 

@@ -54,6 +54,10 @@ def test_file_loader_returns_count_and_checks_arguments(spark, folder):
     assert ingest_json_file(spark, os.path.join(folder, "array.json"), "Users", warehouse) == 3
     with pytest.raises(ValueError, match="^Invalid arguments$"):
         ingest_json_file(spark, None, None, warehouse)
+    assert ingest_json_file(spark, os.path.join(folder, "empty.json"), "Empty", warehouse) == 0
+    from ingestkit.operators.keyed import KeyedTable
+
+    assert KeyedTable(spark, f"{warehouse}/Empty").batch_ids() == []
 
 
 def test_variant_mode_keeps_case_and_types(spark, folder):
