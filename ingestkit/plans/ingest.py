@@ -203,6 +203,21 @@ def landing_backfill_ingest(spark: SparkSession, root: str, now=DEFAULT_NOW, see
     return table.current()
 
 
+def users_table_compaction(spark: SparkSession, root: str, now=DEFAULT_NOW, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Load every landed record, then fold the table's batches into a new base snapshot.
+
+    Reads of a keyed table grow with its number of batches; compaction writes
+    the current rows once so later reads (and loads on top of the snapshot)
+    start from a single table.  The snapshot holds exactly the current rows.
+    """
+    use_utc(spark)
+    records = read_table(spark, root, "user_records")
+    stored = read_table(spark, root, "stored_users")
+    work = new_work_dir(spark, "users_table")
+    _, table = backfill(spark, records, stored, f"{work}/batches", now, seed)
+    return table.compact(f"{work}/snapshot")
+
+
 def ingest_stage_counts(spark: SparkSession, root: str, now=DEFAULT_NOW, seed: int = DEFAULT_SEED) -> DataFrame:
     """Counts loaded, quarantined, transformed and written, observed during the backfill write."""
     use_utc(spark)
@@ -280,6 +295,8 @@ KEYED_UPSERT_MERGE_SQL = _merge_sql("SELECT * FROM user_records", "landed_at DES
 
 LANDING_BACKFILL_INGEST_SQL = _merge_sql(_enriched(), "landed_at DESC, file_path DESC, line_no DESC")
 
+USERS_TABLE_COMPACTION_SQL = LANDING_BACKFILL_INGEST_SQL
+
 FILE_INGEST_RUN_SQL = _merge_sql(
     _enriched(
         " WHERE file_path = (SELECT file_path FROM user_records GROUP BY file_path"

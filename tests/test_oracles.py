@@ -52,6 +52,7 @@ CASES = [
     (ingest.file_ingest_run, ingest.FILE_INGEST_RUN_SQL),
     (ingest.landing_backfill_ingest, ingest.LANDING_BACKFILL_INGEST_SQL),
     (ingest.notified_file_ingest, ingest.NOTIFIED_FILE_INGEST_SQL),
+    (ingest.users_table_compaction, ingest.USERS_TABLE_COMPACTION_SQL),
     (ingest.keyed_upsert_merge, ingest.KEYED_UPSERT_MERGE_SQL),
     (ingest.ingest_stage_counts, ingest.INGEST_STAGE_COUNTS_SQL),
     (landing.jsonl_landing_write, landing.JSONL_LANDING_WRITE_SQL),
