@@ -19,6 +19,7 @@ A null or empty text is a document of one token, the end-of-document id.
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 import zlib
@@ -40,7 +41,7 @@ from ingestkit.sources.tables import read_table
 SEQUENCE_TOKENS = 1024
 #: Id that ends every document.
 END_OF_DOCUMENT = 2
-#: Entries of a task's word cache before it starts afresh; bounds its memory.
+#: Entries of a worker's word cache before it starts afresh; bounds its memory.
 CACHE_WORDS = 400_000
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -126,6 +127,12 @@ class WordIds(dict):
         return self.encode(first) + b"".join(found)
 
 
+@functools.lru_cache(maxsize=1)
+def cached_ids(spec: str) -> WordIds:
+    """The cache of a worker process; its later tasks go on with it."""
+    return WordIds(json.loads(spec))
+
+
 def tokenised_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32, ids): the pieces of every ``doc_id, text`` row."""
     return _pieces(docs, vocabulary, capacity, keep_ids=True).drop("task", "number")
@@ -136,7 +143,7 @@ def _pieces(docs: DataFrame, vocabulary: str, capacity: int, keep_ids: bool) ->
         spec = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def make():
-        words, task, number = WordIds(json.loads(spec.value)), TaskContext.get().partitionId(), [0] * (capacity + 1)
+        words, task, number = cached_ids(spec.value), TaskContext.get().partitionId(), [0] * (capacity + 1)
         end = np.asarray([END_OF_DOCUMENT], "<u4").tobytes()
 
         def one(doc_id, text) -> Iterable[tuple]:

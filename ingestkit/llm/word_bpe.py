@@ -12,6 +12,7 @@ A null text counts as empty: no tokens, and an empty decoded text.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import heapq
 import json
@@ -24,8 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ingestkit.llm.rows import flat_map
 from ingestkit.sources.tables import read_table
 
-#: Entries of a task's word cache before it starts afresh; bounds its memory.
-CACHE_WORDS = 250_000
+#: Entries of a worker's word cache before it starts afresh; bounds its memory.
+CACHE_WORDS = 400_000
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 
 
@@ -101,6 +102,12 @@ class Pieces(dict):
         return made
 
 
+@functools.lru_cache(maxsize=1)
+def cached_pieces(spec: str) -> Pieces:
+    """The cache of a worker process; its later tasks go on with it."""
+    return Pieces(WordBpe(json.loads(spec)))
+
+
 def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
     """(doc_id, ids, decoded): space-joined decimal ids and the decoded text of every ``doc_id, text`` row."""
     return _mapped(docs, vocabulary, "doc_id long, n_tokens long, ids string, decoded string", lambda ids, text: (ids, text))
@@ -118,7 +125,7 @@ def _mapped(docs: DataFrame, vocabulary: str, schema: str, finish) -> DataFrame:
         spec = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def make():
-        pieces = Pieces(WordBpe(json.loads(spec.value)))
+        pieces = cached_pieces(spec.value)
 
         def one(doc_id, text):
             if len(pieces) > CACHE_WORDS:
