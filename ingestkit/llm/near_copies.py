@@ -6,13 +6,13 @@ Two documents link when their Jaccard similarity reaches a threshold, exactly.
   among their first ones, so only those are joined.  Frequencies come from a
   counting sketch of fixed size over all texts; they only shape the order, and
   any order gives the same links.
-* For each shared shingle, every set is first compared with one leader.  What
-  links is one component, and only sets outside a shingle's main component are
-  then compared with the others.  So a large group of near copies costs a
-  comparison for each copy, not for each pair, and no link between components is lost.
+* Sets that share such a shingle meet in the group of its leader, their smallest
+  set id.  Groups are compared inside tasks, large ones block by block; only one
+  link per set leaves a task, never the pairs.
 * To compare, the hash order is cut vertically into fragments.  Overlaps are
-  counted fragment by fragment and summed for each pair; a pair whose first
-  fragment already differs too much is dropped.
+  counted fragment by fragment and summed for each pair.  The first fragment
+  alone shows most pairs to be too different; only sets with a closer partner
+  take part with all fragments.
 
 Equal sets are one node, whatever the number of documents.  Texts without words
 have an empty set and link with nothing.
@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ingestkit.llm.groups import block_pairs, for_each_group, roots
 from ingestkit.llm.rows import flat_map
 from ingestkit.llm.shingles import WORDS_PER_SHINGLE, shingle_set
 from ingestkit.operators.components import connected_components
@@ -41,6 +42,8 @@ PERCENT = 85
 FRAGMENTS = 8
 #: Cells of the frequency sketch, and the slices in which tasks hand it on.
 CELLS, SLICES = 1 << 21, 32
+#: Sets of a group in one block, and up to how many sets share a shingle that is counted pair by pair.
+BLOCK_SETS, FEW = 512, 8
 #: Up to so many ids go to every task; more are joined by shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -108,82 +111,90 @@ def fragment(shingles: np.ndarray, i: int) -> np.ndarray:
     return shingles[np.searchsorted(shingles, np.uint64(i * width)):np.searchsorted(shingles, np.uint64((i + 1) * width - 1), "right")]
 
 
-def overlap(a: bytes, b: bytes) -> int:
-    return len(np.intersect1d(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), assume_unique=True))
+def overlaps(parts: list[bytes]) -> np.ndarray:
+    """Number of common shingles of every two of some sorted fragments."""
+    m = len(parts)
+    size = [len(p) // 8 for p in parts]
+    shingles, owner = np.frombuffer(b"".join(parts), np.uint64), np.repeat(np.arange(m), size)
+    order = np.argsort(shingles, kind="stable")
+    shingles, owner = shingles[order], owner[order]
+    total = np.zeros(m * m)
+    starts = np.flatnonzero(np.r_[True, shingles[1:] != shingles[:-1]]) if len(shingles) else np.zeros(0, int)
+    counts = np.diff(np.r_[starts, len(shingles)])
+    few = np.repeat(counts <= FEW, counts)
+    rare, who = shingles[few], owner[few]
+    for k in range(1, FEW):  # a shingle of few sets: its pairs one by one
+        if len(same := np.flatnonzero(rare[k:] == rare[:-k])):
+            total += np.bincount(who[same] * m + who[same + k], minlength=m * m)
+    total = total.reshape(m, m)
+    total += total.T
+    common = np.repeat(np.cumsum(counts > FEW) - 1, counts)[~few]  # of many sets: a product of matrices, in slices
+    who, width = owner[~few], max(1, 4_000_000 // m)
+    for low in range(0, int(common[-1]) + 1 if len(common) else 0, width):
+        a, b = np.searchsorted(common, (low, low + width))
+        has = np.zeros((m, width), "f4")
+        has[who[a:b], common[a:b] - low] = 1
+        total += has @ has.T
+    np.fill_diagonal(total, size)
+    return total.astype("i8")
+
+
+def needed(n: np.ndarray, percent: int) -> np.ndarray:
+    """Overlap that a link of two sets needs by their sizes; more than either has if it can't be."""
+    least = -(-percent * (n[:, None] + n) // (100 + percent))
+    least[least > np.minimum(n[:, None], n)] = np.iinfo("i4").max
+    return least
 
 
-def links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int, words: int) -> DataFrame:
-    """Those of the ``a, b`` pairs whose sets are similar enough."""
+def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORDS_PER_SHINGLE) -> DataFrame:
+    """(doc_id, n_shingles, component_id) of every ``doc_id, text`` row."""
+    docs = docs.select("doc_id", "text")
+    made = materialize(shingle_sets(docs, frequency_levels(docs, words), percent, words), "shingle-sets")
+    named = made.where("n > 0")
+    sets = materialize(named.groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("part").alias("part")), "distinct-sets")
 
-    def make_first():
-        def one(a, b, size_a, size_b, part_a, part_b):
-            least = -(-percent * (size_a + size_b) // (100 + percent))  # overlap that a link needs
-            if least <= min(size_a, size_b):
-                common = overlap(part_a, part_b)
-                if (len(part_a) + len(part_b)) // 8 - 2 * common <= size_a + size_b - 2 * least:
-                    yield a, b, least, common
+    rows = named.select("set", F.explode("first").alias("shingle"))
+    leaders = rows.groupBy("shingle").agg(F.min("set").alias("leader"), F.max("set").alias("last")).where("leader < last").select("shingle", "leader")
+    together = materialize(rows.join(leaders, "shingle").select("leader", "set").distinct(), "sets-by-leader")
 
-        return one
+    def maybe_close(rows: dict[str, list]):
+        n = np.array(rows["n"])
+        size = np.array([len(p) // 8 for p in rows["part"]])
+        least = needed(n, percent)
+        apart = size[:, None] + size - 2 * overlaps(rows["part"])
+        close = apart <= n[:, None] + n - 2 * least
+        np.fill_diagonal(close, False)
+        return ((rows["leader"][i], rows["set"][i]) for i in np.flatnonzero(close.any(1)).tolist())
 
-    side = lambda x: sets.select(F.col("set").alias(x), F.col("n").alias(f"n_{x}"), F.col("part").alias(f"part_{x}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "n_a", "n_b", "part_a", "part_b")
-    close = materialize(flat_map(both, make_first, "a long, b long, least long, common long"), "close-pairs")
+    first = block_pairs(together.join(sets.select("set", "n", "part"), "set"), ["leader"], "set", BLOCK_SETS)
+    close = materialize(for_each_group(first, ["leader"], maybe_close, "leader long, set long").distinct(), "close-sets")
 
-    needed = close.select(F.col("a").alias("set")).unionByName(close.select(F.col("b").alias("set"))).distinct()
-    needed = materialize(sets.join(needed, "set").select("set", "doc_id"), "close-sets")
-    texts = docs.select("doc_id", "text").join(F.broadcast(needed) if needed.count() <= BROADCAST_IDS else needed, "doc_id")
+    ids = materialize(sets.join(close.select("set").distinct(), "set").select("set", "doc_id"), "close-documents")
+    texts = docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id")
 
-    def make_parts():
+    def make():
         def one(name, text):
-            shingles = shingle_set(text, words)
-            for i in range(1, FRAGMENTS):
-                yield name, i, fragment(shingles, i).tobytes()
-
-        return one
-
-    parts = materialize(flat_map(texts.select("set", "text"), make_parts, "set long, fragment int, part binary"), "set-fragments")
-
-    def make_overlap():
-        def one(a, b, part_a, part_b):
-            yield a, b, overlap(part_a, part_b)
+            yield name, shingle_set(text, words).tobytes()
 
         return one
 
-    side = lambda x: parts.select(F.col("set").alias(x), "fragment", F.col("part").alias(f"part_{x}"))
-    partial = flat_map(close.join(side("a"), "a").join(side("b"), ["b", "fragment"]).select("a", "b", "part_a", "part_b"), make_overlap, "a long, b long, more long")
-    total = partial.groupBy("a", "b").agg(F.sum("more").alias("more"))
-    return close.join(total, ["a", "b"]).where("common + more >= least").select("a", "b")
+    whole = materialize(flat_map(texts.select("set", "text"), make, "set long, shingles binary"), "whole-sets")
 
+    def links(rows: dict[str, list]):
+        whole = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
+        total = sum(overlaps([fragment(s, i).tobytes() for s in whole]) for i in range(FRAGMENTS))
+        linked = total >= needed(np.array([len(s) for s in whole]), percent)
+        np.fill_diagonal(linked, False)
+        ids = np.array(rows["set"])
+        return ((a, b) for a, b in zip(ids.tolist(), roots(linked, ids).tolist(), strict=True) if a != b)
 
-def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORDS_PER_SHINGLE) -> DataFrame:
-    """(doc_id, n_shingles, component_id) of every ``doc_id, text`` row."""
-    docs = docs.select("doc_id", "text")
-    made = materialize(shingle_sets(docs, frequency_levels(docs, words), percent, words), "shingle-sets")
-    named = made.where("n > 0")
-    sets = materialize(named.groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("part").alias("part")), "distinct-sets")
-
-    rows = named.select("set", F.explode("first").alias("shingle"))
-    leaders = rows.groupBy("shingle").agg(F.min("set").alias("leader"), F.max("set").alias("last")).where("leader < last").select("shingle", "leader")
-    shared = materialize(rows.join(leaders, "shingle").distinct(), "shared-shingles")
-    with_leader = materialize(shared.where("set <> leader").select(F.col("leader").alias("a"), F.col("set").alias("b")).distinct(), "leader-pairs")
-    found = materialize(links(with_leader, sets, docs, percent, words), "leader-links")
-
-    parts = connected_components(found)
-    tagged = shared.join(parts.withColumnRenamed("node", "set"), "set", "left").select("shingle", "set", F.coalesce("component", "set").alias("component"))
-    sizes = tagged.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
-    mixed = sizes.groupBy("shingle").agg(F.max_by("component", "n").alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1").drop("parts")
-    tagged = materialize(tagged.join(mixed, "shingle"), "mixed-shingles")
-    outside = tagged.where("component <> main").select("shingle", F.col("set").alias("x"), F.col("component").alias("part_x"))
-    across = outside.join(tagged, "shingle").where((F.col("part_x") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("x") < F.col("set"))))
-    rest = across.select(F.least("x", "set").alias("a"), F.greatest("x", "set").alias("b")).distinct().join(with_leader, ["a", "b"], "left_anti")
-    found = found.unionByName(links(materialize(rest, "other-pairs"), sets, docs, percent, words))
-
-    parts = connected_components(found).withColumnRenamed("node", "set")
-    lowest = sets.join(parts, "set", "left").select("set", "doc_id", F.coalesce("component", "set").alias("component"))
+    second = block_pairs(close.join(whole, "set"), ["leader"], "set", BLOCK_SETS)
+    parts = connected_components(for_each_group(second, ["leader"], links, "a long, b long")).withColumnRenamed("node", "set")
+    lowest = sets.join(parts, "set").select("set", "doc_id", "component")
     smallest = lowest.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    ids = lowest.join(smallest, "component").select("set", "component_id")
-    return made.join(ids, "set", "left").select(
-        "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
+    alone = sets.select("set", F.col("doc_id").alias("first_id")).join(lowest.join(smallest, "component").select("set", "component_id"), "set", "left")
+    return made.join(alone, "set", "left").select(
+        "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "first_id", "doc_id").alias("component_id")
     )
 
 

@@ -17,13 +17,11 @@ Vectors that are null, zero, or hold null or non-finite components link with not
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ingestkit.llm.groups import block_pairs, for_each_group, roots
 from ingestkit.llm.rows import flat_map
 from ingestkit.operators.components import connected_components
 from ingestkit.session import materialize
@@ -65,70 +63,28 @@ def in_buckets(distinct: DataFrame) -> DataFrame:
     table = F.explode(F.sequence(F.lit(0), F.lit(TABLES - 1))).alias("table")
     size = F.length("unit").alias("size")
     bucket = keyed.select("*", size, table).withColumn("key", F.expr("substring(keys, 4 * table + 1, 4)"))
-    sizes = bucket.groupBy("table", "size", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
-    dealt = bucket.join(sizes, ["table", "size", "key"]).withColumn("block", F.pmod(F.xxhash64("rep"), blocks).cast("int"))
-    return dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
-        "table", "size", "key", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "block", "rep", "weight", "unit", "keys"
-    )
-
-
-def links_in_group(threshold: float, table: int, apart: bool, block, rep, weight, unit, keys) -> tuple[np.ndarray, ...] | None:
-    """(vector, weight of its links, smallest vector linked in some steps) within one group of a table."""
-    linked = unit @ unit.T >= threshold
-    np.fill_diagonal(linked, False)
-    if apart:
-        linked &= block[:, None] != block
-    if not (some := linked.any(1)).any():
-        return None
-    rep, weight, keys, linked = rep[some], weight[some], keys[some], linked[np.ix_(some, some)]
-    for t in range(table):  # pairs that an earlier table has counted
-        linked &= keys[:, t, None] != keys[:, t]
-    root = rep
-    while True:
-        near = np.minimum(root, np.where(linked, root, np.iinfo("i8").max).min(1))
-        if (near == root).all():
-            return rep, linked @ weight, root
-        root = near
+    return block_pairs(bucket, ["table", "size", "key"], "rep", BLOCK_ROWS)
 
 
 def bucket_links(buckets: DataFrame, threshold: float) -> DataFrame:
-    """(rep, links, root) for every vector with new links in a group."""
-    group = ["table", "size", "key", "x", "y"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in batches:
-            rows = pa.Table.from_batches([batch]) if rest is None else pa.concat_tables([rest, pa.Table.from_batches([batch])])
-            starts = group_starts(rows)
-            yield from found(rows, starts)
-            rest = rows.slice(starts[-1]).combine_chunks()
-        if rest is not None:
-            yield from found(rest, np.array([0, len(rest)]))
-
-    def group_starts(rows: pa.Table) -> np.ndarray:
-        new = np.zeros(len(rows), bool)
-        new[0] = True
-        for c in group:
-            v = np.frombuffer(b"".join(rows[c].to_pylist()), "<i4") if c == "key" else rows[c].to_numpy()
-            new[1:] |= v[1:] != v[:-1]
-        return np.flatnonzero(new)
-
-    def found(rows: pa.Table, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        table, x, y, block, rep, weight = (rows[c].to_numpy() for c in ("table", "x", "y", "block", "rep", "weight"))
-        unit, keys = rows["unit"].to_pylist(), rows["keys"].to_pylist()
-        out = []
-        for a, b in zip(starts.tolist(), starts[1:].tolist()):
-            if b - a > 1:
-                vectors = np.frombuffer(b"".join(unit[a:b])).reshape(b - a, -1)
-                hashes = np.frombuffer(b"".join(keys[a:b]), "<i4").reshape(b - a, -1)
-                if (got := links_in_group(threshold, int(table[a]), x[a] != y[a], block[a:b], rep[a:b], weight[a:b], vectors, hashes)) is not None:
-                    out.append(got)
-        if out:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype("i8")) for c in zip(*out)], ["rep", "links", "root"])
-
-    dealt = buckets.repartition(*group).sortWithinPartitions(*group)
-    return dealt.mapInArrow(run, "rep long, links long, root long")
+    """(rep, links, root): the weight of each vector's links that are new in a table, and the smallest vector they lead to."""
+
+    def found(rows: dict[str, list]):
+        rep, weight, block = (np.array(rows[c]) for c in ("rep", "weight", "block"))
+        unit = np.frombuffer(b"".join(rows["unit"])).reshape(len(rep), -1)
+        linked = unit @ unit.T >= threshold
+        np.fill_diagonal(linked, False)
+        if rows["x"][0] != rows["y"][0]:
+            linked &= block[:, None] != block
+        if not (some := linked.any(1)).any():
+            return []
+        keys = np.frombuffer(b"".join(rows["keys"]), "<i4").reshape(len(rep), -1)[some]
+        rep, weight, linked = rep[some], weight[some], linked[np.ix_(some, some)]
+        for t in range(rows["table"][0]):  # pairs that an earlier table has counted
+            linked &= keys[:, t, None] != keys[:, t]
+        return zip(rep.tolist(), (linked @ weight).tolist(), roots(linked, rep).tolist(), strict=True)
+
+    return for_each_group(buckets, ["table", "size", "key"], found, "rep long, links long, root long")
 
 
 def near_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
