@@ -166,7 +166,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
         np.fill_diagonal(close, False)
         return ((rows["leader"][i], rows["set"][i]) for i in np.flatnonzero(close.any(1)).tolist())
 
-    first = block_pairs(together.join(sets.select("set", "n", "part"), "set"), ["leader"], "set", BLOCK_SETS)
+    first = block_pairs(together, ["leader"], "set", BLOCK_SETS).join(sets.select("set", "n", "part"), "set")
     close = materialize(for_each_group(first, ["leader"], maybe_close, "leader long, set long").distinct(), "close-sets")
 
     ids = materialize(sets.join(close.select("set").distinct(), "set").select("set", "doc_id"), "close-documents")
@@ -188,7 +188,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
         ids = np.array(rows["set"])
         return ((a, b) for a, b in zip(ids.tolist(), roots(linked, ids).tolist(), strict=True) if a != b)
 
-    second = block_pairs(close.join(whole, "set"), ["leader"], "set", BLOCK_SETS)
+    second = block_pairs(close, ["leader"], "set", BLOCK_SETS).join(whole, "set")
     parts = connected_components(for_each_group(second, ["leader"], links, "a long, b long")).withColumnRenamed("node", "set")
     lowest = sets.join(parts, "set").select("set", "doc_id", "component")
     smallest = lowest.groupBy("component").agg(F.min("doc_id").alias("component_id"))

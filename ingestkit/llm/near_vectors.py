@@ -61,9 +61,8 @@ def in_buckets(distinct: DataFrame) -> DataFrame:
 
     keyed = materialize(flat_map(distinct.select("rep", "weight", "embedding"), make, "rep long, weight long, unit binary, keys binary"), "vector-keys")
     table = F.explode(F.sequence(F.lit(0), F.lit(TABLES - 1))).alias("table")
-    size = F.length("unit").alias("size")
-    bucket = keyed.select("*", size, table).withColumn("key", F.expr("substring(keys, 4 * table + 1, 4)"))
-    return block_pairs(bucket, ["table", "size", "key"], "rep", BLOCK_ROWS)
+    bucket = keyed.select("rep", F.length("unit").alias("size"), "keys", table).withColumn("key", F.expr("substring(keys, 4 * table + 1, 4)")).drop("keys")
+    return block_pairs(bucket, ["table", "size", "key"], "rep", BLOCK_ROWS).join(keyed, "rep")
 
 
 def bucket_links(buckets: DataFrame, threshold: float) -> DataFrame:
