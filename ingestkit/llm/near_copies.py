@@ -7,7 +7,7 @@ Two documents link when their Jaccard similarity reaches a threshold, exactly.
   counting sketch of fixed size over all texts; they only shape the order, and
   any order gives the same links.
 * Sets that share such a shingle meet in the group of its leader, their smallest
-  set id.  Groups are compared inside tasks, large ones block by block; only one
+  set id, split by size, as similar sets have similar sizes.  Groups are compared inside tasks, large ones block by block; only one
   link per set leaves a task, never the pairs.
 * To compare, the hash order is cut vertically into fragments.  Overlaps are
   counted fragment by fragment and summed for each pair.  The first fragment
@@ -21,6 +21,7 @@ have an empty set and link with nothing.
 from __future__ import annotations
 
 import hashlib
+import math
 import zlib
 from collections.abc import Iterator
 
@@ -159,15 +160,18 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
 
     def maybe_close(rows: dict[str, list]):
         n = np.array(rows["n"])
-        size = np.array([len(p) // 8 for p in rows["part"]])
+        held = np.array([len(p) // 8 for p in rows["part"]])
         least = needed(n, percent)
-        apart = size[:, None] + size - 2 * overlaps(rows["part"])
+        apart = held[:, None] + held - 2 * overlaps(rows["part"])
         close = apart <= n[:, None] + n - 2 * least
         np.fill_diagonal(close, False)
-        return ((rows["leader"][i], rows["set"][i]) for i in np.flatnonzero(close.any(1)).tolist())
+        return ((rows["leader"][i], rows["size"][i], rows["set"][i]) for i in np.flatnonzero(close.any(1)).tolist())
 
-    first = block_pairs(together, ["leader"], "set", BLOCK_SETS).join(sets.select("set", "n", "part"), "set")
-    close = materialize(for_each_group(first, ["leader"], maybe_close, "leader long, set long").distinct(), "close-sets")
+    # links have sizes in the same class or the next one
+    size = F.floor(F.log("n") / (-1.001 * math.log(percent / 100))).cast("int")
+    sized = together.join(sets.select("set", "n"), "set").select("leader", "set", F.explode(F.array(size, size + 1)).alias("size"))
+    first = block_pairs(sized, ["leader", "size"], "set", BLOCK_SETS).join(sets.select("set", "n", "part"), "set")
+    close = materialize(for_each_group(first, ["leader", "size"], maybe_close, "leader long, size int, set long").distinct(), "close-sets")
 
     ids = materialize(sets.join(close.select("set").distinct(), "set").select("set", "doc_id"), "close-documents")
     texts = docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id")
@@ -188,8 +192,8 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
         ids = np.array(rows["set"])
         return ((a, b) for a, b in zip(ids.tolist(), roots(linked, ids).tolist(), strict=True) if a != b)
 
-    second = block_pairs(close, ["leader"], "set", BLOCK_SETS).join(whole, "set")
-    parts = connected_components(for_each_group(second, ["leader"], links, "a long, b long")).withColumnRenamed("node", "set")
+    second = block_pairs(close, ["leader", "size"], "set", BLOCK_SETS).join(whole, "set")
+    parts = connected_components(for_each_group(second, ["leader", "size"], links, "a long, b long")).withColumnRenamed("node", "set")
     lowest = sets.join(parts, "set").select("set", "doc_id", "component")
     smallest = lowest.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     alone = sets.select("set", F.col("doc_id").alias("first_id")).join(lowest.join(smallest, "component").select("set", "component_id"), "set", "left")

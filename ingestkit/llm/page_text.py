@@ -22,7 +22,7 @@ import html
 import re
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestkit.llm.rows import flat_map
@@ -31,7 +31,7 @@ from ingestkit.sources.tables import read_table
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|([^<]+|<)", re.IGNORECASE | re.DOTALL)
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?][^>]*>|([^<]+|<)", re.IGNORECASE | re.DOTALL)
 NAME = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 #: Tags that give a slot its place; all others are markup inside a block or separate blocks.
 CONTAINERS = frozenset("article aside body dialog div fieldset footer form header main menu nav section table ul ol dl figure blockquote".split())
@@ -129,23 +129,21 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
     lists = kinds.groupBy("host", "slots").agg(F.transform(F.sort_array(F.collect_list(F.struct("k", "slot", "pages", "chars"))), lambda t: F.struct(
         t["slot"].alias("slot"), t["pages"].alias("pages"), t["chars"].alias("chars"))).alias("tokens"))
 
-    def fold(rows: DataFrame, keys: list) -> DataFrame:
-        def make():
-            wrappers: dict[str, list] = {}
+    def make_wrapper():
+        def one(name, parts):
+            wrapper: list[list] = []
+            for tokens in parts:
+                wrapper = align(wrapper, [[t["slot"], t["pages"], t["chars"]] for t in tokens])
+            yield name, [dict(zip(("slot", "pages", "chars"), t)) for t in wrapper]
 
-            def one(name, tokens, last):
-                wrappers[name] = align(wrappers.pop(name, []), [[t["slot"], t["pages"], t["chars"]] for t in tokens])
-                if last:
-                    yield name, [dict(zip(("slot", "pages", "chars"), t)) for t in wrappers.pop(name)]
-
-            return one
+        return one
 
-        order = Window.partitionBy(*keys).orderBy(F.desc(F.xxhash64("tokens")))
-        last = F.lead(F.lit(False), 1, True).over(order)
-        return flat_map(rows.select("host", "tokens", last.alias("last")), make, f"host string, tokens array<{token}>")
+    def fold(rows: DataFrame, *keys) -> DataFrame:
+        parts = rows.groupBy("host", *keys).agg(F.sort_array(F.collect_list("tokens")).alias("parts"))
+        return flat_map(parts.select("host", "parts"), make_wrapper, f"host string, tokens array<{token}>")
 
-    parts = fold(lists, ["host", F.pmod(F.xxhash64("slots"), F.lit(SALTS))])
-    return fold(parts, ["host"]).withColumnRenamed("tokens", "wrapper")
+    parts = materialize(fold(lists, F.pmod(F.xxhash64("slots"), F.lit(SALTS)).alias("salt")), "partial-wrappers")
+    return fold(parts).withColumnRenamed("tokens", "wrapper")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
