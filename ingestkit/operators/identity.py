@@ -2,25 +2,21 @@
 
 Two ids are linked when their trimmed, lower-cased usernames are equal and
 non-empty, or when first name, last name and birthdate are all present and
-equal.  Groups are connected components of these links, found by min-label
-propagation on the bipartite graph of ids and link keys: each round, a key
-takes the smallest label of its ids and each id the smallest label of its
-keys.  No pairs are ever formed, so a key shared by many ids costs one row
-per id, and labels are checkpointed each round to keep plans short.
+equal.  Groups are connected components of these links, however long a chain
+of links is.  No pairs are ever formed, so a key shared by many ids costs one
+row per id.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestkit.functions.keys import canonical
+from ingestkit.operators.components import connected_components
 from ingestkit.session import materialize, use_utc
 from ingestkit.sources.tables import read_table
 
-MAX_ROUNDS = 100
-
-
 def link_edges(stored: DataFrame) -> DataFrame:
     """(id, key) pairs for every link key shared by at least two ids."""
     uname = canonical(F.col("username"))
@@ -33,28 +29,16 @@ def link_edges(stored: DataFrame) -> DataFrame:
     return edges.join(shared, "key")
 
 
-def connected_groups(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(id, group_id): smallest id of each id's component in the bipartite id-key graph.
+def connected_groups(edges: DataFrame) -> DataFrame:
+    """(id, group_id): smallest id that each id of the id-key pairs reaches over shared keys.
 
-    Each round's labels are written as a table (cutting the lineage) and the
-    number of ids whose label moved is observed during that same write.
+    Every id of a key is linked with the key's smallest one, so a key costs one
+    link per id; ids linked with no other are left out.
     """
     edges = materialize(edges, "components-edges")
-    labels = materialize(edges.select("id").distinct().withColumn("label", F.col("id")), "components-labels")
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("kl"))
-        proposed = edges.join(key_label, "key").groupBy("id").agg(F.min("kl").alias("kl"))
-        moved = Observation("moved")
-        new = labels.join(proposed, "id", "left").select(
-            "id",
-            F.least(F.col("label"), F.coalesce(F.col("kl"), F.col("label"))).alias("label"),
-            (F.col("kl") < F.col("label")).alias("_moved"),
-        )
-        labels = materialize(new.observe(moved, F.count(F.when(F.col("_moved"), 1)).alias("n")),
-                             "components-labels").drop("_moved")
-        if moved.get["n"] == 0:
-            return labels.withColumnRenamed("label", "group_id")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    first = edges.groupBy("key").agg(F.min("id").alias("first"))
+    groups = connected_components(edges.join(first, "key").select("id", "first"), "id", "first")
+    return groups.select(F.col("node").alias("id"), F.col("component").alias("group_id"))
 
 
 def person_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

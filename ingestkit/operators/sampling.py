@@ -15,13 +15,16 @@ DEFAULT_SEED = 42
 def audit_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = DEFAULT_SEED) -> DataFrame:
     """Keep each landed row independently with probability ``fraction`` (Bernoulli sample).
 
-    Spark seeds each partition's generator from ``seed`` and the partition
-    index, so the same seed and input give the same sample.
+    The draw is a hash of the seed, the file, the line and, for repeats of a
+    line, the number of the copy, so the same seed and rows give the same
+    sample however the table is stored and split.
     """
     use_utc(spark)
-    return read_table(spark, root, "user_records").select(*RECORD_COLUMNS).sample(
-        withReplacement=False, fraction=fraction, seed=seed
-    )
+    rows = read_table(spark, root, "user_records").select(*RECORD_COLUMNS)
+    copies = rows.groupBy(*RECORD_COLUMNS).agg(F.count(F.lit(1)).cast("int").alias("_n"))
+    each = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n"))))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "file_path", "line_no", "_copy"), F.lit(1 << 30)) / float(1 << 30)
+    return each.where(draw < fraction).select(*RECORD_COLUMNS)
 
 
 def per_file_review_sample(spark: SparkSession, root: str, k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:

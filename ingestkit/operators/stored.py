@@ -53,7 +53,8 @@ def stored_birthdate_repair(spark: SparkSession, root: str) -> DataFrame:
     stored = _stored(spark, root)
     table = KeyedTable(spark, new_work_dir(spark, "birthdate_repair"), base=stored)
     table.write_batch(repaired_birthdates(stored), table.next_batch_id())
-    return table.batches().select(*USER_COLUMNS)
+    changed = table.batches()
+    return stored.select(*USER_COLUMNS).limit(0) if changed is None else changed.select(*USER_COLUMNS)
 
 
 def user_lookup_by_ids(spark: SparkSession, root: str) -> DataFrame:

@@ -131,6 +131,7 @@ def ingest_json_file(
     between records of one id.
     """
     check_arguments(path, table_name)
+    use_utc(spark)
     from ingestkit.sources.json_files import json_scan
 
     records = json_scan(spark, path, layout="auto").withColumn("createdAt", F.lit(None).cast("string")).withColumn(
@@ -166,12 +167,13 @@ def file_ingest_run(
     now: _dt.datetime | str | None = DEFAULT_NOW,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Run the loader on one landed file and return the users table afterwards."""
+    """Run the loader on one landed file, by default the one with most records, and return the users table afterwards."""
+    check_arguments("default" if path is None else path, table_name)
     use_utc(spark)
     records = read_table(spark, root, "user_records")
     if path is None:
         path = busiest_file(records)
-    check_arguments(path, table_name)
+        check_arguments(path, table_name)
     stored = read_table(spark, root, "stored_users")
     n, table = ingest_file(spark, path, table_name, records, new_work_dir(spark, "file_ingest_run"),
                            base=stored, now=now, seed=seed)

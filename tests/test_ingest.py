@@ -14,7 +14,7 @@ T0 = dt.datetime(2024, 1, 1)
 
 def _rec(i, path, line, at=T0, **fields):
     row = dict.fromkeys(USER_COLUMNS)
-    row.update(id=i, birthdate="1954-12-25T06:35:22.353Z", **fields)
+    row.update(id=i, birthdate="1971-03-08T04:05:06.789Z", **fields)
     return tuple(row[c] for c in USER_COLUMNS) + (path, line, at)
 
 
@@ -33,7 +33,7 @@ def test_file_run_returns_records_read(spark):
     assert n == 5
     out = table.current()
     assert out.count() == 5 and set(out.columns) == set(USER_COLUMNS)
-    assert {r["birthdate"] for r in out.collect()} == {"1954-12-25"}
+    assert {r["birthdate"] for r in out.collect()} == {"1971-03-08"}
 
 
 def test_backfill_counts_observed_on_the_write(spark):
