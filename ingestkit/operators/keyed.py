@@ -6,6 +6,8 @@ folder per batch, ``<table>/batch_id=<n>/``, holding at most one row per key
 under ``part=rows/`` and any records set aside for a bad key under
 ``part=quarantine/``.  Writing a batch overwrites only its own folder, so a
 replayed batch changes nothing and a write costs the size of the batch.
+Batch numbers are instants, so loads started by different jobs get folders of
+their own and the later load wins.
 Reading keeps the row of the highest batch per key; :meth:`KeyedTable.compact`
 folds the batches into a new snapshot when reads grow long.
 
@@ -16,6 +18,8 @@ most one row per input partition across the network instead of all of them.
 
 from __future__ import annotations
 
+import re
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -82,7 +86,8 @@ def _checked_keys(df: DataFrame, key: str) -> DataFrame:
     return df.withColumn(key, guarded)
 
 
-PROVENANCE_TYPES = {"file_path": "string", "line_no": "bigint", "landed_at": "timestamp"}
+#: Where a row came from; ``fragment`` is the text of input that could not be read as a record.
+PROVENANCE_TYPES = {"file_path": "string", "line_no": "bigint", "landed_at": "timestamp", "fragment": "string"}
 PROVENANCE = list(PROVENANCE_TYPES)
 ROWS, QUARANTINE = "rows", "quarantine"
 
@@ -159,31 +164,22 @@ class KeyedTable:
 
     def batch_ids(self) -> list[int]:
         """Committed batch ids, ascending (folders holding a ``_SUCCESS`` marker)."""
+        return self._batches_with("_SUCCESS")
+
+    def _batches_with(self, name: str) -> list[int]:
+        """Ids of the batch folders that hold ``name``, ascending, found by one listing."""
         jvm, fs = self._fs()
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        if not fs.exists(hpath):
-            return []
-        ids = []
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            if name.startswith(f"{BATCH_COLUMN}="):
-                marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                if fs.exists(marker):
-                    ids.append(int(name.split("=", 1)[1]))
-        return sorted(ids)
+        folder = re.sub(r"([\[\]{}*?\\])", r"\\\1", self.path)
+        found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{folder}/{BATCH_COLUMN}=*/{name}"))
+        return sorted(int(status.getPath().getParent().getName().partition("=")[2]) for status in found or ())
 
     def next_batch_id(self) -> int:
-        ids = self.batch_ids()
-        return ids[-1] + 1 if ids else 1
+        """A number above every committed batch: the present instant in nanoseconds."""
+        return max([time.time_ns(), *(i + 1 for i in self.batch_ids()[-1:])])
 
     def _part_paths(self, part: str) -> list[str]:
-        jvm, fs = self._fs()
-        paths = []
-        for i in self.batch_ids():
-            p = f"{self.batch_path(i)}/part={part}"
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(p)):
-                paths.append(p)
-        return paths
+        committed = set(self.batch_ids())
+        return [f"{self.batch_path(i)}/part={part}" for i in self._batches_with(f"part={part}") if i in committed]
 
     def _read_part(self, part: str) -> DataFrame | None:
         paths = self._part_paths(part)

@@ -22,6 +22,8 @@ from ingestkit.operators.enrich import enrich_users
 from ingestkit.operators.keyed import KeyedTable, landing_order
 from ingestkit.schema import USER_COLUMNS
 from ingestkit.session import new_work_dir, use_utc
+from ingestkit.sources.json_bodies import body_pieces, loadable
+from ingestkit.sources.json_files import read_bodies
 from ingestkit.sources.tables import read_table
 
 INVALID_ARGUMENTS = "Invalid arguments"
@@ -37,6 +39,7 @@ class StageCounts:
     quarantined: int
     transformed: int
     written: int
+    unreadable: int = 0
 
     def as_rows(self) -> list[tuple[str, int]]:
         return [
@@ -64,15 +67,19 @@ def load_batch(
     """Enrich ``records`` and write them to ``table`` as one batch, in one pass.
 
     Rows with a null or empty ``id`` are quarantined in the batch's
-    quarantine part and never reach the table.  Within the batch the greatest
-    ``order`` wins per key.  Counts are observed on the write itself.
+    quarantine part and never reach the table.  So are rows whose ``is_record``
+    is false, input that could not be read; they count as ``unreadable`` only.
+    Within the batch the greatest ``order`` wins per key.  Counts are observed on
+    the write itself.
     """
     intake = Observation("intake")
     valid = F.coalesce(is_writable_key(F.col("id")), F.lit(False))
+    is_record = F.col("is_record") if "is_record" in records.columns else F.lit(True)
     observed = records.observe(
         intake,
-        F.count(F.lit(1)).alias("loaded"),
-        F.count(F.when(~valid, 1)).alias("quarantined"),
+        F.count(F.when(is_record, 1)).alias("loaded"),
+        F.count(F.when(is_record & ~valid, 1)).alias("quarantined"),
+        F.count(F.when(~is_record, 1)).alias("unreadable"),
     )
     written = Observation("written")
     enriched = enrich_users(observed, now=now, seed=seed)
@@ -81,7 +88,7 @@ def load_batch(
     got = intake.get
     loaded = int(got.get("loaded", 0) or 0)
     quarantined = int(got.get("quarantined", 0) or 0)
-    return StageCounts(loaded, quarantined, loaded - quarantined, int(written.get.get("written", 0) or 0))
+    return StageCounts(loaded, quarantined, loaded - quarantined, int(written.get.get("written", 0) or 0), int(got.get("unreadable", 0) or 0))
 
 
 def ingest_file(
@@ -124,23 +131,22 @@ def ingest_json_file(
     now: _dt.datetime | str | None = None,
     seed: int = DEFAULT_SEED,
 ) -> int:
-    """The loader job on a landed JSON file of any layout: returns the number of records read.
+    """The loader job on a landed JSON file of any layout, or a folder of them: returns the number of records read.
 
     Arguments are checked before any I/O.  Records land in the table
-    ``<table_root>/<table_name>``; the file's own record order decides
-    between records of one id.
+    ``<table_root>/<table_name>``; of one id's records the last one of the
+    newest file wins.  Text that is not JSON and records without a text id go
+    to the batch's quarantine with their file.
     """
     check_arguments(path, table_name)
     use_utc(spark)
-    from ingestkit.sources.json_files import json_scan
-
-    records = json_scan(spark, path, layout="auto").withColumn("createdAt", F.lit(None).cast("string")).withColumn(
-        "lastLogin", F.lit(None).cast("string")
-    )
+    records = loadable(body_pieces(read_bodies(spark, path)))
     table = KeyedTable(spark, f"{table_root.rstrip('/')}/{table_name}", base=base)
     batch_id = table.next_batch_id()
-    counts = load_batch(records, table, batch_id, order=F.col("line_no"), now=now, seed=seed)
-    if counts.loaded == 0:
+    counts = load_batch(records, table, batch_id, order=landing_order(), now=now, seed=seed)
+    if counts.unreadable:
+        log.warning("%s: %d fragments are not JSON and went to quarantine", path, counts.unreadable)
+    if counts.loaded + counts.unreadable == 0:
         # Nothing was read: leave the table exactly as it was.
         table.drop_batch(batch_id)
     return counts.loaded

@@ -20,17 +20,16 @@ from ingestkit.streaming.feeds import BatchFolderSink, run_to_completion, table_
 HOURLY_SCHEMA = T.StructType(
     [
         T.StructField("window_start", T.TimestampType()),
+        T.StructField("file_path", T.StringType()),
         T.StructField("records", T.LongType()),
-        T.StructField("files", T.IntegerType()),
     ]
 )
 
 
-def hourly_volume_stream(records: DataFrame) -> DataFrame:
-    """Records and distinct files per landing hour, no row dropped for lateness."""
-    return records.groupBy(F.window("landed_at", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("records"), F.size(F.collect_set("file_path")).alias("files")
-    ).select(F.col("w.start").alias("window_start"), "records", "files")
+def hourly_file_volume(records: DataFrame) -> DataFrame:
+    """Records per landing hour and file, no row dropped for lateness; state is one count for each."""
+    return records.groupBy(F.window("landed_at", "1 hour").alias("w"), "file_path").agg(F.count(F.lit(1)).alias("records")).select(
+        F.col("w.start").alias("window_start"), "file_path", "records")
 
 
 def landing_hourly_volume(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
@@ -39,9 +38,10 @@ def landing_hourly_volume(spark: SparkSession, root: str, work: str | None = Non
     use_disk_backed_state(spark)
     work = work or new_work_dir(spark, "landing_hourly_volume")
     sink = BatchFolderSink(f"{work}/out")
-    stream = hourly_volume_stream(table_stream(spark, root, "user_records", RECORD_SCHEMA, 1))
+    stream = hourly_file_volume(table_stream(spark, root, "user_records", RECORD_SCHEMA))
     run_to_completion(stream.writeStream.outputMode("update").foreachBatch(sink), f"{work}/checkpoint")
-    return sink.read_latest(spark, HOURLY_SCHEMA, ["window_start"]).select("window_start", "records", F.col("files").cast("bigint"))
+    files = sink.read_latest(spark, HOURLY_SCHEMA, ["window_start", "file_path"])
+    return files.groupBy("window_start").agg(F.sum("records").alias("records"), F.count("file_path").alias("files"))
 
 
 WATERMARKED_SCHEMA = T.StructType(
@@ -53,60 +53,27 @@ WATERMARKED_SCHEMA = T.StructType(
 )
 
 
-class WatermarkedHourlyCounts:
-    """``foreachBatch`` body applying an event-time watermark explicitly.
-
-    The watermark for micro-batch n is the latest landing seen in batches
-    before n minus the allowed delay.  Rows whose hour window closed at or
-    before it are dropped; the rest are counted per hour and written as the
-    batch's partial counts, next to the batch's running latest landing.  Both
-    come from committed earlier batches only, so a replayed batch drops and
-    counts exactly the same rows.
-    """
-
-    def __init__(self, path: str, delay_seconds: int):
-        self.path = path.rstrip("/")
-        self.delay = delay_seconds
-
-    def _latest_before(self, spark: SparkSession, batch_id: int):
-        if batch_id == 0:
-            return None
-        prev = spark.read.parquet(f"{self.path}/latest/batch_id={batch_id - 1}").first()
-        return prev["latest"] if prev else None
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        latest = self._latest_before(spark, batch_id)
-        rows = batch.select("landed_at")
-        if latest is not None:
-            cut = F.timestamp_micros(F.lit(int(latest.timestamp() * 1_000_000) - self.delay * 1_000_000))
-            rows = rows.where(F.date_trunc("hour", "landed_at") + F.expr("INTERVAL 1 HOUR") > cut)
-        rows.groupBy(F.window("landed_at", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("records")).select(
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "records"
-        ).write.mode("overwrite").parquet(f"{self.path}/counts/batch_id={batch_id}")
-        seen = batch.agg(F.max("landed_at").alias("m")).first()["m"]
-        latest = max([x for x in (latest, seen) if x is not None], default=None)
-        spark.createDataFrame([(latest,)], "latest timestamp").write.mode("overwrite").parquet(
-            f"{self.path}/latest/batch_id={batch_id}"
-        )
-
-
 def landing_volume_watermarked(spark: SparkSession, root: str, delay_seconds: int = 3600,
                                work: str | None = None) -> DataFrame:
     """Hourly record counts over the landing stream; rows too late for a closed window are dropped.
 
-    A row is late when its hour ended at or before the watermark (latest
-    landing of earlier micro-batches minus ``delay_seconds``).  Each
-    micro-batch writes only partial counts, so no window state is kept
-    between batches; the result sums the partial counts per hour.
+    A window closes once records of earlier micro-batches landed
+    ``delay_seconds`` after its end; its state is then freed.  A backlog is one
+    micro-batch, in which nothing is late.
     """
     use_utc(spark)
+    use_disk_backed_state(spark)
     work = work or new_work_dir(spark, "landing_volume_watermarked")
-    sink = WatermarkedHourlyCounts(f"{work}/out", delay_seconds)
-    feed = table_stream(spark, root, "user_records", RECORD_SCHEMA, 1).select("landed_at")
-    run_to_completion(feed.writeStream.foreachBatch(sink), f"{work}/checkpoint")
-    parts = BatchFolderSink(f"{work}/out/counts").read_all(spark, WATERMARKED_SCHEMA)
-    return parts.groupBy("window_start", "window_end").agg(F.sum("records").alias("records"))
+    sink = BatchFolderSink(f"{work}/out")
+    counts = (
+        table_stream(spark, root, "user_records", RECORD_SCHEMA)
+        .withWatermark("landed_at", f"{delay_seconds} seconds")
+        .groupBy(F.window("landed_at", "1 hour").alias("w"))
+        .agg(F.count(F.lit(1)).alias("records"))
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "records")
+    )
+    run_to_completion(counts.writeStream.outputMode("update").foreachBatch(sink), f"{work}/checkpoint")
+    return sink.read_latest(spark, WATERMARKED_SCHEMA, ["window_start", "window_end"])
 
 
 FIRST_SEEN_SCHEMA = T.StructType(
@@ -126,7 +93,7 @@ def hourly_new_users(spark: SparkSession, root: str, work: str | None = None) ->
     work = work or new_work_dir(spark, "hourly_new_users")
     sink = BatchFolderSink(f"{work}/out")
     first_seen = (
-        table_stream(spark, root, "user_records", RECORD_SCHEMA, 1)
+        table_stream(spark, root, "user_records", RECORD_SCHEMA)
         .where(is_writable_key(F.col("id")))
         .groupBy("id")
         .agg(F.min("landed_at").alias("first_landed"))
@@ -158,7 +125,7 @@ def stream_notification_dedup(spark: SparkSession, root: str, expiry: str = "1 d
     work = work or new_work_dir(spark, "stream_notification_dedup")
     sink = BatchFolderSink(f"{work}/out")
     once = (
-        table_stream(spark, root, "notifications", NOTIFICATION_SCHEMA, 1)
+        table_stream(spark, root, "notifications", NOTIFICATION_SCHEMA)
         .withWatermark("received_at", expiry)
         .dropDuplicatesWithinWatermark(["message_id"])
         .select("message_id", "received_at",
