@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from ingestkit.llm.rows import flat_map
 from ingestkit.llm.shingles import SPACE, prefix_sums, span_hashes
+from ingestkit.session import materialize
 from ingestkit.sources.tables import read_table
 
-#: Documents that train the scorers, the first by a hash of their id.
+#: Different documents that train the scorers, the first by a hash of id and text.
 TRAINING_DOCUMENTS = 12_000
 FEATURES = 1 << 17
 EPOCHS = 80
@@ -132,11 +133,14 @@ def fit(docs: DataFrame, labels: DataFrame | None = None) -> tuple[np.ndarray, n
         return one
 
     cast = flat_map(docs.select("doc_id", "text"), make, "doc_id long, junk array<int>, abuse array<int>")
-    known = docs.select("doc_id", "text")
+    row = F.xxhash64("doc_id", "text").alias("_row")
+    chosen = docs.select(row).distinct().orderBy("_row").limit(TRAINING_DOCUMENTS)
+    known = docs.select("doc_id", "text", row).join(F.broadcast(chosen), "_row").groupBy("_row").agg(F.first("doc_id").alias("doc_id"), F.first("text").alias("text"))
     if labels is None:
         human = {"h_junk": F.lit(NONE), "h_abuse": F.lit(NONE)}
     else:
         labels = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
+        known = materialize(known, "training-documents")
         cast, known = cast.join(labels, "doc_id", "left"), known.join(labels, "doc_id", "left")
         human = {"h_junk": F.coalesce(1 - F.col("quality"), F.lit(NONE)).cast("int"), "h_abuse": F.coalesce("toxic", F.lit(NONE)).cast("int")}
     counts = cast.withColumns(human).select(F.concat("junk", F.array("h_junk")).alias("junk"), F.concat("abuse", F.array("h_abuse")).alias("abuse")).groupBy("junk", "abuse").count().collect()
@@ -155,7 +159,7 @@ def fit(docs: DataFrame, labels: DataFrame | None = None) -> tuple[np.ndarray, n
 
         return one
 
-    sample = known.withColumns(human).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS).select("text", "h_junk", "h_abuse")
+    sample = known.withColumns(human).select("text", "h_junk", "h_abuse")
     rows = flat_map(sample.repartition(16), make_features, "features array<int>, junk double, abuse double").toArrow()
     found = [np.asarray(x.values, "i4") for x in rows["features"]]
     return tuple(train(found, rows[k].to_numpy()) for k in ("junk", "abuse"))
