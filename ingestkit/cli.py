@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     many.add_argument("--every", default=None, help="processing-time trigger, e.g. '1 minute'")
     many.add_argument("--once", action="store_true", help="process the current backlog and stop")
     many.add_argument("--format", default="json", choices=["json", "parquet"],
-                      help="landed file format: JSON Lines user records, or Parquet records with provenance")
+                      help="landed file format: JSON user records in any layout, or Parquet records with provenance")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"ingestkit-{args.command}").getOrCreate()
