@@ -60,30 +60,29 @@ def normalize_birthdate_col(c: Column) -> Column:
 
 
 def is_normalizable(c: Column) -> Column:
-    """True when normalising changes the value."""
+    """True when normalising changes the value; never null."""
     return birthdate_date(c).isNotNull()
 
 
-def offset_seconds(c: Column) -> Column:
-    """Offset of a strict timestamp east of UTC, in seconds (fraction ignored)."""
+def _micros(clock: Column) -> Column:
+    """Microseconds of a time written as hour, minute, optional second and fraction, with ':' between them."""
+    part = lambda i: F.coalesce(F.get(F.split(F.substring_index(clock, ".", 1), ":"), i).try_cast("bigint"), F.lit(0))
+    fraction = F.when(F.contains(clock, F.lit(".")), F.rpad(F.substring_index(clock, ".", -1), 6, "0").try_cast("bigint")).otherwise(F.lit(0))
+    return ((part(0) * 60 + part(1)) * 60 + part(2)) * 1_000_000 + fraction
+
+
+def offset_micros(c: Column) -> Column:
+    """Offset of a strict timestamp east of UTC, in microseconds."""
     z = F.regexp_extract(c, r"(Z|[+-][0-9:.]+)\z", 1)
-    digits = F.regexp_replace(F.substring(z, 2, 100), ":", "")
-    hh = F.substring(digits, 1, 2).try_cast("int")
-    mm = F.substring(digits, 3, 2).try_cast("int")
-    ss = F.coalesce(F.nullif(F.substring(digits, 5, 2), F.lit("")).try_cast("int"), F.lit(0))
-    sign = F.when(F.substring(z, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    return F.when(z == "Z", F.lit(0)).otherwise(sign * (hh * 3600 + mm * 60 + ss))
+    clock = F.regexp_replace(F.substring(z, 2, 100), r"^([0-9]{2})([0-9]{2})([0-9]{2})?\z", "$1:$2:$3")
+    return F.when(z == "Z", F.lit(0)).otherwise(F.when(F.startswith(z, F.lit("-")), F.lit(-1)).otherwise(F.lit(1)) * _micros(clock))
 
 
 def utc_date(c: Column) -> Column:
     """UTC calendar date of the instant written by a strict timestamp."""
     d = birthdate_date(c)
-    time_text = F.substring_index(F.translate(c, "t", "T"), "T", -1)
-    hour = F.substring_index(time_text, ":", 1).try_cast("int")
-    minute = F.substring_index(F.substring_index(time_text, ":", 2), ":", -1).try_cast("int")
-    second = F.substring_index(F.substring_index(F.substring_index(time_text, ".", 1), ":", 3), ":", -1).try_cast("int")
-    utc_seconds = hour * 3600 + minute * 60 + second - offset_seconds(c)
-    day_shift = F.floor(utc_seconds / F.lit(86400)).try_cast("int")
+    clock = F.regexp_extract(c, r"[Tt]([0-9:.]+)", 1)
+    day_shift = F.floor((_micros(clock) - offset_micros(c)) / F.lit(86_400_000_000)).try_cast("int")
     return F.when(d.isNotNull(), F.date_add(d, day_shift))
 
 

@@ -39,18 +39,19 @@ def format_stamp(ts: Column) -> Column:
     return F.date_format(ts, STAMP_FORMAT)
 
 
-def draw_offset_micros(seed: int, identity: Column) -> Column:
+def draw_offset_micros(seed: int | Column, identity: Column) -> Column:
     """Uniform offset in [60 s, 48 h + 60 s) from a hash of seed and identity.
 
     The first 15 hex digits of ``md5('<seed>:<identity>')`` give a 60-bit
     number, so the draw depends only on the seed and the record's identity,
     never on partitioning or row order.
     """
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), identity))
+    seed = seed if isinstance(seed, Column) else F.lit(seed)
+    digest = F.md5(F.concat(seed.cast("string"), F.lit(":"), identity))
     h = F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
     return F.lit(MIN_OFFSET_MICROS) + F.pmod(h, F.lit(OFFSET_RANGE_MICROS))
 
 
-def last_login_at(now: Column, seed: int, identity: Column) -> Column:
+def last_login_at(now: Column, seed: int | Column, identity: Column) -> Column:
     """Timestamp ``now`` minus the drawn offset."""
     return F.timestamp_micros(F.unix_micros(now) - draw_offset_micros(seed, identity))

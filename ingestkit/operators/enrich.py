@@ -7,6 +7,7 @@ one whole-stage-codegen projection with no shuffle and no Python.
 from __future__ import annotations
 
 import datetime as _dt
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -64,19 +65,23 @@ def record_identity(df: DataFrame, key: str = "id") -> Column:
 def random_last_login(
     df: DataFrame,
     now: _dt.datetime | str | None = None,
-    seed: int = DEFAULT_SEED,
+    seed: int | None = DEFAULT_SEED,
     key: str = "id",
 ) -> DataFrame:
     """Set ``lastLogin`` to 60 s .. 48 h + 60 s before the processing instant.
 
     The offset is a hash of ``seed`` and the record's identity, so it is the
     same for the same seed and key whatever the partitioning.  Records with
-    no identity at all draw from ``rand(seed)``.
+    no identity at all draw from ``rand``.  Without a seed every run draws anew:
+    from its processing instant, which a replayed micro-batch keeps, or from a
+    random seed where ``now`` is given.
     """
+    if seed is None:
+        seed = F.unix_micros(instant(now)) if now is None else secrets.randbits(62)
     ident = record_identity(df, key)
     ts = last_login_at(instant(now), seed, ident)
     fallback = F.timestamp_micros(
-        F.unix_micros(instant(now)) - (F.lit(60_000_000) + (F.rand(seed) * F.lit(172_800_000_000)).cast("bigint"))
+        F.unix_micros(instant(now)) - (F.lit(60_000_000) + (F.rand(seed if isinstance(seed, int) else None) * F.lit(172_800_000_000)).cast("bigint"))
     )
     return map_fields(df, {"lastLogin": format_stamp(F.coalesce(ts, fallback))})
 
@@ -84,7 +89,7 @@ def random_last_login(
 def enrich_users(
     df: DataFrame,
     now: _dt.datetime | str | None = None,
-    seed: int = DEFAULT_SEED,
+    seed: int | None = DEFAULT_SEED,
     key: str = "id",
 ) -> DataFrame:
     """Normalise ``birthdate``, stamp ``createdAt`` and draw ``lastLogin``.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ingestkit.functions.keys import is_writable_key
@@ -77,11 +77,14 @@ def notification_run_match(spark: SparkSession, root: str) -> DataFrame:
         .select(percent_decode(F.col("s3_object")).alias("path"), "started_on")
         .where(F.col("path").isNotNull())
     )
-    joined = msgs.join(runs, "path", "left")
-    agg = joined.groupBy("message_id", "received_at", "path").agg(
-        F.count("started_on").alias("runs"),
-        F.min(F.when(F.col("started_on") >= F.col("received_at"), F.col("started_on"))).alias("first_start"),
-    )
+    # In descending time, the last run seen before a message is the first one started after it.
+    later = Window.partitionBy("path").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    events = msgs.where(F.col("path").isNotNull()).select("*", F.col("received_at").alias("at"), F.lit(None).cast("timestamp").alias("started_on"))
+    events = events.unionByName(runs.withColumn("at", F.col("started_on")), allowMissingColumns=True)
+    first = events.withColumn("first_start", F.min("started_on").over(later)).where(F.col("message_id").isNotNull()).drop("at", "started_on")
+    agg = first.unionByName(msgs.where(F.col("path").isNull()), allowMissingColumns=True).join(
+        runs.groupBy("path").agg(F.count("started_on").alias("n")), "path", "left"
+    ).withColumn("runs", F.coalesce("n", F.lit(0)))
     return agg.select(
         "message_id", "received_at", "path", "runs", "first_start",
         seconds_between(F.col("first_start"), F.col("received_at")).alias("start_delay_s"),

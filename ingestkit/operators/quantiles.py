@@ -3,8 +3,9 @@
 The q-quantile of n values is the value of rank ceil(q * n) in ascending
 order.  A first pass draws approximate quantiles with a known rank error and
 brackets each answer between two of them; a second pass counts the values
-below each bracket and ranks only the few values inside it.  No task ever
-holds more than a bracket's worth of values, however large a group is.
+below each bracket and ranks only the few values inside it.  Equal values are
+counted first and ranked as one, so no task ever holds more than a bracket's
+worth of different values, however large a group is.
 """
 
 from __future__ import annotations
@@ -50,20 +51,22 @@ def nearest_rank_quantiles(
             for i, q in enumerate(qs)
         ]).alias("br"),
     )
-    per_q = vals.join(brackets, "g").select("g", "n", "v", F.explode("br").alias("b"))
+    counted = vals.groupBy("g", "v").agg(F.count(F.lit(1)).alias("c"))
+    per_q = counted.join(brackets, "g").select("g", "n", "v", "c", F.explode("br").alias("b"))
     below = per_q.groupBy("g", F.col("b.q").alias("q")).agg(
-        F.count(F.when(F.col("v") < F.col("b.lo"), 1)).alias("below"),
+        F.coalesce(F.sum(F.when(F.col("v") < F.col("b.lo"), F.col("c"))), F.lit(0)).alias("below"),
         F.first("b.k").alias("k"),
         F.first("n").alias("n"),
     )
     inside = per_q.where((F.col("v") >= F.col("b.lo")) & (F.col("v") <= F.col("b.hi"))).select(
-        "g", F.col("b.q").alias("q"), "v"
+        "g", F.col("b.q").alias("q"), "v", "c"
     )
     w = Window.partitionBy("g", "q").orderBy("v")
-    ranked = inside.withColumn("r", F.row_number().over(w))
+    ranked = inside.withColumn("r", F.sum("c").over(w))
+    rank = F.col("k") - F.col("below")
     return (
         ranked.join(below, ["g", "q"])
-        .where(F.col("r") == F.col("k") - F.col("below"))
+        .where((F.col("r") >= rank) & (F.col("r") - F.col("c") < rank))
         .select(F.col("g").alias(group), "q", F.col("v").alias(value), "n")
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ingestkit.functions.birthdate import is_normalizable
 from ingestkit.functions.stamps import DEFAULT_NOW, DEFAULT_SEED
 from ingestkit.operators.enrich import enrich_users
 from ingestkit.operators.keyed import KeyedTable
@@ -61,19 +62,27 @@ def field_presence_by_file(spark: SparkSession, root: str) -> DataFrame:
     return per_field.join(totals, "file_path").select("file_path", "field_name", "records", "file_records")
 
 
-def landed_body_ingest(spark: SparkSession, root: str, now=DEFAULT_NOW, seed: int = DEFAULT_SEED) -> DataFrame:
+def birthdate_log(records: DataFrame) -> DataFrame:
+    """Records whose birthdate stays as written, with the cause."""
+    cause = F.when(~F.array_contains("keys", "birthdate"), "absent").when(F.col("birthdate_is_text"), "format").otherwise("not text")
+    left = ~(F.coalesce("birthdate_is_text", F.lit(False)) & is_normalizable(F.col("birthdate")))
+    return records.where(left).select("file_path", "position", "id", "birthdate", cause.alias("cause"))
+
+
+def load_bodies(spark: SparkSession, root: str, now=DEFAULT_NOW, seed: int | None = DEFAULT_SEED) -> KeyedTable:
     """Parse every landed body, quarantine what cannot load, enrich and upsert the rest.
 
     Corrupt fragments and records whose id is absent, null, empty or not a
     string go to quarantine folders next to the table; the other records
     replace the stored rows of their ids in landing order (landed_at,
-    file_path, position).
+    file_path, position).  Birthdates that stay as written are logged.
     """
     pieces = materialize(_pieces(spark, root), "body-pieces")
     stored = read_table(spark, root, "stored_users")
     table = KeyedTable(spark, new_work_dir(spark, "landed_body_ingest"), base=stored)
     write_quarantine(fragments_of(pieces), f"{table.path}/_quarantine/fragments")
     recs = records_of(pieces)
+    birthdate_log(recs).write.mode("overwrite").parquet(f"{table.path}/_log/birthdates")
     usable = F.col("id_is_text") & F.coalesce(F.col("id") != "", F.lit(False))
     recs.where(~usable).select("file_path", "position", *PROFILE_FIELDS).write.mode("overwrite").parquet(
         f"{table.path}/_quarantine/records"
@@ -89,4 +98,14 @@ def landed_body_ingest(spark: SparkSession, root: str, now=DEFAULT_NOW, seed: in
     enriched = enrich_users(good, now=now, seed=seed)
     order = F.struct("landed_at", "file_path", "line_no")
     table.write_batch(enriched.withColumn("_ord", order), 1, order=F.col("_ord"))
-    return table.current().select(*USER_COLUMNS)
+    return table
+
+
+def landed_body_ingest(spark: SparkSession, root: str, now=DEFAULT_NOW, seed: int | None = DEFAULT_SEED) -> DataFrame:
+    """The users table after loading every landed body."""
+    return load_bodies(spark, root, now, seed).current().select(*USER_COLUMNS)
+
+
+def ingest_birthdate_log(spark: SparkSession, root: str) -> DataFrame:
+    """The log that loading every landed body leaves of birthdates it could not convert."""
+    return spark.read.parquet(f"{load_bodies(spark, root).path}/_log/birthdates")

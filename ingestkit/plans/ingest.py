@@ -9,18 +9,20 @@ batch's quarantine part instead of being dropped silently.
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ingestkit.functions.birthdate import is_normalizable
 from ingestkit.functions.keys import is_writable_key
 from ingestkit.functions.stamps import DEFAULT_NOW, DEFAULT_SEED
 from ingestkit.functions.urls import decode_sql, s3_path
 from ingestkit.operators.enrich import enrich_users
 from ingestkit.operators.keyed import KeyedTable, landing_order
-from ingestkit.schema import USER_COLUMNS
+from ingestkit.schema import PROFILE_FIELDS, USER_COLUMNS
 from ingestkit.session import new_work_dir, use_utc
 from ingestkit.sources.json_bodies import body_pieces, loadable
 from ingestkit.sources.json_files import read_bodies
@@ -40,6 +42,7 @@ class StageCounts:
     transformed: int
     written: int
     unreadable: int = 0
+    unparsed_birthdates: int = 0
 
     def as_rows(self) -> list[tuple[str, int]]:
         return [
@@ -62,7 +65,7 @@ def load_batch(
     batch_id: int,
     order: Column,
     now: _dt.datetime | str | None = DEFAULT_NOW,
-    seed: int = DEFAULT_SEED,
+    seed: int | None = DEFAULT_SEED,
 ) -> StageCounts:
     """Enrich ``records`` and write them to ``table`` as one batch, in one pass.
 
@@ -80,6 +83,7 @@ def load_batch(
         F.count(F.when(is_record, 1)).alias("loaded"),
         F.count(F.when(is_record & ~valid, 1)).alias("quarantined"),
         F.count(F.when(~is_record, 1)).alias("unreadable"),
+        F.count(F.when(is_record & ~is_normalizable(F.col("birthdate")), 1)).alias("unparsed"),
     )
     written = Observation("written")
     enriched = enrich_users(observed, now=now, seed=seed)
@@ -88,7 +92,11 @@ def load_batch(
     got = intake.get
     loaded = int(got.get("loaded", 0) or 0)
     quarantined = int(got.get("quarantined", 0) or 0)
-    return StageCounts(loaded, quarantined, loaded - quarantined, int(written.get.get("written", 0) or 0), int(got.get("unreadable", 0) or 0))
+    counts = StageCounts(loaded, quarantined, loaded - quarantined, int(written.get.get("written", 0) or 0),
+                         int(got.get("unreadable", 0) or 0), int(got.get("unparsed", 0) or 0))
+    if counts.unparsed_birthdates:
+        log.info("%d of %d birthdates were kept as written", counts.unparsed_birthdates, loaded)
+    return counts
 
 
 def ingest_file(
@@ -99,7 +107,7 @@ def ingest_file(
     table_root: str,
     base: DataFrame | None = None,
     now: _dt.datetime | str | None = DEFAULT_NOW,
-    seed: int = DEFAULT_SEED,
+    seed: int | None = DEFAULT_SEED,
 ) -> tuple[int, KeyedTable]:
     """One loader run over the landed file ``path``.
 
@@ -129,7 +137,7 @@ def ingest_json_file(
     table_root: str,
     base: DataFrame | None = None,
     now: _dt.datetime | str | None = None,
-    seed: int = DEFAULT_SEED,
+    seed: int | None = None,
 ) -> int:
     """The loader job on a landed JSON file of any layout, or a folder of them: returns the number of records read.
 
@@ -171,7 +179,7 @@ def file_ingest_run(
     path: str | None = None,
     table_name: str | None = "Users",
     now: _dt.datetime | str | None = DEFAULT_NOW,
-    seed: int = DEFAULT_SEED,
+    seed: int | None = DEFAULT_SEED,
 ) -> DataFrame:
     """Run the loader on one landed file, by default the one with most records, and return the users table afterwards."""
     check_arguments("default" if path is None else path, table_name)
@@ -193,7 +201,7 @@ def backfill(
     base: DataFrame,
     table_path: str,
     now: _dt.datetime | str | None = DEFAULT_NOW,
-    seed: int = DEFAULT_SEED,
+    seed: int | None = DEFAULT_SEED,
 ) -> tuple[StageCounts, KeyedTable]:
     """Load all ``records`` in landing order on top of ``base`` as one batch."""
     table = KeyedTable(spark, table_path, base=base)
@@ -201,7 +209,7 @@ def backfill(
     return counts, table
 
 
-def landing_backfill_ingest(spark: SparkSession, root: str, now=DEFAULT_NOW, seed: int = DEFAULT_SEED) -> DataFrame:
+def landing_backfill_ingest(spark: SparkSession, root: str, now=DEFAULT_NOW, seed: int | None = DEFAULT_SEED) -> DataFrame:
     """Every landed record, enriched, upserted in landing order; the resulting users table."""
     use_utc(spark)
     records = read_table(spark, root, "user_records")
@@ -211,7 +219,30 @@ def landing_backfill_ingest(spark: SparkSession, root: str, now=DEFAULT_NOW, see
     return table.current()
 
 
-def users_table_compaction(spark: SparkSession, root: str, now=DEFAULT_NOW, seed: int = DEFAULT_SEED) -> DataFrame:
+def repeated_load_audit(spark: SparkSession, root: str, now_1: _dt.datetime | str = DEFAULT_NOW,
+                        now_2: _dt.datetime | str = DEFAULT_NOW + _dt.timedelta(days=1)) -> DataFrame:
+    """Load every landed record twice, as when files are uploaded anew, and show what the second load changed.
+
+    Only the two stamps may change.  Each batch holds the one stored row of every
+    id it wrote, so the two results are compared without reading the whole table.
+    """
+    use_utc(spark)
+    records = read_table(spark, root, "user_records")
+    stored = read_table(spark, root, "stored_users")
+    path = new_work_dir(spark, "repeated_load")
+    for now in (now_1, now_2):
+        _, table = backfill(spark, records, stored, path, now, seed=None)
+    first, second = table.batch_ids()
+    row = lambda batch, name: table.batches().where(F.col("batch_id") == batch).select("id", F.struct(*USER_COLUMNS).alias(name))
+    same = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in PROFILE_FIELDS]
+    return row(first, "a").join(row(second, "b"), "id").select(
+        "id", (~functools.reduce(Column.__and__, same)).alias("profile_changed"),
+        F.col("a.createdAt").alias("created_1"), F.col("b.createdAt").alias("created_2"),
+        F.col("a.lastLogin").alias("login_1"), F.col("b.lastLogin").alias("login_2"),
+    )
+
+
+def users_table_compaction(spark: SparkSession, root: str, now=DEFAULT_NOW, seed: int | None = DEFAULT_SEED) -> DataFrame:
     """Load every landed record, then fold the table's batches into a new base snapshot.
 
     Reads of a keyed table grow with its number of batches; compaction writes
@@ -226,7 +257,7 @@ def users_table_compaction(spark: SparkSession, root: str, now=DEFAULT_NOW, seed
     return table.compact(f"{work}/snapshot")
 
 
-def ingest_stage_counts(spark: SparkSession, root: str, now=DEFAULT_NOW, seed: int = DEFAULT_SEED) -> DataFrame:
+def ingest_stage_counts(spark: SparkSession, root: str, now=DEFAULT_NOW, seed: int | None = DEFAULT_SEED) -> DataFrame:
     """Counts loaded, quarantined, transformed and written, observed during the backfill write."""
     use_utc(spark)
     records = read_table(spark, root, "user_records")
@@ -265,7 +296,7 @@ def notified_loads(notifications: DataFrame) -> DataFrame:
     )
 
 
-def notified_file_ingest(spark: SparkSession, root: str, now=DEFAULT_NOW, seed: int = DEFAULT_SEED) -> DataFrame:
+def notified_file_ingest(spark: SparkSession, root: str, now=DEFAULT_NOW, seed: int | None = DEFAULT_SEED) -> DataFrame:
     """Loader runs started by notifications, applied in notification order; the resulting users table."""
     use_utc(spark)
     loads = notified_loads(read_table(spark, root, "notifications"))

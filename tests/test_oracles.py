@@ -2,8 +2,8 @@
 
 import pytest
 
-from ingestkit.operators import history, identity, notifications, quality, runs, stored
-from ingestkit.plans import ingest, records
+from ingestkit.operators import backlog, history, identity, notifications, quality, runs, stored
+from ingestkit.plans import archive, ingest, records
 from ingestkit.sources import landing
 from ingestkit.streaming import volume
 from tests.compare import diff
@@ -55,6 +55,9 @@ CASES = [
     (ingest.users_table_compaction, ingest.USERS_TABLE_COMPACTION_SQL),
     (ingest.keyed_upsert_merge, ingest.KEYED_UPSERT_MERGE_SQL),
     (ingest.ingest_stage_counts, ingest.INGEST_STAGE_COUNTS_SQL),
+    (backlog.load_backlog_hourly, backlog.LOAD_BACKLOG_HOURLY_SQL),
+    (backlog.users_stale_after_runs, backlog.USERS_STALE_AFTER_RUNS_SQL),
+    (archive.landing_archive_build, archive.LANDING_ARCHIVE_BUILD_SQL),
     (landing.jsonl_landing_write, landing.JSONL_LANDING_WRITE_SQL),
     (records.normalized_records, records.BIRTHDATE_NORMALIZE_SQL),
     (records.created_at_stamped_records, records.CREATED_AT_STAMP_SQL),
