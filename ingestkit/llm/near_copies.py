@@ -7,8 +7,9 @@ Two documents link when their Jaccard similarity reaches a threshold, exactly.
   counting sketch of fixed size over all texts; they only shape the order, and
   any order gives the same links.
 * Sets that share such a shingle meet in the group of its leader, their smallest
-  set id, split by size, as similar sets have similar sizes.  Groups are compared inside tasks, large ones block by block; only one
-  link per set leaves a task, never the pairs.
+  set id, split by size, as similar sets have similar sizes.  Groups are compared
+  inside tasks, large ones block by block; only one link per set leaves a task,
+  never the pairs.
 * To compare, the hash order is cut vertically into fragments.  Overlaps are
   counted fragment by fragment and summed for each pair.  The first fragment
   alone shows most pairs to be too different; only sets with a closer partner
@@ -167,9 +168,11 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
         np.fill_diagonal(close, False)
         return ((rows["leader"][i], rows["size"][i], rows["set"][i]) for i in np.flatnonzero(close.any(1)).tolist())
 
-    # links have sizes in the same class or the next one
+    # links have sizes in the same class or the next one; sets go there too only where the leader has some of that class
     size = F.floor(F.log("n") / (-1.001 * math.log(percent / 100))).cast("int")
-    sized = together.join(sets.select("set", "n"), "set").select("leader", "set", F.explode(F.array(size, size + 1)).alias("size"))
+    own = materialize(together.join(sets.select("set", "n"), "set").select("leader", "set", size.alias("size")), "sized-sets")
+    next_size = own.withColumn("size", F.col("size") + 1).join(own.select("leader", "size").distinct(), ["leader", "size"], "left_semi")
+    sized = own.unionByName(next_size)
     first = block_pairs(sized, ["leader", "size"], "set", BLOCK_SETS).join(sets.select("set", "n", "part"), "set")
     close = materialize(for_each_group(first, ["leader", "size"], maybe_close, "leader long, size int, set long").distinct(), "close-sets")
 
