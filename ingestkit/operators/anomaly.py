@@ -40,6 +40,11 @@ def every_hour(counts: DataFrame) -> DataFrame:
     return grid.join(counts, "window_start", "left").select("window_start", F.coalesce("records", F.lit(0)).alias("records"))
 
 
+def hourly_volume(records: DataFrame) -> DataFrame:
+    """Records landed in every hour between the first and last landing."""
+    return every_hour(records.groupBy(F.date_trunc("hour", "landed_at").alias("window_start")).agg(F.count(F.lit(1)).alias("records")))
+
+
 def volume_scores(hours: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``expected``, ``score`` and ``is_anomaly`` of every ``window_start, records`` row of a gapless hour grid."""
     median = lambda c: F.percentile_approx(c, 0.5, 10_000)
@@ -68,8 +73,7 @@ def volume_scores(hours: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 def landing_volume_anomaly(spark: SparkSession, root: str, threshold: float = THRESHOLD) -> DataFrame:
     """Every landing hour of the record feed with its expected volume, score and anomaly flag."""
     use_utc(spark)
-    counts = read_table(spark, root, "user_records").groupBy(F.date_trunc("hour", "landed_at").alias("window_start")).agg(F.count(F.lit(1)).alias("records"))
-    return volume_scores(materialize(every_hour(counts), "hourly-volume"), threshold)
+    return volume_scores(materialize(hourly_volume(read_table(spark, root, "user_records")), "hourly-volume"), threshold)
 
 
 def incident_hours(reports: DataFrame) -> DataFrame:
