@@ -127,19 +127,19 @@ def test_watermark_drops_rows_older_than_a_closed_window(spark, tmp_path):
     def rec(at):
         return tuple([None] * 12) + ("f", 0, at.replace(tzinfo=dt.timezone.utc))
 
-    batches = [[rec(t), rec(t + dt.timedelta(hours=3))], [rec(t - dt.timedelta(hours=1)), rec(t + dt.timedelta(hours=2, minutes=30))]]
+    # Each file arrives after the stream has taken the one before; Spark's filter for late rows lags one batch.
+    hours = lambda n: dt.timedelta(hours=n)
     os.makedirs(folder)
-    for i, rows in enumerate(batches):
-        path = f"{folder}/b{i}.parquet"
+    for i, rows in enumerate([[rec(t), rec(t + hours(3))], [rec(t + hours(3))], [rec(t - hours(1)), rec(t + hours(2.5))]]):
         cols = list(zip(*rows))
         arrays = [pa.array(c, pa.string()) for c in cols[:13]]
         arrays += [pa.array(cols[13], pa.int64()), pa.array(cols[14], pa.timestamp("us", tz="UTC"))]
-        pq.write_table(pa.Table.from_arrays(arrays, names=RECORD_SCHEMA.fieldNames()), path)
-        os.utime(path, (1_000_000 + i * 100, 1_000_000 + i * 100))
-    out = {r["window_start"]: r["records"] for r in landing_volume_watermarked(spark, str(tmp_path)).collect()}
-    # The second batch's 11:00 row lies in a window that closed before the watermark
+        pq.write_table(pa.Table.from_arrays(arrays, names=RECORD_SCHEMA.fieldNames()), f"{folder}/b{i}.parquet")
+        result = landing_volume_watermarked(spark, str(tmp_path), work=f"{tmp_path}/work")
+    out = {r["window_start"]: r["records"] for r in result.collect()}
+    # The last file's 11:00 row lies in a window that closed before the watermark
     # (15:00 - 1 hour) and is dropped; its 14:30 row is not.
-    assert out == {t: 1, t + dt.timedelta(hours=3): 1, t + dt.timedelta(hours=2): 1}
+    assert out == {t: 1, t + hours(3): 2, t + hours(2): 1}
 
 
 def test_watermark_keeps_everything_in_one_batch(spark, tables):
