@@ -100,7 +100,7 @@ def shingle_sets(docs: DataFrame, levels: np.ndarray, percent: int, words: int)
             ordered = np.sort(shared.value[cell(shingles)].astype(np.uint64) << np.uint64(60) | shingles >> np.uint64(4))
             first = ordered[:n + (-percent * n // 100) + 1]
             name = int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
-            yield doc_id, name, n, first.astype("i8").tolist(), fragment(shingles, 0).tobytes()
+            yield doc_id, name, n, first.astype("i8").tolist(), short_fragment(shingles).tobytes()
 
         return one
 
@@ -113,11 +113,20 @@ def fragment(shingles: np.ndarray, i: int) -> np.ndarray:
     return shingles[np.searchsorted(shingles, np.uint64(i * width)):np.searchsorted(shingles, np.uint64((i + 1) * width - 1), "right")]
 
 
-def overlaps(parts: list[bytes]) -> np.ndarray:
+def short_fragment(shingles: np.ndarray) -> np.ndarray:
+    """The first fragment in 32 bits a shingle.
+
+    Shingles that fall together can only hide a difference of two sets, never make one,
+    so sets that differ too much here do so in full.
+    """
+    return np.unique((fragment(shingles, 0) >> np.uint64(64 - 32 - FRAGMENTS.bit_length() + 1)).astype("<u4"))
+
+
+def overlaps(parts: list[bytes], kind: str = "<u8") -> np.ndarray:
     """Number of common shingles of every two of some sorted fragments."""
-    m = len(parts)
-    size = [len(p) // 8 for p in parts]
-    shingles, owner = np.frombuffer(b"".join(parts), np.uint64), np.repeat(np.arange(m), size)
+    m, width = len(parts), np.dtype(kind).itemsize
+    size = [len(p) // width for p in parts]
+    shingles, owner = np.frombuffer(b"".join(parts), kind), np.repeat(np.arange(m), size)
     order = np.argsort(shingles, kind="stable")
     shingles, owner = shingles[order], owner[order]
     total = np.zeros(m * m)
@@ -161,9 +170,9 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
 
     def maybe_close(rows: dict[str, list]):
         n = np.array(rows["n"])
-        held = np.array([len(p) // 8 for p in rows["part"]])
+        held = np.array([len(p) // 4 for p in rows["part"]])
         least = needed(n, percent)
-        apart = held[:, None] + held - 2 * overlaps(rows["part"])
+        apart = held[:, None] + held - 2 * overlaps(rows["part"], "<u4")
         close = apart <= n[:, None] + n - 2 * least
         np.fill_diagonal(close, False)
         return ((rows["leader"][i], rows["size"][i], rows["set"][i]) for i in np.flatnonzero(close.any(1)).tolist())
