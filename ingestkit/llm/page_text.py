@@ -1,15 +1,18 @@
-"""Extract the main text of web pages with a wrapper learned for each host.
+"""Extract the main text of web pages with wrappers learned for the templates of each host.
 
 A page is read as a stream of tokens: the containers that hold its text, in
-order, each named by its tags and their classes.  Pages of one host share a
-template, so their streams are aligned one by one into a wrapper, a regular
+order, each named by its tags and their classes.  Pages made from one template
+are alike, so their streams are aligned one by one into a wrapper, a regular
 expression without alternatives: a token that some pages lack becomes optional,
 one that follows itself becomes repeated, and each token is a slot for text.
 
-Slots are main text or not by the meaning of their tags and, where a host marks
-no article, by how much text they hold over all its pages.  The wrapper is then
-applied to every page of the host.  Streams are counted before they are aligned,
-so a host with very many pages costs one row for each different stream.
+A host may use several templates.  Pages belong to one template when the same
+sections hold their text; lists, tables and quotes in a section make no difference.
+Each template has a wrapper of its own, which tells the main section: the marked
+article or, without a mark, the innermost section that holds most of the text.  All
+text below it is taken, apart from menus, comments and the like.  As all pages of a
+template have text there, none with text to take comes out empty.  Streams are counted
+before they are aligned, so very many pages cost one row for each different stream.
 
 Character references are decoded, white space inside a block becomes one space,
 and blocks are joined by one space.  Null and empty pages have an empty text.
@@ -20,7 +23,10 @@ from __future__ import annotations
 import difflib
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,8 +47,10 @@ OTHER_TAGS = frozenset("aside dialog footer form header menu nav".split())
 OTHER_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|header|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|"
     r"related|replies|respond|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|widget)(?:$|[\s_-]|\d)", re.IGNORECASE)
-#: Where no article is marked: a slot with this share of a host's text is main text.
-MAIN_SHARE = 0.3
+#: Containers that divide a page; the others are part of a text.
+SECTIONS = frozenset("article body div main section".split())
+#: Where no article is marked, a section is main text if it holds this share of the text around it.
+MAIN_SHARE = 0.7
 #: Partial wrappers of a host are learned in so many places.
 SALTS = 16
 
@@ -64,7 +72,7 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
                     path = path if at is None else path[:at]
                 elif not m[4].endswith("/"):
                     names = " ".join(sorted("".join(n) for n in NAME.findall(m[4])))
-                    path.append((tag, re.sub(r"\d+", "0", names)))
+                    path.append((tag, re.sub(r"[\d/]+", "0", names)))
                 slot = "/".join(f"{t}.{n}" if n else t for t, n in path)
     if (done := " ".join(html.unescape("".join(text)).split())):
         yield slot, done
@@ -94,18 +102,54 @@ def align(wrapper: list[list], tokens: list[list]) -> list[list]:
     return list(merged.values())
 
 
+@lru_cache(100_000)
 def is_other(slot: str) -> bool:
     return any(part.partition(".")[0] in OTHER_TAGS or OTHER_NAMES.search(part.partition(".")[2]) for part in slot.split("/"))
 
 
-def main_slots(wrapper: list[list]) -> list[str]:
-    """The slots of a wrapper that hold main text."""
-    candidates = [(slot, chars) for slot, _, chars in wrapper if not is_other(slot)]
+def is_marked(part: str, mark: str) -> bool:
+    tag, _, names = part.partition(".")
+    return tag == mark or re.search(rf"\b{mark}\b", names) is not None
+
+
+@lru_cache(100_000)
+def section(slot: str) -> tuple[str, ...]:
+    """The sections around a slot from the outside in, up to an article."""
+    found = []
+    for part in slot.split("/"):
+        if part.partition(".")[0] not in SECTIONS:
+            break
+        found.append(part)
+        if is_marked(part, "article"):
+            break
+    return tuple(found)
+
+
+def template(slots: Iterable[str]) -> str:
+    """Names the template of a page by the sections that hold its text."""
+    return "\n".join(sorted({"/".join(section(slot)) for slot in slots if not is_other(slot)}))
+
+
+def main_sections(wrapper: list[list]) -> list[str]:
+    """The sections of a template that hold main text, with all that lies in them; an empty name is the whole page."""
+    chars: Counter[tuple[str, ...]] = Counter()
+    for slot, _, n in wrapper:
+        if not is_other(slot):
+            chars[section(slot)] += n
     for mark in ("article", "main"):
-        if marked := [slot for slot, _ in candidates if any(p.partition(".")[0] == mark or re.search(rf"\b{mark}\b", p.partition(".")[2]) for p in slot.split("/"))]:
-            return marked
-    total = sum(chars for _, chars in candidates)
-    return [slot for slot, chars in candidates if chars >= MAIN_SHARE * total]
+        if marked := {path[:i + 1] for path in chars for i, part in enumerate(path) if is_marked(part, mark)}:
+            return sorted("/".join(path) for path in marked)
+    here: tuple[str, ...] = ()
+    while True:
+        inside = {path: n for path, n in chars.items() if path[:len(here)] == here}
+        below: Counter[tuple[str, ...]] = Counter()
+        for path, n in inside.items():
+            if path != here:
+                below[path[:len(here) + 1]] += n
+        largest = max(below, key=lambda path: (below[path], path), default=here)
+        if below[largest] < MAIN_SHARE * sum(inside.values()) or largest == here:
+            return ["/".join(here)]
+        here = largest
 
 
 def host(url: str = "url"):
@@ -113,34 +157,34 @@ def host(url: str = "url"):
 
 
 def learn_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, wrapper): slots in page order with the pages and characters they were seen with."""
+    """(host, template, wrapper): slots in page order with the pages and characters they were seen with."""
 
     def make():
         def one(name, page):
             found = stream(page or "")
-            yield name, list(found), list(found.values())
+            yield name, template(found), list(found), list(found.values())
 
         return one
 
-    streams = flat_map(pages.select(host(), "html"), make, "host string, slots array<string>, chars array<long>")
-    totals = streams.select("host", "slots", F.posexplode("chars").alias("k", "n")).groupBy("host", "slots", "k").agg(F.sum("n").alias("chars"), F.count(F.lit(1)).alias("pages"))
-    kinds = totals.select("host", "slots", F.col("slots")[F.col("k")].alias("slot"), "k", "pages", "chars")
+    streams = flat_map(pages.select(host(), "html"), make, "host string, template string, slots array<string>, chars array<long>")
+    totals = streams.select("host", "template", "slots", F.posexplode("chars").alias("k", "n")).groupBy("host", "template", "slots", "k").agg(F.sum("n").alias("chars"), F.count(F.lit(1)).alias("pages"))
+    kinds = totals.select("host", "template", "slots", F.col("slots")[F.col("k")].alias("slot"), "k", "pages", "chars")
     token = "struct<slot:string,pages:long,chars:long>"
-    lists = kinds.groupBy("host", "slots").agg(F.transform(F.sort_array(F.collect_list(F.struct("k", "slot", "pages", "chars"))), lambda t: F.struct(
+    lists = kinds.groupBy("host", "template", "slots").agg(F.transform(F.sort_array(F.collect_list(F.struct("k", "slot", "pages", "chars"))), lambda t: F.struct(
         t["slot"].alias("slot"), t["pages"].alias("pages"), t["chars"].alias("chars"))).alias("tokens"))
 
     def make_wrapper():
-        def one(name, parts):
+        def one(name, kind, parts):
             wrapper: list[list] = []
             for tokens in parts:
                 wrapper = align(wrapper, [[t["slot"], t["pages"], t["chars"]] for t in tokens])
-            yield name, [dict(zip(("slot", "pages", "chars"), t)) for t in wrapper]
+            yield name, kind, [dict(zip(("slot", "pages", "chars"), t)) for t in wrapper]
 
         return one
 
     def fold(rows: DataFrame, *keys) -> DataFrame:
-        parts = rows.groupBy("host", *keys).agg(F.sort_array(F.collect_list("tokens")).alias("parts"))
-        return flat_map(parts.select("host", "parts"), make_wrapper, f"host string, tokens array<{token}>")
+        parts = rows.groupBy("host", "template", *keys).agg(F.sort_array(F.collect_list("tokens")).alias("parts"))
+        return flat_map(parts.select("host", "template", "parts"), make_wrapper, f"host string, template string, tokens array<{token}>")
 
     parts = materialize(fold(lists, F.pmod(F.xxhash64("slots"), F.lit(SALTS)).alias("salt")), "partial-wrappers")
     return fold(parts).withColumnRenamed("tokens", "wrapper")
@@ -150,23 +194,27 @@ def main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars) of every ``page_id, url, html`` row."""
     pages = pages.select("page_id", "url", "html")
 
-    def make_slots():
-        def one(name, wrapper):
-            yield name, main_slots([[t["slot"], t["pages"], t["chars"]] for t in wrapper])
+    def make_sections():
+        def one(name, kind, wrapper):
+            yield name, kind, main_sections([[t["slot"], t["pages"], t["chars"]] for t in wrapper])
 
         return one
 
-    slots = materialize(flat_map(learn_wrappers(pages), make_slots, "host string, slots array<string>"), "wrappers")
+    wrappers = materialize(flat_map(learn_wrappers(pages), make_sections, "host string, template string, main array<string>"), "wrappers")
 
     def make():
-        def one(page_id, url, page, slots):
-            wanted = frozenset(slots or ())
-            text = " ".join(text for slot, text in blocks(page or "") if slot in wanted)
-            yield page_id, url, text, len(text)
+        def one(page_id, url, name, page):
+            found = [(slot, text) for slot, text in blocks(page or "") if not is_other(slot)]
+            runs = [(slot, " ".join(text for _, text in run)) for slot, run in groupby(found, lambda block: block[0])]
+            yield page_id, url, name, template(slot for slot, _ in runs), [{"slot": slot, "text": text} for slot, text in runs]
 
         return one
 
-    return flat_map(pages.select("*", host()).join(slots, "host", "left").select("page_id", "url", "html", "slots"), make, "page_id long, url string, text string, n_chars long")
+    texts = flat_map(pages.select("page_id", "url", host(), "html"), make,
+                     "page_id long, url string, host string, template string, runs array<struct<slot:string,text:string>>")
+    is_main = lambda run: F.exists("main", lambda name: (name == "") | F.startswith(F.concat(run["slot"], F.lit("/")), F.concat(name, F.lit("/"))))
+    text = F.array_join(F.transform(F.filter("runs", is_main), lambda run: run["text"]), " ")
+    return texts.join(wrappers, ["host", "template"], "left").select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

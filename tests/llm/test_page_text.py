@@ -24,6 +24,16 @@ def test_templates(spark):
         assert (r.text, r.n_chars) == (expected, len(expected))
 
 
+def test_every_template_of_a_host_and_all_parts_of_an_article(spark):
+    # made-up pages: one host, or none, with five templates and an article that is mostly a list, a quote and a table
+    inner = "<h1>Title {i}</h1><p>" + "word " * 10 + "<ul><li>" + "item " * 15 + "</ul><blockquote>" + "said " * 15 + "</blockquote><table><tr><td>" + "cell " * 15 + "</table>"
+    outer = ["<article>{}</article>", "<div class=post>{}</div>", "<div class='w-1/2'><section>{}</section></div>", "<div id=entry>{}</div><div class=about>about us</div>", "{}"]
+    pages = [(i, url, "<body><nav>menu</nav>" + outer[i % 5].format(inner.format(i=i)) + "<footer>end</footer></body>")
+             for i, url in enumerate(["https://host.example/a"] * 20 + [None] * 20)]
+    for r in main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect():
+        assert r.text == f"Title {r.page_id} " + ("word " * 10 + "item " * 15 + "said " * 15 + "cell " * 15).strip()
+
+
 def test_articles_of_the_tables(spark, tables):
     pages = spark.read.parquet(f"{tables}/pages.parquet")
     found = {r.page_id: r.text for r in main_text(pages).collect()}
