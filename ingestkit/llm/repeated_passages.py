@@ -1,9 +1,9 @@
 """Remove every passage of a given length that occurs anywhere else in the corpus.
 
-A byte goes when some ``LENGTH``-byte string that covers it also starts at
+A byte goes when some string of ``length`` bytes that covers it also starts at
 another place, in the same document or another one; matches never cross documents.
 
-* Every ``LENGTH`` bytes of a text hold at least one anchor, a short string
+* Every ``length`` bytes of a text hold at least one anchor, a short string
   chosen by its content.  Equal strings hold equal anchors at the same distance.
 * The surroundings of an anchor are all strings that can hold it.  Where two
   surroundings are equal, all of it repeats, and only hashes have moved.
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterable
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,28 +31,36 @@ from ingestkit.llm.shingles import BYTE_VALUES, mix, powers, span_hashes
 from ingestkit.session import materialize
 from ingestkit.sources.tables import read_table
 
-#: Bytes of a repeated string, and of an anchor.
-LENGTH, GRAM = 400, 128
-#: Strings that can hold one anchor start at so many places.
-STARTS = LENGTH - GRAM + 1
+#: Bytes of a repeated string, where no other length is asked for.
+LENGTH = 400
 #: An anchor with more different surroundings is counted string by string.
 MOST_KINDS = 10_000
 
 
+def gram(length: int) -> int:
+    """Bytes of an anchor."""
+    return length * 8 // 25
+
+
+def starts(length: int) -> int:
+    """Strings that can hold one anchor start at so many places."""
+    return length - gram(length) + 1
+
+
 def row_key() -> Column:
     """Names a row by a 64-bit hash of its id and text, as ids may be null or repeat."""
     return F.xxhash64("doc_id", "text").alias("_row")
 
 
-def anchor_table(docs: DataFrame) -> DataFrame:
+def anchor_table(docs: DataFrame, length: int) -> DataFrame:
     """(_row, at, anchor, around): places of anchors with hashes of the anchor and its surroundings."""
 
     def make():
         def one(row, text):
             data = (text or "").encode()
-            if len(data) >= LENGTH:
-                at, anchor, sums = anchors(data, GRAM, LENGTH)
-                low, high = np.maximum(0, at - STARTS + 1), np.minimum(len(data), at + LENGTH)
+            if len(data) >= length:
+                at, anchor, sums = anchors(data, gram(length), length)
+                low, high = np.maximum(0, at - starts(length) + 1), np.minimum(len(data), at + length)
                 around = mix(span_hashes(sums, low, high) + (at - low).astype(np.uint64))
                 yield row, at.tolist(), anchor.astype("i8").tolist(), around.astype("i8").tolist(), (at - low).tolist(), (high - at).tolist()
 
@@ -62,40 +71,41 @@ def anchor_table(docs: DataFrame) -> DataFrame:
     return rows.select("_row", F.explode(F.arrays_zip("at", "anchor", "around", "before", "after")).alias("a")).select("_row", "a.*")
 
 
-def string_hashes(rows: dict[str, list]) -> np.ndarray:
+def string_hashes(rows: dict[str, list], length: int) -> np.ndarray:
     """Hash of the string at each start, a row for each surroundings; starts outside a text get a value of their own."""
-    n, width = len(rows["bytes"]), STARTS - 1 + LENGTH
+    n, places = len(rows["bytes"]), starts(length)
+    width = places - 1 + length
     grid = np.zeros((n, width), np.uint8)
-    first = STARTS - 1 - np.array(rows["before"])
-    last = STARTS - 1 + np.array(rows["after"]) - LENGTH
+    first = places - 1 - np.array(rows["before"])
+    last = places - 1 + np.array(rows["after"]) - length
     for i, (a, data) in enumerate(zip(first.tolist(), rows["bytes"])):
         grid[i, a:a + len(data)] = np.frombuffer(data, np.uint8)
     sums = np.zeros((n, width + 1), np.uint64)
     np.cumsum(BYTE_VALUES[grid] * powers(width)[0], 1, out=sums[:, 1:])
-    hashes = sums[:, LENGTH:] - sums[:, :STARTS]
-    start = np.arange(STARTS)
+    hashes = sums[:, length:] - sums[:, :places]
+    start = np.arange(places)
     outside = (start < first[:, None]) | (start > last[:, None])
     return np.where(outside, mix(np.arange(n, dtype=np.uint64))[:, None], hashes)
 
 
-def repeated_starts(rows: dict[str, list]) -> Iterable[tuple]:
+def repeated_starts(length: int, rows: dict[str, list]) -> Iterable[tuple]:
     """(anchor, around, start, end) relative to the anchor, for the runs of bytes of each surroundings that repeat in another."""
-    hashes = string_hashes(rows)
+    hashes, places = string_hashes(rows, length), starts(length)
     order = np.argsort(hashes, 0)
     ordered = np.take_along_axis(hashes, order, 0)
-    same = np.zeros((len(hashes) + 1, STARTS), bool)
+    same = np.zeros((len(hashes) + 1, places), bool)
     same[1:-1] = ordered[1:] == ordered[:-1]
-    twice = np.zeros((len(hashes), STARTS + 2), "i1")
+    twice = np.zeros((len(hashes), places + 2), "i1")
     np.put_along_axis(twice[:, 1:-1], order, same[1:] | same[:-1], 0)
     edges = np.diff(twice, axis=1)
     for i in np.flatnonzero(twice.any(1)).tolist():
         for a, b in zip(np.flatnonzero(edges[i] == 1).tolist(), np.flatnonzero(edges[i] == -1).tolist()):
-            yield rows["anchor"][i], rows["around"][i], a - STARTS + 1, b - STARTS + LENGTH
+            yield rows["anchor"][i], rows["around"][i], a - places + 1, b - places + length
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """(_row, _spans): start and end of the repeated strings of every row that has any, overlapping ones included."""
-    at = anchor_table(docs)
+    at = anchor_table(docs, length)
     first = F.min(F.struct("_row", "at")).alias("first")
     kinds = at.groupBy("anchor", "around", "before", "after").agg(F.count(F.lit(1)).alias("copies"), first)
     several = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.sum("copies").alias("places")).where("places > 1").drop("places")
@@ -117,51 +127,61 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     few = around.where(F.col("kinds") <= MOST_KINDS).withColumns({"x": F.lit(0), "y": F.lit(0)})
 
     def make_strings():
+        places = starts(length)
+
         def one(anchor, around, before, after, data):
-            hashes = string_hashes({"bytes": [data], "before": [before], "after": [after]})[0].astype("i8").tolist()
-            return ((anchor, around, i - STARTS + 1, hashes[i]) for i in range(STARTS - 1 - before, STARTS + after - LENGTH))
+            hashes = string_hashes({"bytes": [data], "before": [before], "after": [after]}, length)[0].astype("i8").tolist()
+            return ((anchor, around, i - places + 1, hashes[i]) for i in range(places - 1 - before, places + after - length))
 
         return one
 
     strings = flat_map(around.where(F.col("kinds") > MOST_KINDS).drop("kinds"), make_strings, "anchor long, around long, start int, string long")
     common = strings.groupBy("anchor", "start", "string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    many = strings.join(common, ["anchor", "start", "string"]).select("anchor", "around", "start", (F.col("start") + LENGTH).alias("end"))
-    whole = kinds.where((F.col("copies") > 1) & (F.col("before") + F.col("after") >= LENGTH)).select(
+    many = strings.join(common, ["anchor", "start", "string"]).select("anchor", "around", "start", (F.col("start") + length).alias("end"))
+    whole = kinds.where((F.col("copies") > 1) & (F.col("before") + F.col("after") >= length)).select(
         "anchor", "around", (-F.col("before")).alias("start"), F.col("after").alias("end"))
-    found = materialize(for_each_group(few, ["anchor"], repeated_starts, span).unionByName(many).unionByName(whole), "repeats")
+    found = materialize(for_each_group(few, ["anchor"], partial(repeated_starts, length), span).unionByName(many).unionByName(whole), "repeats")
     places = at.select("_row", "at", "anchor", "around").join(found, ["anchor", "around"])
     return places.groupBy("_row").agg(F.collect_set(F.struct((F.col("at") + F.col("start")).alias("a"), (F.col("at") + F.col("end")).alias("b"))).alias("_spans"))
 
 
-def cut(data: bytes, spans: list[dict] | None) -> tuple[bytes, int]:
-    """What is left without the spans, and the number of runs removed."""
-    kept, end, runs = [], 0, 0
+def cut(data: bytes, spans: list[dict] | None, words: int = 0) -> tuple[bytes, int]:
+    """What is left without the spans, and the number of runs removed; runs under ``LENGTH`` bytes need more than ``words`` words."""
+    runs: list[list[int]] = []
     for a, b in sorted((s["a"], s["b"]) for s in spans or ()):
-        if a > end or not runs:
-            runs += 1
-            kept.append(data[end:a])
-        end = max(end, b)
-    return b"".join([*kept, data[end:]]), runs
+        if runs and a <= runs[-1][1]:
+            runs[-1][1] = max(runs[-1][1], b)
+        else:
+            runs.append([a, b])
+    if words:
+        runs = [[a, b] for a, b in runs if b - a >= LENGTH or len(data[a:b].decode(errors="ignore").split()) > words]
+    ends = [0, *(b for _, b in runs)]
+    return b"".join(data[a:b] for a, b in zip(ends, [*(a for a, _ in runs), len(data)])), len(runs)
 
 
-def _with_spans(docs: DataFrame, columns: list[str], make: Callable, schema: str) -> DataFrame:
+def _with_spans(docs: DataFrame, columns: list[str], make: Callable, schema: str, length: int = LENGTH) -> DataFrame:
     docs = docs.select("*", row_key())
-    return flat_map(docs.join(repeated_spans(docs), "_row", "left").select(*columns, "_spans"), make, schema)
+    return flat_map(docs.join(repeated_spans(docs, length), "_row", "left").select(*columns, "_spans"), make, schema)
+
 
+def remove_repeated_passages(docs: DataFrame, words: int | None = None) -> DataFrame:
+    """The rows of ``docs`` without repeated passages in ``text``; a character that loses a byte goes with it.
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without repeated passages in ``text``; a character that loses a byte goes with it."""
+    Passages of ``LENGTH`` bytes go and, where ``words`` is given, also shorter ones of more words than that.
+    """
+    # so many words and one more have a letter each at least, and a space between them
+    length = LENGTH if words is None else min(LENGTH, 2 * words + 1)
 
     def make():
         def one(*row):
             *other, text, spans = row
-            yield (*other, cut(text.encode(), spans)[0].decode(errors="ignore") if spans else text)
+            yield (*other, cut(text.encode(), spans, words or 0)[0].decode(errors="ignore") if spans else text)
 
         return one
 
     others = [c for c in docs.columns if c != "text"]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*others, "text").schema)
-    return _with_spans(docs, [*others, "text"], make, schema).select(*docs.columns)
+    return _with_spans(docs, [*others, "text"], make, schema, length).select(*docs.columns)
 
 
 def passage_digests(docs: DataFrame) -> DataFrame:
