@@ -1,12 +1,14 @@
 """Find licence statements by how well known wordings compress them.
 
-A line that speaks of licences, copyright or warranty is a candidate.  It is
-compressed alone and with each template as a raw Zstandard dictionary; the
-templates that save most are ranked, and the best one wins whose wording the
-line holds: apart from ``MOST_MISSING`` of them, all words of the template must
-follow each other in the line, and words that tell licences apart must be there.
-Where no template fits, the line is reported as an unknown licence.
-
+Words that speak of licences, copyright or warranty are candidates.  The text
+around them, over line ends and comment signs, is read as plain words and searched
+for the names and usual notices of licences.  Short wordings must be there
+word by word.  Long ones may differ in ``MOST_DIFFERENT`` of their words, missing and
+added ones alike, but never in a word that tells licences apart.  Where several
+wordings fit the same place, the one that saves most bytes as a Zstandard
+dictionary wins.
+
+Every statement is reported.  A candidate that belongs to none is an unknown licence.
 Null and empty texts have no candidates.  Whole texts are read.
 """
 
@@ -14,6 +16,8 @@ from __future__ import annotations
 
 import difflib
 import re
+from bisect import bisect_left
+from collections.abc import Iterator
 
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -21,76 +25,164 @@ from pyspark.sql import DataFrame, SparkSession
 from ingestkit.llm.rows import flat_map
 from ingestkit.sources.tables import read_table
 
-#: Usual short statements of licences, by SPDX identifier.
+def gnu(kind: str, version: str, *short: str) -> list[str]:
+    """Names and usual notices of a GNU licence."""
+    name = f"GNU {kind}General Public License"
+    return [
+        f"{name} version {version}", f"{name} {version}", f"This work is licensed under the {name}, version {version}", *short,
+        f"under the terms of the {name} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version",
+        f"under the terms of the {name} as published by the Free Software Foundation, version {version}",
+        f"under the terms of version {version} of the {name}",
+    ]
+
+
+def creative_commons(short: str, long: str) -> list[str]:
+    return [f"Licensed under CC {short} 4.0", f"CC {short} 4.0", f"Creative Commons {long} 4.0", f"Creative Commons {long} 4.0 International License"]
+
+
+#: Names and usual notices of licences, by SPDX identifier.
 TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0",
-    "CC0-1.0": "Dedicated to the public domain under CC0 1.0",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "Proprietary": "All rights reserved",
+    "Apache-2.0": [
+        "Licensed under the Apache License, Version 2.0", "Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0", "Apache version 2.0"],
+    "MIT": [
+        "Released under the MIT License", "Licensed under the MIT License", "MIT License", "MIT licensed", "License: MIT"],
+    "ISC": [
+        "ISC License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "BSD 2-Clause", "Simplified BSD License"],
+    "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license", "BSD-style license", "BSD 3-Clause License", "BSD 3-Clause", "New BSD License"],
+    "GPL-2.0": gnu("", "2", "GPL version 2", "GPLv2", "GPL-2.0"),
+    "GPL-3.0": gnu("", "3", "GPL version 3", "GPLv3", "GPL-3.0"),
+    "LGPL-2.1": gnu("Lesser ", "2.1", "LGPL version 2.1", "LGPLv2.1", "LGPL-2.1"),
+    "LGPL-3.0": gnu("Lesser ", "3", "LGPL version 3", "LGPLv3", "LGPL-3.0"),
+    "AGPL-3.0": gnu("Affero ", "3", "AGPL version 3", "AGPLv3", "AGPL-3.0", "Affero GPL version 3"),
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0", "Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL 2.0"],
+    "CC0-1.0": ["Dedicated to the public domain under CC0 1.0", "CC0 1.0"],
+    "CC-BY-4.0": creative_commons("BY", "Attribution"),
+    "CC-BY-SA-4.0": creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "CC-BY-NC-4.0": creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-ND-4.0": creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-NC-SA-4.0": creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-NC-ND-4.0": creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    "Proprietary": ["All rights reserved"],
 }
-CANDIDATE = re.compile(r"licen[sc]e|copyright|warrant(?:y|ies)|rights reserved|public domain|spdx", re.IGNORECASE)
-WORD = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
-#: Share of a template's words that may be missing.
-MOST_MISSING = 0.3
-#: Words that licences share; all others must be present.
-COMMON = frozenset("a by code form governed is license licensed of released source subject terms the this to under use version work".split())
+CANDIDATE = re.compile(
+    r"licen[sc]e|copyright|warrant(?:y|ies)|rights\s+reserved|public\s+domain|spdx|creative\s+commons|\bCC0|\bCC[ -]BY|\b[AL]?GPL|\bMPL\b|\bBSD\b|\bApache[ -](?:v|2)", re.IGNORECASE)
+WORD = re.compile(r"(?<![a-z0-9])(?:(?:version|v)[^a-z0-9]{0,8}(\d+(?:\.\d+)*)|[a-z0-9]+(?:\.\d+)*)", re.IGNORECASE)
+#: Words that tell licences apart, besides versions.
+TELLING = re.compile(r"v\d.*|gnu|affero|lesser|library|apache|mit|isc|bsd|mozilla|endorse")
+#: Share of a long wording's words that may be missing or added, and the words that make it long.
+MOST_DIFFERENT, LONG = 0.1, 20
+#: Characters read on both sides of a candidate, more than any wording has; neighbouring ones are read together up to a limit.
+AROUND, TOGETHER = 2_500, 20_000
+#: What parts one statement from the next, and the most characters that one goes on for around its wording.
+STOP, NEAR = re.compile(r"[.;!?]\s|\n\s*\n"), 200
+
+
+def apart(text: str, end: int, start: int) -> bool:
+    """Whether what ends and what starts at these places belong to different statements."""
+    return start - end > NEAR or STOP.search(text, max(0, end - 1), start) is not None
+
+
+def words(text: str, start: int = 0, end: int | None = None) -> tuple[list[str], list[tuple[int, int]]]:
+    """Plain words and their places; spellings of a version are alike."""
+    found, places = [], []
+    for m in WORD.finditer(text, start, len(text) if end is None else end):
+        word = f"v{m[1]}" if m[1] else m[0].lower().replace("licence", "license")
+        found.append(word.removesuffix(".0"))
+        places.append(m.span())
+    return found, places
+
+
+class Template:
+    """A wording, with a compressor primed with it."""
+
+    def __init__(self, licence: str, text: str):
+        self.licence, self.words = licence, words(text)[0]
+        self.most = int(MOST_DIFFERENT * len(self.words))
+        self.heads = {tuple(self.words[k:k + 3]) for k in range(self.most + 1)}
+        self.text, self.kinds = f" {' '.join(self.words)} ", frozenset(self.words)
+        self.primed = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(self.text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+
+    def places(self, own: list[str], joined: str, kinds: set[str]) -> Iterator[tuple[int, int, list[str]]]:
+        """First word, end and differing words of every place that holds the wording."""
+        if len(self.words) < LONG:
+            at = joined.find(self.text)
+            while at >= 0:
+                first = joined.count(" ", 0, at)
+                yield first, first + len(self.words), []
+                at = joined.find(self.text, at + 1)
+            return
+        most, start = self.most, 0
+        while len(self.kinds - kinds) <= most and len(own) - start >= len(self.words) - most:
+            # from each place where three words of the beginning stand together
+            first = next((i for i in range(start, len(own)) if tuple(own[i:i + 3]) in self.heads), None)
+            if first is None:
+                return
+            part = own[first:first + len(self.words) + most]
+            runs = [r for r in difflib.SequenceMatcher(None, self.words, part, autojunk=False).get_matching_blocks() if r.size]
+            end = runs[-1].b + runs[-1].size
+            missing = set(range(len(self.words))) - {i for r in runs for i in range(r.a, r.a + r.size)}
+            added = set(range(end)) - {i for r in runs for i in range(r.b, r.b + r.size)}
+            differ = [self.words[i] for i in sorted(missing)] + [part[i] for i in sorted(added)]
+            if len(differ) <= most and not any(TELLING.fullmatch(w) for w in differ):
+                yield first, first + end, differ
+                start = first + end
+            else:
+                start = first + 1
 
 
 class Templates:
-    """Compressors primed with each template."""
+    """All wordings."""
 
-    def __init__(self, templates: dict[str, str]):
-        self.words = {k: WORD.findall(t.lower()) for k, t in templates.items()}
+    def __init__(self, templates: dict[str, list[str]]):
+        self.all = [Template(licence, text) for licence, texts in templates.items() for text in texts]
         self.alone = zstandard.ZstdCompressor(level=3)
-        self.primed = {k: zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(t.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
-                       for k, t in templates.items()}
-
-    def best(self, block: str) -> tuple[str | None, float, list[str]]:
-        """Licence, share of bytes saved, and words that differ from its template."""
-        data = block.encode()
-        size = len(self.alone.compress(data))
-        saved = sorted(((1 - len(c.compress(data)) / size, k) for k, c in self.primed.items()), reverse=True)
-        words = WORD.findall(block.lower())
-        for share, name in saved:
-            own = self.words[name]
-            matcher = difflib.SequenceMatcher(None, own, words, autojunk=False)
-            same = {i for a, _, n in matcher.get_matching_blocks() for i in range(a, a + n)}
-            missing = [w for i, w in enumerate(own) if i not in same]
-            if share > 0 and len(missing) <= MOST_MISSING * len(own) and COMMON.issuperset(missing):
-                return name, share, missing
-        return None, max(0.0, saved[0][0]), []
-
-
-def licence_statements(docs: DataFrame, templates: dict[str, str] | None = None) -> DataFrame:
-    """One row per candidate line: document, place of the line, licence or null, bytes saved, template words it lacks."""
+
+    def statements(self, text: str) -> list[tuple[int, int, str | None, float, list[str]]]:
+        """Place, licence, share of bytes saved, and differing words of every statement in a text."""
+        candidates = [m.span() for m in CANDIDATE.finditer(text)]
+        regions: list[list[int]] = []
+        for a, b in candidates:
+            low, high = max(0, a - AROUND), min(len(text), b + AROUND)
+            if regions and low <= regions[-1][1] and high - regions[-1][0] <= TOGETHER:
+                regions[-1][1] = high
+            else:
+                regions.append([low, high])
+        found = set()
+        for low, high in regions:
+            own, places = words(text, low, high)
+            joined, kinds = f" {' '.join(own)} ", set(own)
+            for template in self.all:
+                for first, end, differ in template.places(own, joined, kinds):
+                    data = " ".join(own[first:end]).encode()
+                    size = len(self.alone.compress(data))
+                    saved = size - len(template.primed.compress(data))
+                    found.add((saved, end - first, places[first][0], places[end - 1][1], template.licence, max(0.0, saved / size), tuple(differ)))
+        out, taken = [], []
+        for *_, a, b, licence, share, differ in sorted(found, reverse=True):
+            k = bisect_left(taken, (a, b))
+            if (k == len(taken) or taken[k][0] >= b) and (k == 0 or taken[k - 1][1] <= a):
+                taken.insert(k, (a, b))
+                out.append((a, b, licence, share, list(differ)))
+        known, last = list(taken), -1
+        for a, b in candidates:
+            k = bisect_left(known, (a, len(text) + 1))
+            before, after = known[k - 1] if k else None, known[k] if k < len(known) else None
+            if not (before and (before[1] > a or not apart(text, before[1], a)) or after and not apart(text, b, after[0])):
+                if last < 0 or apart(text, last, a):
+                    high = min(len(text), b + NEAR)
+                    stop = STOP.search(text, b, high)
+                    out.append((a, stop.start() if stop else high, None, 0.0, []))
+                last = b
+        return sorted(out, key=lambda s: (s[0], s[1], s[2] or ""))
+
+
+def licence_statements(docs: DataFrame, templates: dict[str, list[str]] | None = None) -> DataFrame:
+    """One row per statement: document, place, licence or null, share of bytes saved, words that differ from the known wording."""
 
     def make():
-        known, seen = Templates(templates or TEMPLATES), {}
-
-        def one(doc_id, text):
-            at = 0
-            for match in CANDIDATE.finditer(text or ""):
-                if match.start() < at:
-                    continue
-                start = text.rfind("\n", 0, match.start()) + 1
-                at = text.find("\n", match.end())
-                at = len(text) if at < 0 else at
-                line = text[start:at]
-                if line not in seen:
-                    if len(seen) > 10_000:
-                        seen.clear()
-                    seen[line] = known.best(line)
-                yield doc_id, start, at, *seen[line]
-
-        return one
+        known = Templates(templates or TEMPLATES)
+        return lambda doc_id, text: ((doc_id, *statement) for statement in known.statements(text or ""))
 
     return flat_map(docs.select("doc_id", "text"), make, "doc_id long, start int, end int, licence string, saved double, missing array<string>")
 

@@ -12,6 +12,19 @@ def test_finds_the_licence_by_its_wording(spark):
     assert licence_statements(docs.limit(0)).count() == 0
 
 
+def found_in(spark, texts):
+    rows = licence_statements(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return [[r.licence for r in sorted(rows, key=lambda r: r.start) if r.doc_id == i] for i in range(len(texts))]
+
+
+def test_statements_in_long_lines_and_several_in_one(spark):
+    # made-up documents
+    words = " ".join(f"word{i * i % 997}" for i in range(4_000))
+    texts = [f"{words} Licensed under the Apache License, Version 2.0. {words}", "Use it under the Apache License, Version 2.0 or the MIT License, as you like.",
+             f"Released under the MIT License. {words} Licensed under CC BY 4.0. {words} You need a license to drive."]
+    assert found_in(spark, texts) == [["Apache-2.0"], ["Apache-2.0", "MIT"], ["MIT", "CC-BY-4.0", None]]
+
+
 def test_every_statement_in_the_tables_is_known(spark, tables):
     found = licence_statements(spark.read.parquet(f"{tables}/documents.parquet")).collect()
     assert len(found) > 10 and all(r.licence for r in found)
