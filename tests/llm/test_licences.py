@@ -1,4 +1,6 @@
-from ingestkit.llm.licences import licence_statements
+import textwrap
+
+from ingestkit.llm.licences import TEMPLATES, licence_statements
 
 
 def test_finds_the_licence_by_its_wording(spark):
@@ -25,6 +27,16 @@ def test_statements_in_long_lines_and_several_in_one(spark):
     assert found_in(spark, texts) == [["Apache-2.0"], ["Apache-2.0", "MIT"], ["MIT", "CC-BY-4.0", None]]
 
 
+def test_full_texts_notices_and_tags(spark):
+    # made-up files that carry real licence wordings
+    wrapped = lambda text: "\n".join(f" * {line}" for line in textwrap.wrap(" ".join(text.split()), 60))
+    full = {k: TEMPLATES[k][-1] for k in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "AGPL-3.0")}
+    assert found_in(spark, [wrapped(text) for text in full.values()]) == [[k] for k in full]
+    texts = ["MIT License", "# SPDX-License-Identifier: MIT", "// SPDX-License-Identifier: (GPL-2.0-only OR EPL-2.0)", "GNU Affero General Public License, version 3",
+             wrapped(full["MIT"].replace("AUTHORS OR COPYRIGHT HOLDERS", "CONTRIBUTORS"))]
+    assert [sorted(x) for x in found_in(spark, texts)] == [["MIT"], ["MIT"], ["EPL-2.0", "GPL-2.0"], ["AGPL-3.0"], ["MIT"]]
+
+
 def test_every_statement_in_the_tables_is_known(spark, tables):
     found = licence_statements(spark.read.parquet(f"{tables}/documents.parquet")).collect()
     assert len(found) > 10 and all(r.licence for r in found)
