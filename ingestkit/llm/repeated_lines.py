@@ -1,7 +1,8 @@
 """Delete runs of lines that have already occurred earlier in the corpus.
 
-A run is ``RUN_LINES`` or more lines in a row, white space at their ends and
-blank lines aside.  Of each window of that many line hashes the smallest is a
+A run is ``RUN_LINES`` or more lines in a row, or fewer with more than ``RUN_WORDS``
+words, white space at their ends and blank lines aside.  Runs of few lines are
+compared whole.  For the others, of each window of that many line hashes the smallest is a
 fingerprint, so every run holds one.  Fingerprints that occur more than once
 are joined by position and extended line by line in both directions: a line
 goes if a run that covers it occurred before, in a smaller ``doc_id`` or
@@ -20,13 +21,26 @@ from ingestkit.session import materialize
 from ingestkit.sources.tables import read_table
 
 RUN_LINES = 3
+#: Fewer lines are a run as well when they have more words than this.
+RUN_WORDS = 50
 
 
 def line_hashes(docs: DataFrame) -> DataFrame:
-    """(doc_id, lines): number and hash of every line that is not blank, for documents with enough of them."""
+    """(doc_id, lines): number, hash and words of every line that is not blank, for documents with any."""
     numbered = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("i"), F.trim(line).alias("line")))
-    lines = F.transform(F.filter(numbered, lambda x: x["line"] != ""), lambda x: F.struct(x["i"].alias("i"), F.xxhash64(x["line"]).alias("h")))
-    return docs.select(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), lines.alias("lines")).where(F.size("lines") >= RUN_LINES)
+    lines = F.transform(F.filter(numbered, lambda x: x["line"] != ""), lambda x: F.struct(x["i"].alias("i"), F.xxhash64(x["line"]).alias("h"), F.size(F.split(x["line"], r"\s+")).alias("words")))
+    return docs.select(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), lines.alias("lines")).where(F.size("lines") > 0)
+
+
+def wordy_runs(lines: DataFrame) -> DataFrame:
+    """(doc_id, run): the runs of fewer than ``RUN_LINES`` lines that have enough words."""
+    n_words = lambda run: F.aggregate(run, F.lit(0), lambda n, line: n + line["words"])
+
+    def of(n: int) -> Column:
+        runs = F.transform("lines", lambda _, k: F.slice("lines", k + 1, n))
+        return F.filter(runs, lambda run: (F.size(run) == n) & (n_words(run) > RUN_WORDS))
+
+    return lines.select("doc_id", F.explode(F.concat(*map(of, range(1, RUN_LINES)))).alias("run"))
 
 
 def fingerprints(lines: Column) -> Column:
@@ -39,16 +53,17 @@ def fingerprints(lines: Column) -> Column:
 def repeated_line_numbers(docs: DataFrame) -> DataFrame:
     """(doc_id, gone): numbers of the lines that belong to a run seen before."""
     lines = materialize(line_hashes(docs), "line-hashes")
-    prints = lines.select("doc_id", "lines", F.explode(fingerprints(F.col("lines"))).alias("f"))
+    several = lines.where(F.size("lines") >= RUN_LINES).select("doc_id", F.transform("lines", lambda x: F.struct(x["i"].alias("i"), x["h"].alias("h"))).alias("lines"))
+    prints = several.select("doc_id", "lines", F.explode(fingerprints(F.col("lines"))).alias("f"))
     # the runs of the shortest length around each fingerprint
     first = F.greatest(F.lit(1), F.col("f.k") - RUN_LINES + 1)
     last = F.least(F.col("f.k"), F.size("lines") - RUN_LINES + 1)
     around = prints.select("doc_id", F.col("f.h").alias("print"), F.transform(
         F.sequence(first, last), lambda at: F.slice("lines", at.cast("int"), RUN_LINES)).alias("runs"))
     common = prints.groupBy("f.h").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("h").alias("print"))
-    runs = around.join(common, "print").select("doc_id", F.explode("runs").alias("run")).select(
-        "doc_id", F.xxhash64(F.col("run.h")).alias("run"), F.col("run.i").alias("numbers"))
-    runs = materialize(runs.distinct(), "line-runs")
+    named = [F.col("doc_id"), F.xxhash64(F.col("run.h")).alias("run"), F.col("run.i").alias("numbers")]
+    runs = around.join(common, "print").select("doc_id", F.explode("runs").alias("run")).select(*named)
+    runs = materialize(runs.unionByName(wordy_runs(lines).select(*named)).distinct(), "line-runs")
     place = F.struct("doc_id", F.col("numbers")[0].alias("i"))
     earliest = runs.groupBy("run").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     later = runs.join(earliest, "run").where(place > F.col("first"))

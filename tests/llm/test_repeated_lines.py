@@ -9,11 +9,13 @@ def brute_force(rows, run=3):
         lines = text.split("\n")
         full = [i for i, line in enumerate(lines) if line.strip(" ")]
         gone = set()
-        for a in range(len(full) - run + 1):
-            key = tuple(lines[i].strip(" ") for i in full[a:a + run])
-            if key in seen:
-                gone.update(full[a:a + run])
-            seen.add(key)
+        for a in range(len(full)):
+            for n in range(1, run + 1):
+                key = tuple(lines[i].strip(" ") for i in full[a:a + n])
+                if len(key) == n and (n == run or len(" ".join(key).split()) > 50):
+                    if key in seen:
+                        gone.update(full[a:a + n])
+                    seen.add(key)
         out.append((doc_id, "\n".join(x for i, x in enumerate(lines) if i not in gone), len(lines), len(gone)))
     return sorted(out)
 
@@ -25,6 +27,17 @@ def test_equals_brute_force(spark):
     assert sorted(map(tuple, found.collect())) == brute_force(rows)
 
 
+def test_long_runs_of_one_or_two_lines(spark):
+    draw = random.Random(7)
+    line = lambda n: " ".join(f"w{draw.randrange(99)}" for _ in range(n))
+    pool = [line(n) for n in (20, 25, 26, 30, 50, 51, 136)]
+    rows = [(i, "\n".join(draw.choice([*pool, "", f"own {i} {k}"]) for k in range(draw.choice([1, 2, 9])))) for i in range(120)]
+    rows += [(200, pool[6]), (201, pool[4]), (202, f" {pool[5]} "), (203, f"{pool[1]}\n\n{pool[2]}"), (204, f"{pool[1]}\n\n{pool[2]}")]
+    found = sorted(map(tuple, delete_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()))
+    assert found == brute_force(rows)
+    assert [r[3] for r in found if r[0] in (200, 201, 202, 204)] == [1, 0, 1, 2]
+
+
 def test_odd_rows(spark):
     rows = [(1, None, 1), (2, "", 2), (None, "a\nb\nc", 3), (5, "a\nb\nc", 4), (5, "a\nb\nc", 4)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, gone int")
