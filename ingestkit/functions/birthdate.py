@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 # Accepted text: year, month and day (one or two digits, or a space and one
 # digit), 'T' or 't', hour 0-23, minute and second 0-59 in one or two digits,
 # '.', one to six fraction digits, then 'Z' or a signed offset written as
-# hh:mm, hh:mm:ss, hh:mm:ss.ffffff, hhmm or hhmmss.  Groups 1-3 capture the
-# date, groups 4-7 the time and offset.
+# hh:mm, hh:mm:ss, hh:mm:ss.ffffff, hhmm, hhmmss or hhmmss.ffffff.  Groups 1-3
+# capture the date, groups 4-7 the time and offset.
 BIRTHDATE_PATTERN = (
     r"^([0-9]{4})-(1[0-2]|0?[1-9])-(3[01]|[12][0-9]|0?[1-9]| [1-9])[Tt]"
     r"(2[0-3]|[01]?[0-9]):([0-5]?[0-9]):([0-5]?[0-9])\.[0-9]{1,6}"
-    r"(Z|[+-](?:[01][0-9]|2[0-3])(?::[0-5][0-9](?::[0-5][0-9](?:\.[0-9]{1,6})?)?|[0-5][0-9](?:[0-5][0-9])?))\z"
+    r"(Z|[+-](?:[01][0-9]|2[0-3])(?::[0-5][0-9](?::[0-5][0-9](?:\.[0-9]{1,6})?)?|[0-5][0-9](?:[0-5][0-9](?:\.[0-9]{1,6})?)?))\z"
 )
 
 # A value that already is a plain date.
@@ -74,7 +74,7 @@ def _micros(clock: Column) -> Column:
 def offset_micros(c: Column) -> Column:
     """Offset of a strict timestamp east of UTC, in microseconds."""
     z = F.regexp_extract(c, r"(Z|[+-][0-9:.]+)\z", 1)
-    clock = F.regexp_replace(F.substring(z, 2, 100), r"^([0-9]{2})([0-9]{2})([0-9]{2})?\z", "$1:$2:$3")
+    clock = F.regexp_replace(F.substring(z, 2, 100), r"^([0-9]{2})([0-9]{2})([0-9]{2}(?:\.[0-9]+)?)?\z", "$1:$2:$3")
     return F.when(z == "Z", F.lit(0)).otherwise(F.when(F.startswith(z, F.lit("-")), F.lit(-1)).otherwise(F.lit(1)) * _micros(clock))
 
 

@@ -1,4 +1,4 @@
-"""Enrichment steps on hand-built records, including the three-user fixture."""
+"""Enrichment steps on hand-built records."""
 
 import datetime as dt
 
@@ -7,17 +7,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from ingestkit.functions.birthdate import offset_micros
 from ingestkit.operators.enrich import enrich_users, normalize_birthdate, random_last_login
 
 NOW = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
 
-# Three made-up users, in the lower-case field spelling some producers use.
-THREE_USERS = [
-    ("00000000-aaaa-4000-8000-000000000001", "maren", "quill", "1971-03-08T04:05:06.789Z"),
-    ("00000000-aaaa-4000-8000-000000000002", "tobin", "ashgrove", "1984-07-30T17:20:01.250Z"),
-    ("00000000-aaaa-4000-8000-000000000003", "ilse", "farrow", "2001-10-17T22:41:59.007Z"),
-]
-
 BIRTHDATE_CASES = [
     ("1990-01-01T23:30:00.000-05:00", "1990-01-01"),
     ("1990-01-01T00:30:00.000+0900", "1990-01-01"),
@@ -27,6 +21,9 @@ BIRTHDATE_CASES = [
     ("1990-01-02t03:04:05.6Z", "1990-01-02"),
     ("1990-01-01T00:00:00.0+05:30:15", "1990-01-01"),
     ("1990-01-01T00:00:00.0+053015", "1990-01-01"),
+    ("1990-01-01T00:00:00.0+053015.25", "1990-01-01"),
+    ("1990-01-01T00:00:00.0+0530.25", None),
+    ("1990-01-01T00:00:00.0+053015.1234567", None),
     ("1990-01- 2T00:00:00.0Z", "1990-01-02"),
     ("1990-01-01T10:00:00Z", None),
     ("1990-01-01T10:00:00.000", None),
@@ -48,18 +45,26 @@ BIRTHDATE_CASES = [
 ]
 
 
-def test_three_users_keep_rows_and_gain_stamps(spark):
-    df = spark.createDataFrame(THREE_USERS, "id string, firstname string, lastname string, birthdate string")
-    out = enrich_users(df, now=NOW, seed=42).collect()
-    assert len(out) == 3
-    assert out[0]["birthdate"] == "1971-03-08"
-    assert set(out[0].asDict()) == {"id", "firstname", "lastname", "birthdate", "createdAt", "lastLogin"}
-    for r in out:
-        assert len(r["createdAt"]) == 26 and len(r["lastLogin"]) == 26
-        created = dt.datetime.fromisoformat(r["createdAt"])
-        last = dt.datetime.fromisoformat(r["lastLogin"])
-        assert created == NOW.replace(tzinfo=None)
-        assert 60 <= (created - last).total_seconds() < 172860
+def test_enriching_keeps_every_row_and_all_other_fields(spark):
+    """Made-up records: repeats, missing and odd ids, old stamps and a nested field."""
+    schema = "id string, birthdate string, createdAt string, lastLogin string, tags struct<a:int,b:array<string>>, zip string"
+    rows = [
+        ("u1", "1990-12-31T23:59:59.5-0330", "old", "old", (1, ["x", None]), "01234"),
+        ("u1", "1990-12-31T23:59:59.5-0330", "old", "old", (1, ["x", None]), "01234"),
+        ("U1 ", "soon", None, None, None, ""),
+        (None, None, None, "old", (None, []), None),
+        ("", "2024-02-30T00:00:00.0Z", None, None, None, " "),
+    ]
+    out = enrich_users(spark.createDataFrame(rows, schema), now=NOW, seed=42)
+    assert out.columns == ["id", "birthdate", "createdAt", "lastLogin", "tags", "zip"]
+    got = out.collect()
+    assert [(r["id"], r["birthdate"], r["tags"], r["zip"]) for r in got] == [
+        (i, "1990-12-31" if i == "u1" else b, tags, z) for i, b, _, _, tags, z in rows]
+    assert {r["createdAt"] for r in got} == {"2024-02-01T00:00:00.000000"}
+    assert got[0]["lastLogin"] == got[1]["lastLogin"]
+    for r in got:
+        if r["id"] is not None:
+            assert 60 <= (NOW.replace(tzinfo=None) - dt.datetime.fromisoformat(r["lastLogin"])).total_seconds() < 172860
 
 
 @pytest.mark.parametrize("text,expected", BIRTHDATE_CASES)
@@ -94,7 +99,7 @@ stamps = st.builds(
     lambda y, mo, d, h, mi, s, frac, z: f"{y:04d}-{mo:02d}-{d:02d}T{h:02d}:{mi:02d}:{s:02d}.{frac}{z}",
     st.integers(1, 9999), st.integers(1, 12), st.integers(1, 31), st.integers(0, 23), st.integers(0, 59),
     st.integers(0, 59), st.from_regex(r"[0-9]{1,6}", fullmatch=True),
-    st.sampled_from(["Z", "+00:00", "-05:00", "+0930", "+23:59", "-12:00:30", "+01:02:03.5"]),
+    st.sampled_from(["Z", "+00:00", "-05:00", "+0930", "+23:59", "-12:00:30", "+01:02:03.5", "-010203.000001"]),
 )
 
 
@@ -117,8 +122,16 @@ def test_last_login_ignores_partitioning(spark):
     assert len({int((o - 60) // 21600) for o in offsets}) == 8
 
 
+@pytest.mark.parametrize("offset,micros", [
+    ("Z", 0), ("+05:30", 19_800_000_000), ("-0130", -5_400_000_000), ("+053015", 19_815_000_000),
+    ("-053015.25", -19_815_250_000), ("+05:30:15.000001", 19_815_000_001)])
+def test_offsets_are_read_in_every_form(spark, offset, micros):
+    df = spark.createDataFrame([(f"1990-01-01T00:00:00.0{offset}",)], "b string")
+    assert df.select(offset_micros(F.col("b"))).first()[0] == micros
+
+
 def test_enrichment_is_one_stage_without_python(spark):
-    df = spark.createDataFrame(THREE_USERS, "id string, firstname string, lastname string, birthdate string")
+    df = spark.createDataFrame([("u1", "1990-01-01T00:00:00.0Z")], "id string, birthdate string")
     plan = enrich_users(df, now=NOW)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
