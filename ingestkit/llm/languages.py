@@ -6,8 +6,8 @@ all of them, which a forward pass over its characters finds without listing them
 Probabilities are learned by expectation maximisation: the share of each piece in
 all ways to cut the words of the language's own texts.
 
-* Learning takes the texts of up to ``TRAINING_DOCUMENTS`` labelled documents of each
-  language, drawn by a hash.  Texts are counted where they lie; only word counts move.
+* Learning takes the texts of about ``TRAINING_DOCUMENTS`` labelled documents of each
+  language, or all if it has fewer, drawn by a hash.  Texts are counted where they lie; only word counts move.
 * Prediction is one pass without a shuffle.  The chances of a word are kept for the
   rest of the task, in a cache of bounded size.
 
@@ -21,13 +21,13 @@ from __future__ import annotations
 import functools
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestkit.llm.rows import flat_map
@@ -38,13 +38,17 @@ from ingestkit.sources.tables import read_table
 TRAINING_DOCUMENTS, LANGUAGES, ROUNDS = 2_000, 200, 3
 #: Longer words are scored in stretches of this length, so chances stay within the range of a double.
 STRETCH = 32
-#: Words in a task's cache, words that are cut at once, and characters of a text that are read at once.
-CACHE_WORDS, WORDS_AT_ONCE, TEXT_PORTION = 300_000, 10_000, 1 << 20
+#: Words and bytes of a task's cache, words that are cut at once, and characters of a text that are read at once.
+CACHE_WORDS, CACHE_BYTES, WORDS_AT_ONCE, TEXT_PORTION = 400_000, 64 << 20, 20_000, 1 << 20
 #: Marks the beginning of a word, as in the vocabulary.
 START = "▁"
 UNKNOWN = 0
+#: Longer pieces tell languages apart no better.
+PIECE_LENGTH = 6
 #: Added to the count of every piece.
 SMOOTHING = 0.05
+#: Any large odd number; it tells runs of characters apart.
+RUN_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 
@@ -56,40 +60,53 @@ def words_of(text: str) -> list[str]:
     return [word[i:i + STRETCH] for word in found for i in range(0, len(word), STRETCH)]
 
 
+def run_keys(codes: np.ndarray) -> Iterator[np.ndarray]:
+    """64-bit keys of all runs of one character, of two, and so on."""
+    keys = codes.astype(np.uint64)
+    while len(keys):
+        yield keys
+        keys = keys[:-1] * RUN_BASE + codes[-len(keys) + 1:] if len(keys) > 1 else keys[:0]
+
+
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+
+
 @functools.lru_cache(maxsize=1)
-def pieces(vocabulary: tuple[str, ...]) -> tuple[dict[str, int], int]:
-    """Number of every piece, -1 for text that only begins one; and how many numbers there are."""
-    places: dict[str, int] = {}
-    for piece in vocabulary:
-        for end in range(1, len(piece)):
-            places.setdefault(piece[:end], -1)
-    places.update({piece: i + 1 for i, piece in enumerate(vocabulary)})
-    return places, len(vocabulary) + 1
+def piece_keys(vocabulary: tuple[str, ...]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Sorted keys of the pieces of each length, with their numbers, which count from 1."""
+    held: dict[int, list[tuple[int, int]]] = {}
+    for number, piece in enumerate(vocabulary, 1):
+        *_, key = run_keys(code_points(piece))
+        held.setdefault(len(piece), []).append((int(key[0]), number))
+    out = []
+    for length in range(1, max(held, default=0) + 1):
+        keys, numbers = zip(*sorted(held.get(length, [(0, UNKNOWN)])))
+        out.append((np.array(keys, np.uint64), np.array(numbers, "i4")))
+    return out
 
 
 def read_vocabulary(path: str) -> tuple[str, ...]:
-    """The lower-case pieces of letters in a sentencepiece model."""
+    """The lower-case pieces of up to ``PIECE_LENGTH`` letters in a sentencepiece model."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     found = {model.id_to_piece(i) for i in range(model.get_piece_size())}
-    return tuple(sorted(p for p in found if p == p.lower() and (p == START or p.removeprefix(START).isalpha())))
+    return tuple(sorted(p for p in found if len(p) <= PIECE_LENGTH and p == p.lower() and (p == START or p.removeprefix(START).isalpha())))
 
 
 class Lattice:
     """All places where a piece fits into some words; one character always does, if need be as an unknown one."""
 
-    def __init__(self, words: list[str], places: dict[str, int]):
-        rows = []
-        for i, word in enumerate(words):
-            text = START + word
-            for a in range(len(text)):
-                rows.append((i, a, a + 1, max(places.get(text[a], UNKNOWN), UNKNOWN)))
-                for b in range(a + 2, len(text) + 1):
-                    if (piece := places.get(text[a:b])) is None:
-                        break
-                    if piece > 0:
-                        rows.append((i, a, b, piece))
-        self.word, self.start, self.end, self.piece = np.array(rows, "i4").reshape(-1, 4).T
+    def __init__(self, words: list[str], vocabulary: tuple[str, ...]):
         self.size = np.array([len(word) + 1 for word in words], "i4")
+        codes, owner = code_points("".join(START + word for word in words)), np.repeat(np.arange(len(words), dtype="i4"), self.size)
+        place = np.arange(len(codes), dtype="i4") - np.repeat(np.cumsum(self.size) - self.size, self.size).astype("i4")
+        found = []
+        for length, (keys, (known, numbers)) in enumerate(zip(run_keys(codes), piece_keys(vocabulary)), 1):
+            at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+            piece = np.where(known[at] == keys, numbers[at], UNKNOWN)
+            fits = np.flatnonzero((length == 1) | (piece != UNKNOWN) & (place[:len(keys)] + length <= self.size[owner[:len(keys)]]))
+            found.append(np.stack([owner[fits], place[fits], place[fits] + length, piece[fits]]))
+        self.word, self.start, self.end, self.piece = np.hstack(found) if found else np.zeros((4, 0), "i4")
 
     def summed(self, chance: np.ndarray, backward: bool = False) -> np.ndarray:
         """Chance of each beginning (or each end) of every word over all ways to cut it, by its length; ``chance`` has a row for each place."""
@@ -97,7 +114,7 @@ class Lattice:
         longest = int(self.size.max(initial=0))
         total = np.zeros((longest + 1, len(self.size), chance.shape[1]))
         total[0] = 1
-        order = np.lexsort((self.word, end))
+        order = np.argsort(end.astype("i8") * len(self.size) + self.word)
         for length, here in enumerate(np.split(order, np.searchsorted(end[order], np.arange(1, longest + 1)))):
             if len(here):
                 word = self.word[here]
@@ -120,12 +137,9 @@ class Lattice:
 
 def training_texts(labelled: DataFrame) -> DataFrame:
     """(lang, text) of the documents to learn from."""
-    draw = F.xxhash64("doc_id", "text")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = labelled.select("lang", draw.alias("draw")).withColumn("place", place).where(F.col("place") <= TRAINING_DOCUMENTS)
-    known = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).select("lang")
-    last = drawn.groupBy("lang").agg(F.max("draw").alias("last")).join(known, "lang")
-    return labelled.join(F.broadcast(last), "lang").where(draw <= F.col("last")).select("lang", "text")
+    known = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "lang").limit(LANGUAGES)
+    share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
+    return labelled.join(F.broadcast(known), "lang").where(share * F.col("n") < TRAINING_DOCUMENTS).select("lang", "text")
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -155,12 +169,11 @@ def learn(labelled: DataFrame, vocabulary: tuple[str, ...]) -> tuple[list[str],
 
         def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             vocabulary, languages, table = shared.value
-            places, _ = pieces(vocabulary)
             total, number = np.zeros(table.shape), {name: i for i, name in enumerate(languages)}
             for batch in batches:
                 for at in range(0, len(batch), WORDS_AT_ONCE):
                     lang, word, n = (c.to_pylist() for c in batch.slice(at, WORDS_AT_ONCE).columns)
-                    total += Lattice(word, places).expected(table, np.array([number[x] for x in lang]), np.array(n, float))
+                    total += Lattice(word, vocabulary).expected(table, np.array([number[x] for x in lang]), np.array(n, float))
             used = np.flatnonzero(total)
             yield pa.RecordBatch.from_pydict({"place": pa.array(used, pa.int64()), "n": total.ravel()[used]})
 
@@ -172,45 +185,68 @@ def learn(labelled: DataFrame, vocabulary: tuple[str, ...]) -> tuple[list[str],
     return languages, table
 
 
+def portions(texts: pa.Array) -> Iterator[tuple[np.ndarray, list[str]]]:
+    """The words of all texts in lists of bounded size, with the number of the text that each is from."""
+    rows: list[int] = []
+    sizes: list[int] = []
+    held: list[str] = []
+    for row, text in enumerate(texts):
+        text = text.as_py() or ""
+        for at in range(0, len(text), TEXT_PORTION):
+            words = words_of(text[at:at + TEXT_PORTION])
+            for i in range(0, len(words), WORDS_AT_ONCE):
+                rows.append(row)
+                sizes.append(len(words[i:i + WORDS_AT_ONCE]))
+                held += words[i:i + WORDS_AT_ONCE]
+                if len(held) >= WORDS_AT_ONCE:
+                    yield np.repeat(rows, sizes), held
+                    rows, sizes, held = [], [], []
+    if held:
+        yield np.repeat(rows, sizes), held
+
+
+class KnownWords:
+    """Log chances of words in every language; those seen last are kept, in bounded memory."""
+
+    def __init__(self, vocabulary: tuple[str, ...], table: np.ndarray):
+        self.vocabulary, self.table = vocabulary, table
+        self.room = max(WORDS_AT_ONCE * 2, min(CACHE_WORDS, CACHE_BYTES // (8 * max(1, table.shape[1]))))
+        self.number: dict[str, int] = {}
+        self.known = np.zeros((self.room, table.shape[1]))
+
+    def log_chances(self, words: list[str]) -> np.ndarray:
+        new = [word for word in dict.fromkeys(words) if word not in self.number]
+        if len(self.number) + len(new) > self.room:
+            self.number.clear()
+            new = list(dict.fromkeys(words))
+        if new:
+            first = len(self.number)
+            self.known[first:first + len(new)] = Lattice(new, self.vocabulary).log_chances(self.table)
+            self.number.update(zip(new, range(first, first + len(new))))
+        return self.known[np.fromiter(map(self.number.__getitem__, words), "i8", len(words))]
+
+
 def predict(docs: DataFrame, languages: list[str], vocabulary: tuple[str, ...], table: np.ndarray) -> DataFrame:
     """(doc_id, lang_pred, score) of every ``doc_id, text`` row; the score is the language's share of the text's chance."""
     shared = docs.sparkSession.sparkContext.broadcast((languages, vocabulary, table))
 
-    def make():
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, vocabulary, table = shared.value
-        places, _ = pieces(vocabulary)
-        number: dict[str, int] = {}
-        known = np.zeros((CACHE_WORDS, len(languages)))
-
-        def log_chance(words: list[str]) -> np.ndarray:
-            new = list({word for word in words if word not in number})
-            if len(number) + len(new) > CACHE_WORDS:
-                number.clear()
-                new = list(set(words))
-            for at in range(0, len(new), WORDS_AT_ONCE):
-                part = new[at:at + WORDS_AT_ONCE]
-                known[len(number):len(number) + len(part)] = Lattice(part, places).log_chances(table)
-                number.update(zip(part, range(len(number), len(number) + len(part))))
-            return known[np.fromiter(map(number.__getitem__, words), "i8", len(words))].sum(0)
-
-        def parts(text: str) -> Iterable[list[str]]:
-            for at in range(0, len(text), TEXT_PORTION):
-                words = words_of(text[at:at + TEXT_PORTION])
-                for i in range(0, len(words), CACHE_WORDS):
-                    yield words[i:i + CACHE_WORDS]
-
-        def one(doc_id, text):
-            chances = [log_chance(words) for words in parts(text or "") if languages]
-            if not chances:
-                yield doc_id, "und", 0.0
-                return
-            total = np.sum(chances, 0)
-            best = int(total.argmax())
-            yield doc_id, languages[best], float(1 / np.exp(total - total[best]).sum())
-
-        return one
-
-    return flat_map(docs.select("doc_id", "text"), make, "doc_id long, lang_pred string, score double")
+        known = KnownWords(vocabulary, table)
+        for batch in batches:
+            total, has_words = np.zeros((len(batch), len(languages))), np.zeros(len(batch), bool)
+            for rows, words in portions(batch.column(1)):
+                found = known.log_chances(words)
+                first = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
+                total[rows[first]] += np.add.reduceat(found, first)
+                has_words[rows] = True
+            names, score = pa.array(["und"] * len(batch)), np.zeros(len(batch))
+            if languages:
+                names = pa.array(np.where(has_words, np.array(languages, object)[total.argmax(1)], "und"), pa.string())
+                score = np.where(has_words, 1 / np.exp(total - total.max(1, keepdims=True)).sum(1), 0)
+            yield pa.RecordBatch.from_arrays([batch.column(0), names, pa.array(score)], ["doc_id", "lang_pred", "score"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 
 def is_held_out(doc_id: str = "doc_id") -> Column:

@@ -14,18 +14,18 @@ def ways(text, places):
     """Every way to cut a text into pieces, as lists of their numbers."""
     if not text:
         return [[]]
-    fits = [(1, max(places.get(text[0], 0), 0))] + [(n, places[text[:n]]) for n in range(2, len(text) + 1) if places.get(text[:n], -1) > 0]
+    fits = [(1, places.get(text[0], 0))] + [(n, places[text[:n]]) for n in range(2, len(text) + 1) if text[:n] in places]
     return [[piece, *rest] for n, piece in fits for rest in ways(text[n:], places)]
 
 
 def test_forward_pass_sums_over_all_ways_to_cut():
-    places, size = lg.pieces(VOCABULARY)
+    places, size = {piece: i + 1 for i, piece in enumerate(VOCABULARY)}, len(VOCABULARY) + 1
     table = np.random.default_rng(1).random((size, 2))
     words = ["a", "abcab", "xabc", "ccc", "abxab"]
     cuts = [ways(lg.START + w, places) for w in words]
     assert len(cuts[1]) > 6
     wanted = [[sum(np.prod(table[cut, lang]) for cut in each) for lang in (0, 1)] for each in cuts]
-    lattice = lg.Lattice(words, places)
+    lattice = lg.Lattice(words, VOCABULARY)
     assert np.allclose(np.exp(lattice.log_chances(table)), wanted)
     language, copies = np.array([0, 1, 1, 0, 1]), np.array([1.0, 2, 3, 4, 5])
     expected = np.zeros(table.shape)
