@@ -24,8 +24,8 @@ from ingestkit.operators.enrich import enrich_users
 from ingestkit.operators.keyed import KeyedTable, landing_order
 from ingestkit.schema import PROFILE_FIELDS, USER_COLUMNS
 from ingestkit.session import new_work_dir, use_utc
-from ingestkit.sources.json_bodies import body_pieces, loadable
-from ingestkit.sources.json_files import read_bodies
+from ingestkit.sources.json_bodies import loadable
+from ingestkit.sources.large_files import file_pieces
 from ingestkit.sources.tables import read_table
 
 INVALID_ARGUMENTS = "Invalid arguments"
@@ -138,8 +138,12 @@ def ingest_json_file(
     base: DataFrame | None = None,
     now: _dt.datetime | str | None = None,
     seed: int | None = None,
+    layout: str = "auto",
 ) -> int:
-    """The loader job on a landed JSON file of any layout, or a folder of them: returns the number of records read.
+    """The loader job on a landed JSON file of any layout and size, or a folder of them: returns the number of records read.
+
+    With ``layout="lines"`` every file is taken as JSON Lines: a line that is not a
+    whole JSON object is quarantined, and the others still count.
 
     Arguments are checked before any I/O.  Records land in the table
     ``<table_root>/<table_name>``; of one id's records the last one of the
@@ -148,7 +152,7 @@ def ingest_json_file(
     """
     check_arguments(path, table_name)
     use_utc(spark)
-    records = loadable(body_pieces(read_bodies(spark, path)))
+    records = loadable(file_pieces(spark, path, layout))
     table = KeyedTable(spark, f"{table_root.rstrip('/')}/{table_name}", base=base)
     batch_id = table.next_batch_id()
     counts = load_batch(records, table, batch_id, order=landing_order(), now=now, seed=seed)
