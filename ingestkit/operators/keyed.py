@@ -1,15 +1,23 @@
 """Keyed users table: whole-row upserts, latest-wins, replay-safe batches.
 
 A record replaces the whole stored row of its key; fields it lacks become
-null and nothing is ever deleted.  On disk a table is a base snapshot plus one
-folder per batch, ``<table>/batch_id=<n>/``, holding at most one row per key
-under ``part=rows/`` and any records set aside for a bad key under
-``part=quarantine/``.  Writing a batch overwrites only its own folder, so a
-replayed batch changes nothing and a write costs the size of the batch.
-Batch numbers are instants, so loads started by different jobs get folders of
-their own and the later load wins.
-Reading keeps the row of the highest batch per key; :meth:`KeyedTable.compact`
-folds the batches into a new snapshot when reads grow long.
+null and nothing is ever deleted.  Every load writes a batch folder of its own,
+``batch_id=<n>/``, holding at most one row per key under ``part=rows/`` and any
+records set aside for a bad key under ``part=quarantine/``.  Writing a batch
+overwrites only its own folder, so a replayed batch changes nothing and a write
+costs the size of the batch.  Batch numbers are instants, so loads started by
+different jobs get folders of their own and the later load wins.
+
+:meth:`KeyedTable.compact` folds the batches into a snapshot that the table adopts
+at once, while loads and reads go on:
+
+* Snapshot ``k`` counts as soon as it is complete.  Loads then write below
+  ``loads-<k>/``, so readers list only the batches since the last snapshot or two,
+  however many there were before.
+* A note beside each snapshot names the batches folded into it.  A load that began
+  before the switch and ended after it is not among them, and readers still find it.
+* A snapshot is bucketed by key and sorted, with a Bloom filter on the key.  Newer rows are
+  merged into it without shuffling it, and a lookup reads only where a key can be.
 
 Picking the winner per key is a grouped ``max_by``: Spark aggregates partially
 before the shuffle, so a hot key that owns a large share of the rows sends at
@@ -18,6 +26,8 @@ most one row per input partition across the network instead of all of them.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import re
 import time
 from collections.abc import Sequence
@@ -93,24 +103,72 @@ ROWS, QUARANTINE = "rows", "quarantine"
 
 
 class KeyedTable:
-    """A users table kept as a base snapshot plus replay-safe batch folders.
+    """A users table kept as a base of one row per key plus replay-safe batch folders.
 
-    Batch ``n`` lives in ``<path>/batch_id=<n>/`` with the table rows under
-    ``part=rows/`` and, when the batch set bad keys aside, those records under
-    ``part=quarantine/``.  Both are written by one job in one pass over the
-    batch's input.
+    The base is the newest snapshot or, before there is one, the frame ``base``.
+    Of several batches' rows for a key the newest batch's wins or, with
+    ``by_landing``, the row that comes last in landing order, whatever batch brought it.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str = "id", base: DataFrame | None = None,
-                 columns: Sequence[str] = USER_COLUMNS):
+                 columns: Sequence[str] = USER_COLUMNS, by_landing: bool = False):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
         self.base = base
         self.columns = list(columns)
+        self.by_landing = by_landing
 
-    def batch_path(self, batch_id: int) -> str:
-        return f"{self.path}/{BATCH_COLUMN}={batch_id}"
+    # Where things are
+
+    def _loads(self, snapshot: int) -> str:
+        """Folder of the batches written while ``snapshot`` was the newest one."""
+        return f"{self.path}/loads-{snapshot}" if snapshot else self.path
+
+    def batch_path(self, batch_id: int, snapshot: int = 0) -> str:
+        return f"{self._loads(snapshot)}/{BATCH_COLUMN}={batch_id}"
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
+        return jvm, hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _numbers(self, folder: str, pattern: str) -> list[int]:
+        """Numbers at the end of the names of the folders in ``folder`` that hold a file, ascending, found by one listing."""
+        jvm, fs = self._fs()
+        escaped = re.sub(r"([\[\]{}*?\\])", r"\\\1", folder)
+        found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{escaped}/{pattern}"))
+        return sorted(int(re.split("[=-]", status.getPath().getParent().getName())[-1]) for status in found or ())
+
+    def snapshot(self) -> int:
+        """Number of the newest complete snapshot, 0 before the first."""
+        return max(self._numbers(self.path, "snapshot-*/_SUCCESS"), default=0)
+
+    def _note(self, snapshot: int) -> dict:
+        """What is noted of a snapshot: its buckets and the batches folded into it."""
+        if not snapshot:
+            return {"folded": []}
+        jvm, fs = self._fs()
+        stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{self.path}/notes/{snapshot}.json"))
+        try:
+            return json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _live(self, snapshot: int) -> list[tuple[int, int]]:
+        """(snapshot, batch) of the committed batches that ``snapshot`` does not hold; loads may lag behind by one snapshot."""
+        folded = set(self._note(snapshot)["folded"])
+        return [(k, i) for k in sorted({max(0, snapshot - 1), snapshot}) for i in self._numbers(self._loads(k), f"{BATCH_COLUMN}=*/_SUCCESS") if i not in folded]
+
+    def batch_ids(self) -> list[int]:
+        """Committed batches since the newest snapshot, ascending."""
+        return sorted({i for _, i in self._live(self.snapshot())})
+
+    def next_batch_id(self) -> int:
+        """A number above every committed batch: the present instant in nanoseconds."""
+        return max([time.time_ns(), *(i + 1 for i in self.batch_ids()[-1:])])
+
+    # Writing
 
     def write_batch(self, df: DataFrame, batch_id: int, order: Column | None = None,
                     observation: Observation | None = None, quarantine: bool = False) -> None:
@@ -150,69 +208,100 @@ class KeyedTable:
         ).select(*[F.col(f"_row.{c}").alias(c) for c in kept], "part")
         if observation is not None:
             out = out.observe(observation, F.count(F.when(F.col("part") == ROWS, 1)).alias("written"))
-        out.write.mode("overwrite").partitionBy("part").parquet(self.batch_path(batch_id))
+        snapshot = self.snapshot()
+        out.write.mode("overwrite").partitionBy("part").parquet(self.batch_path(batch_id, snapshot))
+        while (newest := self.snapshot()) > snapshot + 1:  # readers no longer look there
+            late = self.spark.read.parquet(self.batch_path(batch_id, snapshot))
+            late.write.mode("overwrite").partitionBy("part").parquet(self.batch_path(batch_id, newest))
+            snapshot = newest
 
     def drop_batch(self, batch_id: int) -> None:
-        """Remove a batch folder this table wrote, e.g. an empty load."""
+        """Remove the folders of a batch that this table wrote, e.g. an empty load."""
         jvm, fs = self._fs()
-        fs.delete(jvm.org.apache.hadoop.fs.Path(self.batch_path(batch_id)), True)
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        return jvm, hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        for snapshot, i in self._live(self.snapshot()):
+            if i == batch_id:
+                fs.delete(jvm.org.apache.hadoop.fs.Path(self.batch_path(i, snapshot)), True)
 
-    def batch_ids(self) -> list[int]:
-        """Committed batch ids, ascending (folders holding a ``_SUCCESS`` marker)."""
-        return self._batches_with("_SUCCESS")
+    def compact(self, buckets: int | None = None) -> int:
+        """Fold all committed batches into a new snapshot, which the table adopts, and return its number.
 
-    def _batches_with(self, name: str) -> list[int]:
-        """Ids of the batch folders that hold ``name``, ascending, found by one listing."""
+        Loads and reads may go on meanwhile.  One compaction may run at a time.
+        """
+        before = self.snapshot()
+        live, number = self._live(before), before + 1
+        buckets = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        rows = self._merged(before, live, self._kept())
         jvm, fs = self._fs()
-        folder = re.sub(r"([\[\]{}*?\\])", r"\\\1", self.path)
-        found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{folder}/{BATCH_COLUMN}=*/{name}"))
-        return sorted(int(status.getPath().getParent().getName().partition("=")[2]) for status in found or ())
-
-    def next_batch_id(self) -> int:
-        """A number above every committed batch: the present instant in nanoseconds."""
-        return max([time.time_ns(), *(i + 1 for i in self.batch_ids()[-1:])])
-
-    def _part_paths(self, part: str) -> list[str]:
-        committed = set(self.batch_ids())
-        return [f"{self.batch_path(i)}/part={part}" for i in self._batches_with(f"part={part}") if i in committed]
-
-    def _read_part(self, part: str) -> DataFrame | None:
-        paths = self._part_paths(part)
-        if not paths:
-            return None
-        return self.spark.read.option("basePath", self.path).parquet(*paths)
+        note = fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.path}/notes/{number}.json"), True)
+        note.write(bytearray(json.dumps({"buckets": buckets, "folded": [i for _, i in live]}).encode()))
+        note.close()
+        writer = rows.repartition(buckets, self.key).write.format("parquet").mode("errorifexists")
+        writer = writer.option(f"parquet.bloom.filter.enabled#{self.key}", "true").option("path", f"{self.path}/snapshot-{number}")
+        writer.bucketBy(buckets, self.key).sortBy(self.key).saveAsTable(self._table_name(number))
+        return number
+
+    # Reading
+
+    def _kept(self) -> list[str]:
+        return self.columns + [c for c in PROVENANCE if c not in self.columns]
+
+    def _table_name(self, snapshot: int) -> str:
+        return f"keyed_{hashlib.md5(self.path.encode()).hexdigest()}_{snapshot}"
+
+    def _base(self, snapshot: int) -> DataFrame | None:
+        """Rows of a snapshot, known to Spark as bucketed; before the first one, those of the given base."""
+        if not snapshot:
+            return self.base
+        path, name = f"{self.path}/snapshot-{snapshot}", self._table_name(snapshot)
+        if not self.spark.catalog.tableExists(name):
+            fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.spark.read.parquet(path).schema)
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({fields}) USING parquet CLUSTERED BY (`{self.key}`) SORTED BY (`{self.key}`) "
+                           f"INTO {self._note(snapshot)['buckets']} BUCKETS LOCATION '{path}'")
+        return self.spark.table(name)
+
+    def _read(self, live: Sequence[tuple[int, int]], part: str) -> DataFrame | None:
+        """One part of some batches, with their numbers."""
+        found = None
+        for snapshot in sorted({k for k, _ in live}):
+            having = set(self._numbers(self._loads(snapshot), f"{BATCH_COLUMN}=*/part={part}"))
+            if paths := [f"{self.batch_path(i, k)}/part={part}" for k, i in live if k == snapshot and i in having]:
+                rows = self.spark.read.option("basePath", self._loads(snapshot)).parquet(*paths)
+                found = rows if found is None else found.unionByName(rows, allowMissingColumns=True)
+        return found
 
     def batches(self) -> DataFrame | None:
-        """Table rows of all committed batches with their batch id."""
-        return self._read_part(ROWS)
+        """Table rows of all committed batches since the newest snapshot, with their batch id."""
+        return self._read(self._live(self.snapshot()), ROWS)
 
     def quarantined(self) -> DataFrame | None:
-        """Records that batches set aside for a null or empty key."""
-        return self._read_part(QUARANTINE)
+        """Records that these batches set aside for a null or empty key."""
+        return self._read(self._live(self.snapshot()), QUARANTINE)
+
+    def _merged(self, snapshot: int, live: Sequence[tuple[int, int]], columns: list[str], only: Column | None = None) -> DataFrame:
+        """One row per key over a snapshot and some batches, of the keys that ``only`` picks."""
+        only = F.lit(True) if only is None else only
+        base, new = self._base(snapshot), self._read(live, ROWS)
+        with_all = lambda df: df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(PROVENANCE_TYPES.get(c, "string")).alias(c) for c in dict.fromkeys([*columns, *PROVENANCE])],
+                                        (F.col(BATCH_COLUMN) if BATCH_COLUMN in df.columns else F.lit(0)).cast("bigint").alias("_b")).where(only)
+        if base is None and new is None:
+            return self.spark.createDataFrame([], ", ".join(f"`{c}` {PROVENANCE_TYPES.get(c, 'string')}" for c in columns))
+        if new is None:
+            return with_all(base).select(*columns)
+        if self.by_landing:
+            both = with_all(new) if base is None else with_all(base).unionByName(with_all(new))
+            return latest_per_key(both, self.key, F.struct(landing_order().alias("landed"), "_b"), columns)
+        changed = latest_per_key(with_all(new), self.key, F.col("_b"), columns)
+        if base is None:
+            return changed
+        # a base has every key once, so it needs no grouping: rows with a newer one just give way
+        return with_all(base).join(changed.select(self.key), self.key, "left_anti").select(*columns).unionByName(changed)
 
     def current(self) -> DataFrame:
-        """One row per key: the newest batch's row, else the base row."""
-        cols = self.columns
-        parts = []
-        if self.base is not None:
-            parts.append(self.base.select(*cols, F.lit(0).cast("bigint").alias("_b")))
-        batches = self.batches()
-        if batches is not None:
-            sel = [F.col(c) if c in batches.columns else F.lit(None).cast("string").alias(c) for c in cols]
-            parts.append(batches.select(*sel, F.col(BATCH_COLUMN).cast("bigint").alias("_b")))
-        if not parts:
-            return self.spark.createDataFrame([], ", ".join(f"{c} string" for c in cols))
-        both = parts[0]
-        for p in parts[1:]:
-            both = both.unionByName(p)
-        return latest_per_key(both, self.key, F.col("_b"), cols)
-
-    def compact(self, target: str) -> DataFrame:
-        """Write the current rows as a new snapshot at ``target`` and return it."""
-        self.current().write.mode("errorifexists").parquet(target)
-        return self.spark.read.parquet(target)
+        """One row per key: the newest one in the batches, else the base row."""
+        snapshot = self.snapshot()
+        return self._merged(snapshot, self._live(snapshot), self.columns)
+
+    def lookup(self, keys: Sequence[str]) -> DataFrame:
+        """The current rows of some keys."""
+        snapshot = self.snapshot()
+        return self._merged(snapshot, self._live(snapshot), self.columns, F.col(self.key).isin(list(keys)))

@@ -236,6 +236,8 @@ def repeated_load_audit(spark: SparkSession, root: str, now_1: _dt.datetime | st
     path = new_work_dir(spark, "repeated_load")
     for now in (now_1, now_2):
         _, table = backfill(spark, records, stored, path, now, seed=None)
+    if not records.take(1):  # nothing was loaded, so nothing could change
+        return spark.createDataFrame([], "id string, profile_changed boolean, created_1 string, created_2 string, login_1 string, login_2 string")
     first, second = table.batch_ids()
     row = lambda batch, name: table.batches().where(F.col("batch_id") == batch).select("id", F.struct(*USER_COLUMNS).alias(name))
     same = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in PROFILE_FIELDS]
@@ -247,18 +249,18 @@ def repeated_load_audit(spark: SparkSession, root: str, now_1: _dt.datetime | st
 
 
 def users_table_compaction(spark: SparkSession, root: str, now=DEFAULT_NOW, seed: int | None = DEFAULT_SEED) -> DataFrame:
-    """Load every landed record, then fold the table's batches into a new base snapshot.
+    """Load every landed record, then fold the table's batches into a snapshot that the table adopts.
 
     Reads of a keyed table grow with its number of batches; compaction writes
-    the current rows once so later reads (and loads on top of the snapshot)
-    start from a single table.  The snapshot holds exactly the current rows.
+    the current rows once, and later reads and loads start from there.
     """
     use_utc(spark)
     records = read_table(spark, root, "user_records")
     stored = read_table(spark, root, "stored_users")
     work = new_work_dir(spark, "users_table")
-    _, table = backfill(spark, records, stored, f"{work}/batches", now, seed)
-    return table.compact(f"{work}/snapshot")
+    _, table = backfill(spark, records, stored, work, now, seed)
+    table.compact()
+    return table.current()
 
 
 def ingest_stage_counts(spark: SparkSession, root: str, now=DEFAULT_NOW, seed: int | None = DEFAULT_SEED) -> DataFrame:
