@@ -2,18 +2,17 @@
 
 Two documents link when their Jaccard similarity reaches a threshold, exactly.
 
-* Shingles have a global order, rare ones first.  Similar sets share a shingle
-  among their first ones, so only those are joined.  Frequencies come from a
-  counting sketch of fixed size over all texts; they only shape the order, and
-  any order gives the same links.
-* Sets that share such a shingle meet in the group of its leader, their smallest
-  set id, split by size, as similar sets have similar sizes.  Groups are compared
-  inside tasks, large ones block by block; only one link per set leaves a task,
-  never the pairs.
-* To compare, the hash order is cut vertically into fragments.  Overlaps are
-  counted fragment by fragment and summed for each pair.  The first fragment
-  alone shows most pairs to be too different; only sets with a closer partner
-  take part with all fragments.
+* Similar sets differ in few shingles, ``d`` at most for their size.  The hash order of
+  all shingles is cut vertically into more than ``d`` fragments, so at least one fragment
+  is equal in both sets.  Sets are joined by such fragments, not by single shingles, so a
+  common phrase brings no strangers together.
+* Sets that share a fragment meet in the group of its leader, their smallest set id,
+  with sets of their size only.  Groups are compared inside tasks, large ones block by
+  block; only one link per set leaves a task, never the pairs.
+* To compare, the order is cut into a few fragments.  Overlaps are counted
+  fragment by fragment and summed for each pair.  The first fragment alone shows
+  most pairs to be too different; only sets with a closer partner take part with all
+  fragments.
 
 Equal sets are one node, whatever the number of documents.  Texts without words
 have an empty set and link with nothing.
@@ -23,88 +22,84 @@ from __future__ import annotations
 
 import hashlib
 import math
-import zlib
-from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestkit.llm.groups import block_pairs, for_each_group, roots
 from ingestkit.llm.rows import flat_map
-from ingestkit.llm.shingles import WORDS_PER_SHINGLE, shingle_set
+from ingestkit.llm.shingles import WORDS_PER_SHINGLE, mix, shingle_set
 from ingestkit.operators.components import connected_components
 from ingestkit.session import materialize
 from ingestkit.sources.tables import read_table
 
 #: Similarity of a link, in hundredths.
 PERCENT = 85
-#: Fragments of the hash order, a power of two.
+#: Fragments in which overlaps are counted, a power of two.
 FRAGMENTS = 8
-#: Cells of the frequency sketch, and the slices in which tasks hand it on.
-CELLS, SLICES = 1 << 21, 32
+#: Low bits of a fragment's key that name its size class.
+CLASS_BITS = 8
 #: Sets of a group in one block, and up to how many sets share a shingle that is counted pair by pair.
 BLOCK_SETS, FEW = 512, 8
 #: Up to so many ids go to every task; more are joined by shuffle.
 BROADCAST_IDS = 1_000_000
 
 
-def cell(shingles: np.ndarray) -> np.ndarray:
-    return (shingles % np.uint64(CELLS)).astype("i8")
+def class_width(percent: int) -> float:
+    """Logarithm of the ratio of sizes in a class: linked sets are in the same one or in neighbouring ones."""
+    return -1.001 * math.log(percent / 100)
 
 
-def frequency_levels(docs: DataFrame, words: int) -> np.ndarray:
-    """For each cell of the sketch, how far its count lies above the mean, as a power of two."""
+@lru_cache(maxsize=4096)
+def most_differences(size_class: int, percent: int) -> int:
+    """Shingles that only one of two linked sets has, where neither is larger than the class allows."""
+    largest = math.floor(math.exp((size_class + 1) * class_width(percent)) + 1e-6)
+    return 2 * largest * (100 - percent) // (100 + percent)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells, held, size = np.zeros(CELLS, "i8"), [], 0
-        for batch in batches:
-            for text in batch.column(0):
-                held.append(cell(shingle_set(text.as_py(), words)))
-                size += len(held[-1])
-                if size > CELLS:
-                    cells += np.bincount(np.concatenate(held), minlength=CELLS)
-                    held, size = [], 0
-        if held:
-            cells += np.bincount(np.concatenate(held), minlength=CELLS)
-        parts = cells.astype("<u4").reshape(SLICES, -1)
-        yield pa.RecordBatch.from_pydict({"slice": pa.array(range(SLICES), pa.int32()), "cells": [zlib.compress(p.tobytes(), 1) for p in parts]})
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for i, packed in zip(*(c.to_pylist() for c in batch.columns)):
-                sums[i] = sums.get(i, 0) + np.frombuffer(zlib.decompress(packed), "<u4").astype("i8")
-        if sums:
-            yield pa.RecordBatch.from_pydict({"slice": pa.array(list(sums), pa.int32()), "cells": [zlib.compress(s.astype("<i8").tobytes(), 1) for s in sums.values()]})
+def fragment_keys(shingles: np.ndarray, size_class: int, percent: int) -> np.ndarray:
+    """Keys of fragments, of which two linked sets share one at least.
 
-    schema = "slice int, cells binary"
-    rows = docs.select("text").mapInArrow(count, schema).repartition(SLICES, "slice").mapInArrow(add, schema).collect()
-    if not rows:
-        return np.zeros(CELLS, "u1")
-    cells = np.concatenate([np.frombuffer(zlib.decompress(r.cells), "<i8") for r in sorted(rows, key=lambda r: r["slice"])])
-    return np.minimum(np.log2(1 + cells / (cells.mean() + 8)), 15).astype("u1")
-
-
-def shingle_sets(docs: DataFrame, levels: np.ndarray, percent: int, words: int) -> DataFrame:
-    """(doc_id, set, n, first, part): id and size of each document's set, its first shingles in the global order, and its first fragment."""
-    shared = docs.sparkSession.sparkContext.broadcast(levels)
+    With ``d`` differences and ``d + 1 + spare`` fragments, so many are equal that one of them
+    holds shingles, unless both sets leave more than ``spare`` empty.  A set that does so gives the
+    fragments of another cut as well, until one spreads it well enough.
+    """
+    d = most_differences(size_class, percent)
+    if not d:
+        return np.zeros(0, np.uint64)  # only equal sets can link
+    spare = 2 + d // 10
+    parts, keys, cut = np.uint64(d + 1 + spare), [], 0
+    while True:
+        spread = np.sort(mix(shingles + np.uint64(cut))) if cut else shingles
+        part = (spread >> np.uint64(32)) * parts >> np.uint64(32)
+        first = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
+        keys.append(mix(np.add.reduceat(mix(spread), first) + np.uint64(cut)))
+        if parts - len(first) <= spare:
+            break
+        cut += 1
+    low = np.uint64((1 << CLASS_BITS) - 1)
+    return np.concatenate(keys) & ~low | np.uint64(size_class) & low
+
+
+def shingle_sets(docs: DataFrame, percent: int, words: int) -> DataFrame:
+    """(doc_id, set, n, own, next, part): id and size of each document's set, keys of fragments in its size class and the next one, and its first fragment."""
 
     def make():
         def one(doc_id, text):
             shingles = shingle_set(text, words)
             if not (n := len(shingles)):
-                yield doc_id, None, 0, None, None
+                yield doc_id, None, 0, None, None, None
                 return
-            ordered = np.sort(shared.value[cell(shingles)].astype(np.uint64) << np.uint64(60) | shingles >> np.uint64(4))
-            first = ordered[:n + (-percent * n // 100) + 1]
+            size_class = math.floor(math.log(n) / class_width(percent))
+            keys = [fragment_keys(shingles, size_class + i, percent).astype("i8").tolist() for i in (0, 1)]
             name = int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
-            yield doc_id, name, n, first.astype("i8").tolist(), short_fragment(shingles).tobytes()
+            yield doc_id, name, n, *keys, short_fragment(shingles).tobytes()
 
         return one
 
-    return flat_map(docs.select("doc_id", "text"), make, "doc_id long, set long, n int, first array<long>, part binary")
+    return flat_map(docs.select("doc_id", "text"), make, "doc_id long, set long, n int, own array<long>, next array<long>, part binary")
 
 
 def fragment(shingles: np.ndarray, i: int) -> np.ndarray:
@@ -160,13 +155,17 @@ def needed(n: np.ndarray, percent: int) -> np.ndarray:
 def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORDS_PER_SHINGLE) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every ``doc_id, text`` row."""
     docs = docs.select("doc_id", "text")
-    made = materialize(shingle_sets(docs, frequency_levels(docs, words), percent, words), "shingle-sets")
+    made = materialize(shingle_sets(docs, percent, words), "shingle-sets")
     named = made.where("n > 0")
-    sets = materialize(named.groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("part").alias("part")), "distinct-sets")
+    sets = materialize(named.groupBy("set").agg(*[F.first(c).alias(c) if c != "doc_id" else F.min(c).alias(c) for c in ("doc_id", "n", "own", "next", "part")]), "distinct-sets")
 
-    rows = named.select("set", F.explode("first").alias("shingle"))
-    leaders = rows.groupBy("shingle").agg(F.min("set").alias("leader"), F.max("set").alias("last")).where("leader < last").select("shingle", "leader")
-    together = materialize(rows.join(leaders, "shingle").select("leader", "set").distinct(), "sets-by-leader")
+    rows = sets.select("set", F.lit(True).alias("is_own"), F.explode("own").alias("key")).unionByName(
+        sets.select("set", F.lit(False).alias("is_own"), F.explode("next").alias("key")))
+    # two sets of one class meet there, so a key needs one set at least whose own class it names
+    leaders = rows.groupBy("key").agg(F.min("set").alias("leader"), F.max("set").alias("last"), F.max("is_own").alias("any_own"))
+    leaders = leaders.where("leader < last and any_own").select("key", "leader")
+    size = F.col("key").bitwiseAND((1 << CLASS_BITS) - 1).cast("int").alias("size")
+    sized = materialize(rows.select("key", "set").join(leaders, "key").select("leader", size, "set").distinct(), "sets-by-leader")
 
     def maybe_close(rows: dict[str, list]):
         n = np.array(rows["n"])
@@ -177,11 +176,6 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
         np.fill_diagonal(close, False)
         return ((rows["leader"][i], rows["size"][i], rows["set"][i]) for i in np.flatnonzero(close.any(1)).tolist())
 
-    # links have sizes in the same class or the next one; sets go there too only where the leader has some of that class
-    size = F.floor(F.log("n") / (-1.001 * math.log(percent / 100))).cast("int")
-    own = materialize(together.join(sets.select("set", "n"), "set").select("leader", "set", size.alias("size")), "sized-sets")
-    next_size = own.withColumn("size", F.col("size") + 1).join(own.select("leader", "size").distinct(), ["leader", "size"], "left_semi")
-    sized = own.unionByName(next_size)
     first = block_pairs(sized, ["leader", "size"], "set", BLOCK_SETS).join(sets.select("set", "n", "part"), "set")
     close = materialize(for_each_group(first, ["leader", "size"], maybe_close, "leader long, size int, set long").distinct(), "close-sets")
 

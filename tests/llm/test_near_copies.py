@@ -45,13 +45,32 @@ def made_up():
     return list(zip(order, rows))
 
 
-@pytest.mark.parametrize("ordered", [True, False])
-def test_equals_brute_force(spark, monkeypatch, ordered):
-    if not ordered:  # the sketch may only change the cost, not the links
-        monkeypatch.setattr(nc, "frequency_levels", lambda *_: np.zeros(nc.CELLS, "u1"))
+def test_equals_brute_force(spark):
     rows = made_up()
     assert sorted(map(tuple, nc.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect())) == brute_force(rows)
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_linked_sets_share_a_fragment(percent):
+    draw = np.random.default_rng(5)
+    for n in [*range(1, 60), 99, 250, 1_000]:
+        for _ in range(30):
+            a = np.unique(draw.integers(0, 1 << 64, n, dtype=np.uint64))
+            gone = draw.integers(0, n // 5 + 1)
+            b = np.unique(np.r_[draw.permutation(a)[gone:], draw.integers(0, 1 << 64, draw.integers(0, n // 5 + 1), dtype=np.uint64)])
+            if not len(b) or len(a) == len(b) == len(np.intersect1d(a, b)) or 100 * len(np.intersect1d(a, b)) < percent * len(np.union1d(a, b)):
+                continue
+            low, high = sorted(int(np.floor(np.log(len(s)) / nc.class_width(percent))) for s in (a, b))
+            assert high - low <= 1
+            assert set(nc.fragment_keys(a, high, percent)) & set(nc.fragment_keys(b, high, percent))
+
+
+def test_null_and_repeated_ids(spark):
+    text = " ".join(map(str, range(50)))
+    rows = [(None, text), (None, ""), (3, text), (3, text), (3, "else"), (5, text + " 50"), (7, None)]
+    got = nc.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, [(None, 47, 3), (None, 0, None), (3, 47, 3), (3, 47, 3), (3, 1, 3), (5, 48, 3), (7, 0, 7)]))
+
+
 def test_empty_table(spark):
     assert nc.similar_documents(spark.createDataFrame([], "doc_id long, text string, n int")).count() == 0
