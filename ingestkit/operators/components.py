@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ingestkit.session import materialize
+from ingestkit.session import discard, materialize
 
 
 def _nearest(links: DataFrame) -> DataFrame:
@@ -25,10 +25,13 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     Links with a null end, from a node to itself, and repeated ones change nothing.
     """
     stars = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct()
-    before = None
+    before = held = None
     while True:
         seen = Observation()
         stars = materialize(stars.observe(seen, F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("u", "v")).alias("x")), "stars")
+        if held is not None:
+            discard(held)
+        held = stars
         if (now := (seen.get["n"], seen.get["x"])) == before or not now[0]:
             break
         before = now

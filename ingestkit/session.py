@@ -45,6 +45,10 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+#: Tables that :func:`materialize` has written in this process.
+_written: set[str] = set()
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
@@ -54,4 +58,16 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """
     path = new_work_dir(df.sparkSession, label)
     df.write.parquet(path)
+    _written.add(path)
     return df.sparkSession.read.parquet(path)
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables from :func:`materialize` that no later step reads; any other frame is left alone."""
+    for table in tables:
+        folders = {file.rpartition("/")[0] for file in table.inputFiles()}
+        jvm = table.sparkSession.sparkContext._jvm
+        for path in [p for p in _written if any(folder.endswith(p.removeprefix("file:")) for folder in folders)]:
+            _written.remove(path)
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

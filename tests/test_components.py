@@ -31,3 +31,14 @@ def test_chain_of_a_thousand_is_one_component(spark):
 
 def test_no_links(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_tables_of_earlier_steps_are_removed_and_others_stay(spark, tmp_path):
+    from ingestkit.session import discard, materialize
+
+    held, other = materialize(spark.range(5).toDF("a"), "held"), materialize(spark.range(5).toDF("a"), "other")
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given = spark.read.parquet(f"{tmp_path}/given")
+    discard(held, given)
+    assert other.count() == 5 and given.count() == 3
+    assert not spark._jvm.java.io.File(held.inputFiles()[0].removeprefix("file://")).exists()
