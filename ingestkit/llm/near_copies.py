@@ -32,7 +32,7 @@ from ingestkit.llm.groups import block_pairs, for_each_group, roots
 from ingestkit.llm.rows import flat_map
 from ingestkit.llm.shingles import WORDS_PER_SHINGLE, mix, shingle_set
 from ingestkit.operators.components import connected_components
-from ingestkit.session import materialize
+from ingestkit.session import discard, materialize
 from ingestkit.sources.tables import read_table
 
 #: Similarity of a link, in hundredths.
@@ -200,6 +200,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
 
     second = block_pairs(close, ["leader", "size"], "set", BLOCK_SETS).join(whole, "set")
     parts = connected_components(for_each_group(second, ["leader", "size"], links, "a long, b long")).withColumnRenamed("node", "set")
+    discard(sized, close, whole)
     lowest = sets.join(parts, "set").select("set", "doc_id", "component")
     smallest = lowest.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     alone = sets.select("set", F.col("doc_id").alias("first_id")).join(lowest.join(smallest, "component").select("set", "component_id"), "set", "left")

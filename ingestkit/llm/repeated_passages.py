@@ -1,4 +1,6 @@
-"""Remove every passage of a given length that occurs anywhere else in the corpus.
+"""Remove passages that occur more than once in the corpus.
+
+**By bytes** (:func:`passage_digests`): every copy of a string of ``LENGTH`` bytes goes.
 
 A byte goes when some string of ``length`` bytes that covers it also starts at
 another place, in the same document or another one; matches never cross documents.
@@ -12,27 +14,40 @@ another place, in the same document or another one; matches never cross document
   An anchor with very many different surroundings is counted string by string.
 
 A null text counts as empty.  Repeated rows repeat each other's strings.
+
+**By words** (:func:`remove_repeated_passages`): of passages of more than a given number of
+words, one copy stays.
+
+* The texts' windows of that many words and one more are compared by hash, but only
+  where it can matter: each window holds an anchor, a run of words chosen by its
+  content, and windows around an anchor that occurs once are left out.
+* The first of equal windows keeps its words, in an order of the rows by hash; the words
+  of the others go.  In a text that repeats itself at once, the first window stays whole.
+
+Null texts stay null.  Rows that are equal in ``doc_id`` and ``text`` count as one and keep the same text.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestkit.llm.anchors import anchors
+from ingestkit.llm.anchors import anchors, window_minima
 from ingestkit.llm.groups import for_each_group
 from ingestkit.llm.rows import flat_map
-from ingestkit.llm.shingles import BYTE_VALUES, mix, powers, span_hashes
-from ingestkit.session import materialize
+from ingestkit.llm.shingles import BYTE_VALUES, mix, powers, span_hashes, word_edges, word_hashes
+from ingestkit.session import discard, materialize
 from ingestkit.sources.tables import read_table
 
 #: Bytes of a repeated string, where no other length is asked for.
 LENGTH = 400
+#: Words of an anchor, where passages are compared by words.
+ANCHOR_WORDS = 12
 #: An anchor with more different surroundings is counted string by string.
 MOST_KINDS = 10_000
 
@@ -145,57 +160,119 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     return places.groupBy("_row").agg(F.collect_set(F.struct((F.col("at") + F.col("start")).alias("a"), (F.col("at") + F.col("end")).alias("b"))).alias("_spans"))
 
 
-def cut(data: bytes, spans: list[dict] | None, words: int = 0) -> tuple[bytes, int]:
-    """What is left without the spans, and the number of runs removed; runs under ``LENGTH`` bytes need more than ``words`` words."""
+def merged(spans: list[dict] | None) -> list[list[int]]:
+    """Overlapping and touching spans as one, in order."""
     runs: list[list[int]] = []
     for a, b in sorted((s["a"], s["b"]) for s in spans or ()):
         if runs and a <= runs[-1][1]:
             runs[-1][1] = max(runs[-1][1], b)
         else:
             runs.append([a, b])
-    if words:
-        runs = [[a, b] for a, b in runs if b - a >= LENGTH or len(data[a:b].decode(errors="ignore").split()) > words]
-    ends = [0, *(b for _, b in runs)]
-    return b"".join(data[a:b] for a, b in zip(ends, [*(a for a, _ in runs), len(data)])), len(runs)
+    return runs
 
 
-def _with_spans(docs: DataFrame, columns: list[str], make: Callable, schema: str, length: int = LENGTH) -> DataFrame:
-    docs = docs.select("*", row_key())
-    return flat_map(docs.join(repeated_spans(docs, length), "_row", "left").select(*columns, "_spans"), make, schema)
+def without(data: bytes, runs: list[list[int]]) -> bytes:
+    ends = [0, *(b for _, b in runs)]
+    return b"".join(data[a:b] for a, b in zip(ends, [*(a for a, _ in runs), len(data)]))
 
 
-def remove_repeated_passages(docs: DataFrame, words: int | None = None) -> DataFrame:
-    """The rows of ``docs`` without repeated passages in ``text``; a character that loses a byte goes with it.
+def passage_digests(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """Per document: its bytes, the bytes and runs removed, the SHA-256 of what is left, and that text itself.
 
-    Passages of ``LENGTH`` bytes go and, where ``words`` is given, also shorter ones of more words than that.
+    A character that loses a byte is not in the text.
     """
-    # so many words and one more have a letter each at least, and a space between them
-    length = LENGTH if words is None else min(LENGTH, 2 * words + 1)
 
     def make():
-        def one(*row):
-            *other, text, spans = row
-            yield (*other, cut(text.encode(), spans, words or 0)[0].decode(errors="ignore") if spans else text)
+        def one(doc_id, text, spans):
+            data, runs = (text or "").encode(), merged(spans)
+            kept = without(data, runs)
+            yield doc_id, len(data), len(data) - len(kept), len(runs), hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")
 
         return one
 
-    others = [c for c in docs.columns if c != "text"]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*others, "text").schema)
-    return _with_spans(docs, [*others, "text"], make, schema, length).select(*docs.columns)
+    docs = docs.select("doc_id", "text", row_key())
+    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string"
+    return flat_map(docs.join(repeated_spans(docs, length), "_row", "left").select("doc_id", "text", "_spans"), make, schema)
+
+
+class WordRuns:
+    """Hashes of runs of words of one text."""
+
+    def __init__(self, text: str):
+        self.data = text.encode()
+        self.words = word_hashes(self.data)
+        self.sums = np.zeros(len(self.words) + 1, np.uint64)
+        np.cumsum(self.words * powers(len(self.words))[0], out=self.sums[1:])
 
+    def hashes(self, start: np.ndarray, size: int) -> np.ndarray:
+        return span_hashes(self.sums, start, start + size)
 
-def passage_digests(docs: DataFrame) -> DataFrame:
-    """Per document: its bytes, the bytes and runs removed, and the SHA-256 of what is left."""
+    def anchors(self, window: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places and hashes of chosen runs of ``ANCHOR_WORDS``, one at least in every ``window`` words."""
+        size = min(ANCHOR_WORDS, window)
+        found = self.hashes(np.arange(len(self.words) - size + 1), size)
+        at = window_minima(found, window - size + 1)
+        return at, found[at]
+
+
+def later_windows(docs: DataFrame, window: int) -> DataFrame:
+    """(_row, _spans): the words, from ``a`` to before ``b``, of all windows that an earlier one equals."""
 
     def make():
-        def one(doc_id, text, spans):
-            data = (text or "").encode()
-            kept, runs = cut(data, spans)
-            yield doc_id, len(data), len(data) - len(kept), runs, hashlib.sha256(kept).hexdigest()
+        def one(row, text):
+            runs = WordRuns(text)
+            if len(runs.words) >= window:
+                at, found = runs.anchors(window)
+                yield row, at.tolist(), found.astype("i8").tolist()
+
+        return one
+
+    docs = docs.where("text IS NOT NULL").select(row_key(), "text")
+    chosen = materialize(flat_map(docs, make, "_row long, at array<int>, anchor array<long>"), "word-anchors")
+    places = chosen.select("_row", F.inline(F.arrays_zip("at", "anchor")))
+    common = places.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    wanted = materialize(places.join(common, "anchor").groupBy("_row").agg(F.collect_set("at").alias("at")), "common-anchors")
+
+    def make_windows():
+        size = min(ANCHOR_WORDS, window)
+
+        def one(row, text, at):
+            runs = WordRuns(text)
+            around = np.unique(np.add.outer(np.array(at), np.arange(size - window, 1)))
+            around = around[(around >= 0) & (around <= len(runs.words) - window)]
+            yield row, around.tolist(), runs.hashes(around, window).astype("i8").tolist()
+
+        return one
+
+    hashed = materialize(flat_map(docs.join(wanted, "_row"), make_windows, "_row long, start array<int>, hash array<long>"), "word-windows")
+    discard(chosen, wanted)
+    windows = hashed.select("_row", F.inline(F.arrays_zip("start", "hash")))
+    place = F.struct("_row", "start")
+    first = windows.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").drop("last")
+    later = windows.join(first, "hash").where(place > F.col("first"))
+    begin = F.when(F.col("_row") == F.col("first._row"), F.greatest("start", F.col("first.start") + window)).otherwise(F.col("start"))
+    return later.groupBy("_row").agg(F.collect_set(F.struct(begin.alias("a"), (F.col("start") + window).alias("b"))).alias("_spans"))
+
+
+def remove_repeated_passages(docs: DataFrame, words: int = 50) -> DataFrame:
+    """The rows of ``docs``; of passages of more than ``words`` words that repeat, one copy stays in ``text``."""
+    others = [c for c in docs.columns if c != "text"]
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*others, "text").schema)
+    whole = F.struct(*[F.col(c) for c in (*others, "text")]).alias("_whole")  # so that no name clashes
+
+    def make():
+        def one(row, spans):
+            *other, text = row.values()
+            if spans:
+                data = text.encode()
+                start = np.append(word_edges(data)[::2], len(data))
+                text = without(data, [[int(start[a]), int(start[b])] for a, b in merged(spans)]).decode()
+            yield *other, text
 
         return one
 
-    return _with_spans(docs.select("doc_id", "text"), ["doc_id", "text"], make, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    spans = materialize(later_windows(docs, words + 1), "repeated-words")
+    return flat_map(docs.select(row_key(), whole).join(spans, "_row", "left").select("_whole", "_spans"), make, schema).select(*docs.columns)
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -46,13 +46,18 @@ def span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return mix((sums[end] - sums[start]) * powers(len(sums))[1][start])
 
 
+def word_edges(text: bytes) -> np.ndarray:
+    """Start and end of every run of characters other than ASCII white space, in turn."""
+    space = np.ones(len(text) + 2, bool)
+    space[1:-1] = SPACE[np.frombuffer(text, np.uint8)]
+    return np.flatnonzero(space[1:] != space[:-1])
+
+
 def word_hashes(text: bytes) -> np.ndarray:
-    """Hash of every run of characters other than ASCII white space, in order."""
+    """Hash of every such run, in order."""
     if not text:
         return np.zeros(0, np.uint64)
-    space = np.ones(len(text) + 2, bool)
-    space[1:-1] = SPACE[np.frombuffer(text, np.uint8)]
-    edges = np.flatnonzero(space[1:] != space[:-1])
+    edges = word_edges(text)
     return span_hashes(prefix_sums(text), edges[::2], edges[1::2])
 
 

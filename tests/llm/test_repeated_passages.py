@@ -18,7 +18,7 @@ def brute_force(rows):
                 gone[a:a + 400] = b"\1" * 400
         kept = bytes(b for b, g in zip(t, gone) if not g)
         runs = sum(gone[k] and not (k and gone[k - 1]) for k in range(len(t)))
-        out.append((i, len(t), len(t) - len(kept), runs, hashlib.sha256(kept).hexdigest()))
+        out.append((i, len(t), len(t) - len(kept), runs, hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")))
     return sorted(out)
 
 
@@ -43,11 +43,47 @@ def test_equals_brute_force(spark, monkeypatch, most):
     assert sorted(map(tuple, rp.passage_digests(spark.createDataFrame(rows, "doc_id long, text string")).collect())) == brute_force(rows)
 
 
-def test_repeated_rows_and_other_columns(spark):
-    text = "".join(chr(97 + i * i % 23) + str(i) for i in range(200))
-    rows = [(1, text, "a", 5), (1, text, "a", 5), (None, "short", None, None)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, spans string, row int")
+def test_empty_table(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    assert rp.passage_digests(docs).count() == rp.remove_repeated_passages(docs).count() == 0
+
+
+def words_left(rows, n):
+    """Texts after every window of ``n`` words that occurred before, in the order of the operator, is gone."""
+    seen, out = {}, {}
+    for row, text in sorted(rows):
+        words = text.split()
+        gone = set()
+        for a in range(len(words) - n + 1):
+            window = tuple(words[a:a + n])
+            if window in seen:
+                first = seen[window]
+                gone |= set(range(max(a, first[1] + n) if first[0] == row else a, a + n))
+            else:
+                seen[window] = (row, a)
+        out[row] = [w for k, w in enumerate(words) if k not in gone]
+    return out
+
+
+@pytest.mark.parametrize("limit,anchor", [(50, 12), (9, 3), (4, 12)])
+def test_one_copy_of_repeated_words_stays(spark, monkeypatch, limit, anchor):
+    monkeypatch.setattr(rp, "ANCHOR_WORDS", anchor)
+    rows = [(i, t) for i, t in made_up() if t is not None] + [(900, "a " * 300), (901, "a b " * 90), (902, "é\n水 \t" * 80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("row", rp.row_key())
+    wanted = words_left([(r.row, r.text) for r in docs.collect()], limit + 1)
+    kept = {r.row: r.text.split() for r in rp.remove_repeated_passages(docs, limit).collect()}
+    assert kept == wanted
+    assert limit > 9 or sum(map(len, kept.values())) < 0.8 * sum(len(t.split()) for _, t in rows)
+
+
+def test_short_repeats_side_by_side_repeated_rows_and_other_columns(spark):
+    """Made-up texts: two repeats of 30 words stand next to each other in the third one, where they are no passage of 60."""
+    one, two, long = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("a", 30), ("b", 30), ("c", 60)))
+    rows = [(1, f"x {one} y", 5, "s"), (2, f"x {two} y", 5, "s"), (3, f"{one} {two}", None, None), (4, long, 1, "s"), (4, long, 1, "s"), (None, long + " z", 1, "t"),
+            (None, None, None, None), (7, "", None, None), (None, "short", None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _spans int, at string")
     kept = rp.remove_repeated_passages(docs)
-    assert kept.columns == docs.columns
-    assert sorted(map(str, kept.collect())) == sorted(map(str, docs.replace(text, "", "text").collect()))
-    assert rp.passage_digests(docs.limit(0)).count() == 0
+    assert kept.columns == docs.columns and kept.count() == len(rows)
+    # document 4 or the row without an id keeps the long passage
+    texts = sorted(str(r.text) for r in kept.collect())
+    assert texts in [sorted(str({full: left}.get(r[1], r[1])) for r in rows) for full, left in ((long, ""), (long + " z", "z"))]
