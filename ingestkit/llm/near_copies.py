@@ -22,9 +22,11 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,23 +85,66 @@ def fragment_keys(shingles: np.ndarray, size_class: int, percent: int) -> np.nda
     return np.concatenate(keys) & ~low | np.uint64(size_class) & low
 
 
-def shingle_sets(docs: DataFrame, percent: int, words: int) -> DataFrame:
-    """(doc_id, set, n, own, next, part): id and size of each document's set, keys of fragments in its size class and the next one, and its first fragment."""
+def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
+    """(doc_id, set, n, part): id and size of each document's set, and its first fragment."""
 
     def make():
         def one(doc_id, text):
             shingles = shingle_set(text, words)
             if not (n := len(shingles)):
-                yield doc_id, None, 0, None, None, None
+                yield doc_id, None, 0, None
                 return
-            size_class = math.floor(math.log(n) / class_width(percent))
-            keys = [fragment_keys(shingles, size_class + i, percent).astype("i8").tolist() for i in (0, 1)]
-            name = int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
-            yield doc_id, name, n, *keys, short_fragment(shingles).tobytes()
+            yield doc_id, set_id(shingles), n, short_fragment(shingles).tobytes()
 
         return one
 
-    return flat_map(docs.select("doc_id", "text"), make, "doc_id long, set long, n int, own array<long>, next array<long>, part binary")
+    return flat_map(docs.select("doc_id", "text"), make, "doc_id long, set long, n int, part binary")
+
+
+def set_id(shingles: np.ndarray) -> int:
+    return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
+
+
+def sets_by_leader(docs: DataFrame, percent: int, words: int) -> DataFrame:
+    """(leader, size, set): sets that share a fragment, named after one of them, in every size class that can hold a link.
+
+    Keys go from the texts straight to the task that compares them, which reads them in order and
+    holds no group.  The last bit of a key tells a set of the next smaller class; two of those
+    meet in their own class, so a group needs another set to begin with.
+    """
+
+    def make():
+        def one(text):
+            shingles = shingle_set(text, words)
+            if len(shingles):
+                name, size_class = set_id(shingles), math.floor(math.log(len(shingles)) / class_width(percent))
+                for smaller in (0, 1):
+                    keys = fragment_keys(shingles, size_class + smaller, percent) << np.uint64(1) | np.uint64(smaller)
+                    yield from ((key, name) for key in keys.astype("i8").tolist())
+
+        return one
+
+    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, leader, able = None, 0, False
+        for batch in batches:
+            key, name = (c.to_numpy() for c in batch.columns)
+            if not len(key):
+                continue
+            group = key >> 1
+            first = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
+            leaders, starts = name[first], (key[first] & 1) == 0
+            if group[0] == last:
+                leaders[0], starts[0] = leader, able
+            last, leader, able = group[-1], leaders[-1], starts[-1]
+            sizes = np.diff(np.r_[first, len(key)])
+            leaders, starts = np.repeat(leaders, sizes), np.repeat(starts, sizes)
+            pairs = starts & (leaders != name)
+            found = np.stack([leaders[pairs], group[pairs] & (1 << CLASS_BITS) - 1, name[pairs]])
+            found = np.unique(np.hstack([found, np.stack([found[0], found[1], found[0]])]), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1], pa.int32()), pa.array(found[2])], ["leader", "size", "set"])
+
+    rows = flat_map(docs.select("text"), make, "key long, set long")
+    return rows.repartition(F.shiftright("key", 1)).sortWithinPartitions("key", "set").mapInArrow(lead, "leader long, size int, set long").distinct()
 
 
 def fragment(shingles: np.ndarray, i: int) -> np.ndarray:
@@ -155,17 +200,10 @@ def needed(n: np.ndarray, percent: int) -> np.ndarray:
 def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORDS_PER_SHINGLE) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every ``doc_id, text`` row."""
     docs = docs.select("doc_id", "text")
-    made = materialize(shingle_sets(docs, percent, words), "shingle-sets")
+    made = materialize(shingle_sets(docs, words), "shingle-sets")
     named = made.where("n > 0")
-    sets = materialize(named.groupBy("set").agg(*[F.first(c).alias(c) if c != "doc_id" else F.min(c).alias(c) for c in ("doc_id", "n", "own", "next", "part")]), "distinct-sets")
-
-    rows = sets.select("set", F.lit(True).alias("is_own"), F.explode("own").alias("key")).unionByName(
-        sets.select("set", F.lit(False).alias("is_own"), F.explode("next").alias("key")))
-    # two sets of one class meet there, so a key needs one set at least whose own class it names
-    leaders = rows.groupBy("key").agg(F.min("set").alias("leader"), F.max("set").alias("last"), F.max("is_own").alias("any_own"))
-    leaders = leaders.where("leader < last and any_own").select("key", "leader")
-    size = F.col("key").bitwiseAND((1 << CLASS_BITS) - 1).cast("int").alias("size")
-    sized = materialize(rows.select("key", "set").join(leaders, "key").select("leader", size, "set").distinct(), "sets-by-leader")
+    sets = materialize(named.groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("part").alias("part")), "distinct-sets")
+    sized = materialize(sets_by_leader(docs, percent, words), "sets-by-leader")
 
     def maybe_close(rows: dict[str, list]):
         n = np.array(rows["n"])

@@ -41,8 +41,8 @@ from ingestkit.sources.tables import read_table
 SEQUENCE_TOKENS = 1024
 #: Id that ends every document.
 END_OF_DOCUMENT = 2
-#: Entries of a worker's word cache before it starts afresh; bounds its memory.
-CACHE_WORDS = 400_000
+#: Entries of a worker's word cache before it starts afresh, and characters of the longest one; together they bound its memory.
+CACHE_WORDS, CACHED_CHARACTERS = 400_000, 60
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
@@ -114,7 +114,9 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> bytes | None:
         # a cut before a space is exact only between two characters that are no white space
-        ids = self[word] = None if not word or word[0].isspace() or word[-1].isspace() else self.encode(f" {word}")
+        ids = None if not word or word[0].isspace() or word[-1].isspace() else self.encode(f" {word}")
+        if len(word) <= CACHED_CHARACTERS:
+            self[word] = ids
         return ids
 
     def of(self, text: str) -> bytes:

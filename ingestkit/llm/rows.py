@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import _parse_datatype_string
 
-OUT_ROWS = 4_000
+#: Rows that are held as Python values at once, on their way in and out.
+IN_ROWS, OUT_ROWS = 500, 2_000
 
 
 def flat_map(df: DataFrame, make: Callable[[], Callable[..., Iterable[tuple]]], schema: str) -> DataFrame:
@@ -25,11 +26,12 @@ def flat_map(df: DataFrame, make: Callable[[], Callable[..., Iterable[tuple]]],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         f, out = make(), []
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                out.extend(f(*row))
-                if len(out) >= OUT_ROWS:
-                    yield as_batch(out, arrow)
-                    out = []
+            for at in range(0, len(batch), IN_ROWS):
+                for row in zip(*(c.to_pylist() for c in batch.slice(at, IN_ROWS).columns), strict=True):
+                    out.extend(f(*row))
+                    if len(out) >= OUT_ROWS:
+                        yield as_batch(out, arrow)
+                        out = []
         if out:
             yield as_batch(out, arrow)
 

@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ingestkit.llm.rows import flat_map
 from ingestkit.sources.tables import read_table
 
-#: Entries of a worker's word cache before it starts afresh; bounds its memory.
-CACHE_WORDS = 400_000
+#: Entries of a worker's word cache before it starts afresh, and characters of the longest one; together they bound its memory.
+CACHE_WORDS, CACHED_CHARACTERS = 400_000, 60
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 
 
@@ -98,7 +98,9 @@ class Pieces(dict):
 
     def __missing__(self, piece: str) -> tuple[int, str, str]:
         tokens = self.bpe.tokens(piece)
-        made = self[piece] = (len(tokens), " ".join(str(self.bpe.id(t)) for t in tokens), " ".join(tokens))
+        made = (len(tokens), " ".join(str(self.bpe.id(t)) for t in tokens), " ".join(tokens))
+        if len(piece) <= CACHED_CHARACTERS:
+            self[piece] = made
         return made
 
 
