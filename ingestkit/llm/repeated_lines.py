@@ -21,13 +21,15 @@ from ingestkit.session import materialize
 from ingestkit.sources.tables import read_table
 
 RUN_LINES = 3
+#: Removed at both ends of a line before it is compared.
+WHITE_SPACE = " \t\r\f\v"
 #: Fewer lines are a run as well when they have more words than this.
 RUN_WORDS = 50
 
 
 def line_hashes(docs: DataFrame) -> DataFrame:
     """(doc_id, lines): number, hash and words of every line that is not blank, for documents with any."""
-    numbered = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("i"), F.trim(line).alias("line")))
+    numbered = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("i"), F.trim(line, F.lit(WHITE_SPACE)).alias("line")))
     lines = F.transform(F.filter(numbered, lambda x: x["line"] != ""), lambda x: F.struct(x["i"].alias("i"), F.xxhash64(x["line"]).alias("h"), F.size(F.split(x["line"], r"\s+")).alias("words")))
     return docs.select(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), lines.alias("lines")).where(F.size("lines") > 0)
 

@@ -45,3 +45,9 @@ def test_odd_rows(spark):
     assert found == sorted(["Row(doc_id=1, text=None, n_removed=0)", "Row(doc_id=2, text='', n_removed=0)", "Row(doc_id=None, text='a\\nb\\nc', n_removed=0)"]
                            + ["Row(doc_id=5, text='', n_removed=3)"] * 2)
     assert delete_repeated_runs(docs.limit(0)).count() == 0
+
+
+def test_blank_lines_with_carriage_returns_are_no_run(spark):
+    text = "one\r\n\r\n\t\r\n \r\ntwo\r\n"
+    docs = spark.createDataFrame([(1, text), (2, text.replace("one", "three"))], "doc_id long, text string")
+    assert {r.n_removed for r in rl.delete_repeated_runs(docs).collect()} == {0}
