@@ -50,4 +50,4 @@ def test_odd_rows(spark):
 def test_blank_lines_with_carriage_returns_are_no_run(spark):
     text = "one\r\n\r\n\t\r\n \r\ntwo\r\n"
     docs = spark.createDataFrame([(1, text), (2, text.replace("one", "three"))], "doc_id long, text string")
-    assert {r.n_removed for r in rl.delete_repeated_runs(docs).collect()} == {0}
+    assert {r.n_removed for r in delete_repeated_runs(docs).collect()} == {0}
