@@ -61,16 +61,19 @@ def load_backlog_hourly(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def successful_loads(runs: DataFrame, table_name: str) -> DataFrame:
+    """(file_path, load): the files that runs loaded into a table, with the place in time of each one's last load."""
+    done = runs.where((F.col("run_state") == "SUCCEEDED") & (F.col("table_name") == table_name) & is_writable_key(F.col("s3_object")))
+    return done.groupBy(percent_decode(F.col("s3_object")).alias("file_path")).agg(F.max(F.struct("started_on", "run_id")).alias("load"))
+
+
 def users_stale_after_runs(spark: SparkSession, root: str, table_name: str = "Users") -> DataFrame:
     """Users whose profile after all successful runs is not their latest landed one, with the place of both records.
 
     A run loads the same rows each time, so only the last run of a path counts.
     """
     use_utc(spark)
-    runs = read_table(spark, root, "job_runs").where(
-        (F.col("run_state") == "SUCCEEDED") & (F.col("table_name") == table_name) & is_writable_key(F.col("s3_object"))
-    )
-    loads = runs.groupBy(percent_decode(F.col("s3_object")).alias("file_path")).agg(F.max(F.struct("started_on", "run_id")).alias("load"))
+    loads = successful_loads(read_table(spark, root, "job_runs"), table_name)
     records = read_table(spark, root, "user_records").where(is_writable_key(F.col("id")))
     row = F.struct("file_path", "line_no", F.struct(*PROFILE_FIELDS).alias("profile"))
     both = records.join(loads, "file_path", "left").groupBy("id").agg(
@@ -98,10 +101,13 @@ FROM h LEFT JOIN w ON landed <= as_of AND (loaded IS NULL OR loaded > as_of) GRO
 
 _PROFILE = ", ".join(PROFILE_FIELDS)
 
+SUCCESSFUL_LOADS_SQL = f"""
+SELECT {decode_sql('s3_object')} AS path, started_on, run_id FROM job_runs
+WHERE run_state = 'SUCCEEDED' AND table_name = 'Users' AND s3_object <> ''"""
+
 USERS_STALE_AFTER_RUNS_SQL = f"""
 WITH u AS (SELECT *, row({_PROFILE}) AS p FROM user_records WHERE id <> ''),
-r AS (SELECT {decode_sql('s3_object')} AS path, started_on, run_id FROM job_runs
-      WHERE run_state = 'SUCCEEDED' AND table_name = 'Users' AND s3_object <> ''),
+r AS ({SUCCESSFUL_LOADS_SQL}),
 l AS (SELECT id, file_path, line_no, p FROM u JOIN r ON path = file_path
       QUALIFY row_number() OVER (PARTITION BY id ORDER BY started_on DESC, run_id DESC, line_no DESC) = 1),
 n AS (SELECT id, file_path, line_no, p FROM u

@@ -146,14 +146,14 @@ SELECT message_id, received_at, Records FROM notifications
 QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY received_at) = 1
 """
 
-_FIRST_MSG_SQL = f"""
+FIRST_MESSAGES_SQL = f"""
 SELECT message_id, received_at, 's3://' || r.s3.bucket.name || '/' || {_decode('r.s3.object.key')} AS path
 FROM (SELECT message_id, min(received_at) AS received_at, first(Records[1]) AS r FROM notifications
       WHERE len(Records) > 0 GROUP BY message_id)
 """
 
 NOTIFICATION_RUN_MATCH_SQL = f"""
-WITH m AS ({_FIRST_MSG_SQL}),
+WITH m AS ({FIRST_MESSAGES_SQL}),
 r AS (SELECT {_decode('s3_object')} AS path, started_on FROM job_runs)
 SELECT m.message_id, m.received_at, m.path, count(r.started_on) AS runs,
        min(r.started_on) FILTER (WHERE r.started_on >= m.received_at) AS first_start,
