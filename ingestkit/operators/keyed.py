@@ -222,15 +222,18 @@ class KeyedTable:
             if i == batch_id:
                 fs.delete(jvm.org.apache.hadoop.fs.Path(self.batch_path(i, snapshot)), True)
 
-    def compact(self, buckets: int | None = None) -> int:
+    def compact(self, buckets: int | None = None, without: DataFrame | None = None) -> int:
         """Fold all committed batches into a new snapshot, which the table adopts, and return its number.
 
         Loads and reads may go on meanwhile.  One compaction may run at a time.
+        The keys in ``without`` are left out: the table no longer holds their rows.
         """
         before = self.snapshot()
         live, number = self._live(before), before + 1
         buckets = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         rows = self._merged(before, live, self._kept())
+        if without is not None:
+            rows = rows.join(without.select(self.key), self.key, "left_anti")
         jvm, fs = self._fs()
         note = fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.path}/notes/{number}.json"), True)
         note.write(bytearray(json.dumps({"buckets": buckets, "folded": [i for _, i in live]}).encode()))
