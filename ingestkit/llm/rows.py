@@ -19,6 +19,7 @@ def flat_map(df: DataFrame, make: Callable[[], Callable[..., Iterable[tuple]]],
     ``make`` runs once per task and returns the function, so state such as a
     word cache lives as long as the task.  The function gets the row's columns
     in order and yields tuples in the order of ``schema`` (a DDL string).
+    A function object with a method ``rest`` yields its last rows there.
     Output is sent on in batches, so memory does not grow with the partition.
     """
     arrow = to_arrow_schema(_parse_datatype_string(schema))
@@ -32,6 +33,7 @@ def flat_map(df: DataFrame, make: Callable[[], Callable[..., Iterable[tuple]]],
                     if len(out) >= OUT_ROWS:
                         yield as_batch(out, arrow)
                         out = []
+        out.extend(getattr(f, "rest", tuple)())
         if out:
             yield as_batch(out, arrow)
 

@@ -1,7 +1,7 @@
 import html
 import re
 
-from ingestkit.llm.page_text import main_text
+from ingestkit.llm.page_text import Token, align, fold_repeats, main_text
 
 # made-up page templates; what a reader came for is marked with *
 PAGE = """<html><head><title>t</title><script>var a = "</p><article>";</script></head><body><header>Site</header><nav><ul><li>menu</li></ul></nav>{ad}
@@ -44,3 +44,26 @@ def test_articles_of_the_tables(spark, tables):
 
 def test_empty_table(spark):
     assert main_text(spark.createDataFrame([], "page_id long, url string, html string, host int")).count() == 0
+
+
+def slots(tokens):
+    return [(t.slot, t.fixed, t.pages) for t in tokens]
+
+
+def test_alignment_marks_fixed_optional_and_repeated_tokens():
+    page = lambda *tokens: fold_repeats(Token(slot, text, 1, 10) for slot, text in tokens)
+    wrapper = align(page(("top", 1), ("text", 2), ("end", 3)), page(("top", 1), ("ad", 4), ("text", 5), ("list", 6), ("text", 7), ("list", 8), ("end", 3)))
+    assert slots(wrapper) == [("top", 1, 2), ("ad", 4, 1), ("text", None, 2), ("list", None, 1), ("end", 3, 2)]
+    assert slots(align(wrapper, page(("top", 1), ("end", 9)))) == [("top", 1, 3), ("ad", 4, 1), ("text", None, 2), ("list", None, 1), ("end", None, 3)]
+
+
+def test_wrapper_tells_text_from_template(spark):
+    # made-up pages: most of each page is the same, and names such as market-share leave open what they hold
+    about = "<div class=about>" + "We write about trade. " * 40 + "</div>"
+    text = "<div class=story><p>Story {i}<div class=market-share>Share of firm {i}</div><section id=notice-period>{i} weeks</section><div class=share-price-tip>Tell a friend</div><div class=share-bar>Share {i}</div></div>"
+    pages = [(i, "https://host.example/a", f"<body>{about}{text.format(i=i)}</body>") for i in range(30)]
+    copy = "<body><div class=entry>Same text</div><div class=market-share>Same share</div></body>"
+    pages += [(i, "https://copies.example/a", copy) for i in range(100, 105)]
+    for r in main_text(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(5)).collect():
+        i = r.page_id
+        assert r.text == ("Same text Same share" if i >= 100 else f"Story {i} Share of firm {i} {i} weeks")
