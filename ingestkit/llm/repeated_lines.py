@@ -46,41 +46,50 @@ def wordy_runs(lines: DataFrame) -> DataFrame:
 
 
 def fingerprints(lines: Column) -> Column:
-    """Places of the window minima in a list of line hashes."""
+    """Places, from 1, of the window minima in a list of line hashes."""
     starts = F.sequence(F.lit(1), F.size(lines) - RUN_LINES + 1)
     places = lambda at: F.transform(F.sequence(at, at + RUN_LINES - 1), lambda k: F.struct(F.element_at(lines, k.cast("int"))["h"].alias("h"), k.alias("k")))
-    return F.array_distinct(F.transform(starts, lambda at: F.array_min(places(at))))
+    return F.array_distinct(F.transform(starts, lambda at: F.array_min(places(at))["k"]))
+
+
+def runs_around(lines: Column, k: Column) -> Column:
+    """The runs of ``RUN_LINES`` lines that hold the line at ``k``."""
+    first, last = F.greatest(F.lit(1), k - RUN_LINES + 1), F.least(k, F.size(lines) - RUN_LINES + 1)
+    return F.transform(F.sequence(first, last), lambda at: F.slice(lines, at.cast("int"), RUN_LINES))
+
+
+def without_lines(lines: Column, gone: Column) -> Column:
+    """The stretches of lines between those whose numbers, from 0 and ascending, are in ``gone``."""
+    before = lambda k: F.when(k == 0, -1).otherwise(F.get(gone, k - 1))
+    after = lambda k: F.coalesce(F.get(gone, k), F.size(lines))
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.size(gone)), lambda k: F.slice(lines, before(k) + 2, after(k) - before(k) - 1)))
 
 
 def repeated_line_numbers(docs: DataFrame) -> DataFrame:
     """(doc_id, gone): numbers of the lines that belong to a run seen before."""
     lines = materialize(line_hashes(docs), "line-hashes")
     several = lines.where(F.size("lines") >= RUN_LINES).select("doc_id", F.transform("lines", lambda x: F.struct(x["i"].alias("i"), x["h"].alias("h"))).alias("lines"))
-    prints = several.select("doc_id", "lines", F.explode(fingerprints(F.col("lines"))).alias("f"))
-    # the runs of the shortest length around each fingerprint
-    first = F.greatest(F.lit(1), F.col("f.k") - RUN_LINES + 1)
-    last = F.least(F.col("f.k"), F.size("lines") - RUN_LINES + 1)
-    around = prints.select("doc_id", F.col("f.h").alias("print"), F.transform(
-        F.sequence(first, last), lambda at: F.slice("lines", at.cast("int"), RUN_LINES)).alias("runs"))
-    common = prints.groupBy("f.h").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("h").alias("print"))
+    # a row for each fingerprint holds the lines around it only, not the whole document
+    around = F.transform(fingerprints(F.col("lines")), lambda k: F.struct(F.element_at("lines", k.cast("int"))["h"].alias("print"), runs_around(F.col("lines"), k).alias("runs")))
+    prints = several.select("doc_id", F.explode(around).alias("f")).select("doc_id", "f.*")
+    common = prints.groupBy("print").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("print")
     named = [F.col("doc_id"), F.xxhash64(F.col("run.h")).alias("run"), F.col("run.i").alias("numbers")]
-    runs = around.join(common, "print").select("doc_id", F.explode("runs").alias("run")).select(*named)
+    runs = prints.join(common, "print").select("doc_id", F.explode("runs").alias("run")).select(*named)
     runs = materialize(runs.unionByName(wordy_runs(lines).select(*named)).distinct(), "line-runs")
     place = F.struct("doc_id", F.col("numbers")[0].alias("i"))
     earliest = runs.groupBy("run").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     later = runs.join(earliest, "run").where(place > F.col("first"))
-    return later.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("numbers"))).alias("gone"))
+    return later.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("numbers")))).alias("gone"))
 
 
 def delete_repeated_runs(docs: DataFrame) -> DataFrame:
     """(doc_id, text, n_lines, n_removed): every document without lines of earlier runs."""
     gone = repeated_line_numbers(docs).withColumnRenamed("doc_id", "_id")
-    lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda line, i: ~F.array_contains("gone", i))
-    return docs.select("doc_id", "text").join(gone, F.coalesce("doc_id", F.lit(-1)) == F.col("_id"), "left").select(
+    split = docs.select("doc_id", "text", F.split("text", "\n").alias("lines"))
+    return split.join(gone, F.coalesce("doc_id", F.lit(-1)) == F.col("_id"), "left").select(
         "doc_id",
-        F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
-        F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
+        F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(without_lines(F.col("lines"), F.col("gone")), "\n")).alias("text"),
+        F.when(F.col("text").isNull(), 0).otherwise(F.size("lines")).alias("n_lines"),
         F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"),
     )
 
