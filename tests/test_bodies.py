@@ -4,9 +4,11 @@ import datetime as dt
 import json
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 from ingestkit.plans.bodies import field_presence_by_file, file_layout_detect, json_body_scan
+from ingestkit.sources import json_bodies
 from ingestkit.sources.json_bodies import body_pieces, files_of, fragments_of, records_of, split_body
 
 LINES = '{"id": "a", "zip": "00501"}\n{"id": "b", "zip": "00501"}\n{"id": "c", "zip": "00501"}'
@@ -134,3 +136,18 @@ def test_chunked_parsing_equals_whole_body_parsing(spark, folder_name):
     chunked = body_pieces(landed, large_body_bytes=0, chunk_lines=7)
     cols = [c for c in whole.columns]
     assert sorted(map(repr, whole.select(*cols).collect())) == sorted(map(repr, chunked.select(*cols).collect()))
+
+
+def test_rows_leave_a_task_before_it_has_read_all_files():
+    body = "\n".join(json.dumps({"id": f"u{i}"}) for i in range(json_bodies.OUT_ROWS))
+    taken = 0
+
+    def batches():
+        nonlocal taken
+        for k in range(5):
+            taken += 1
+            yield pa.RecordBatch.from_pydict({"file_path": [f"f{k}"], "landed_at": [dt.datetime(2024, 1, 1)], "size_bytes": [len(body)], "body": [body]})
+
+    read = json_bodies.in_small_batches(lambda: json_bodies._pieces_rows, json_bodies.PIECE_SCHEMA)(batches())
+    assert len(next(read)) == json_bodies.OUT_ROWS and taken == 1
+    assert max(map(len, read)) <= json_bodies.OUT_ROWS and taken == 5
