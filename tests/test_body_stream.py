@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ingestkit.plans.bodies import landed_body_ingest
 from ingestkit.session import new_work_dir
-from ingestkit.sources.json_bodies import split_body
+from ingestkit.sources.json_bodies import OUT_ROWS, split_body
 from ingestkit.streaming import bodies
 
 SAME = ["id", "firstName", "lastName", "username", "company", "birthdate", "streetAddress", "city", "state", "zip"]
@@ -62,3 +62,13 @@ def test_ledger_counts_birthdates_as_the_log_does(spark, tables):
 
     logged = ingest_birthdate_log(spark, tables).groupBy("file_path").count()
     assert _rows(bodies.stream_load_ledger(spark, tables).where("unparsed > 0").select("file_path", F.col("unparsed").alias("count"))) == _rows(logged)
+
+
+def test_files_of_many_records_are_streamed_whole(spark, tables):
+    root = new_work_dir(spark, "many-records")
+    bodies_of = F.concat_ws("\n", F.transform(F.sequence(F.lit(0), F.lit(OUT_ROWS + 4)), lambda i: F.format_string('{"id": "made-up-%s-%s"}', F.col("id"), i)))
+    files = spark.range(3).select(F.format_string("f%s", "id").alias("file_path"), F.timestamp_seconds("id").alias("landed_at"), F.lit(1).cast("long").alias("size_bytes"), bodies_of.alias("body"))
+    files.coalesce(1).write.parquet(f"{root}/landed_files.parquet")
+    table, checkpoint = bodies.new_users_table(spark, tables, "many-records-test")
+    ledger = bodies.load_landed_files(spark, root, table, checkpoint).ledger(spark)
+    assert [tuple(r) for r in ledger.select("loaded", "written", "new_users").collect()] == [(OUT_ROWS + 5,) * 3] * 3
