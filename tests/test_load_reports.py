@@ -13,7 +13,7 @@ from ingestkit.plans.bodies import birthdate_log
 from ingestkit.plans.ingest import repeated_load_audit
 from ingestkit.schema import RECORD_COLUMNS, RECORD_SCHEMA
 from ingestkit.session import new_work_dir
-from ingestkit.sources.json_bodies import body_pieces, records_of
+from ingestkit.sources.json_bodies import OUT_ROWS, body_pieces, records_of
 
 START = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -82,6 +82,14 @@ def test_birthdates_left_as_written_are_logged_with_their_cause(spark):
     assert found == {1: "format", 2: "absent", 3: "not text", 4: "not text", 5: "format"}
 
 
+def test_the_log_is_whole_for_files_of_many_records(spark):
+    n = 2 * OUT_ROWS + 5
+    body = "\n".join(f'{{"id": "u{i}", "birthdate": "2000-01-02"}}' for i in range(n))  # made-up records
+    files = spark.createDataFrame([(f, START, len(body), body) for f in "ab"], "file_path string, landed_at timestamp, size_bytes long, body string")
+    log = birthdate_log(records_of(body_pieces(files))).groupBy("file_path", "cause").agg(F.count_distinct("position"), F.max("position")).collect()
+    assert sorted(map(tuple, log)) == [("a", "format", n, n - 1), ("b", "format", n, n - 1)]
+
+
 def test_archiving_a_day_again_changes_nothing(spark):
     def record(i, day):
         return tuple({"id": str(i), "file_path": "f", "line_no": i, "landed_at": START + dt.timedelta(days=day)}.get(c) for c in RECORD_COLUMNS)
