@@ -151,3 +151,19 @@ def test_rows_leave_a_task_before_it_has_read_all_files():
     read = json_bodies.in_small_batches(lambda: json_bodies._pieces_rows, json_bodies.PIECE_SCHEMA)(batches())
     assert len(next(read)) == json_bodies.OUT_ROWS and taken == 1
     assert max(map(len, read)) <= json_bodies.OUT_ROWS and taken == 5
+
+
+def test_lines_of_large_bodies_leave_a_task_before_it_has_read_all():
+    taken = 0
+
+    def batches():
+        nonlocal taken
+        for chunk in range(4):
+            taken += 1
+            n = json_bodies.OUT_ROWS
+            yield pa.RecordBatch.from_pydict({"file_path": ["f"] * n, "landed_at": [dt.datetime(2024, 1, 1)] * n, "size_bytes": [1] * n,
+                                              "chunk": [chunk] * n, "line_idx": range(chunk * n, chunk * n + n), "line": ['{"id": "a"}'] * n})
+
+    read = json_bodies.in_small_batches(json_bodies._parse_chunks, json_bodies.CHUNK_SCHEMA)(batches())
+    first = next(read)
+    assert taken == 1 and first["idx"].to_pylist() == next(read)["idx"].to_pylist() == list(range(json_bodies.OUT_ROWS))
