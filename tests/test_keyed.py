@@ -122,3 +122,13 @@ def test_landing_order_decides_whatever_batch_comes_last(spark):
         table.write_batch(spark.createDataFrame([("a", "old", day(2), "f", 9), ("b", "new", day(1), "f", 2)], schema), 2 + n, order=F.col("line_no"))
         assert _rows(table.current()) == [("a", "new", None), ("b", "new", None), ("z", "Base", "")]
         table.compact()
+
+
+def test_a_snapshot_counts_once_it_is_complete_and_batches_are_not_listed_for_it(spark, monkeypatch):
+    table = KeyedTable(spark, new_work_dir(spark, "keyed-notes"), columns=COLS)
+    table.write_batch(spark.createDataFrame([("a", "Oslo", "01")], "id string, city string, zip string"), 1)
+    table.compact()
+    jvm, fs = table._fs()
+    fs.create(jvm.org.apache.hadoop.fs.Path(f"{table.path}/notes/2.json")).close()  # as of a compaction that goes on
+    monkeypatch.setattr(table, "_numbers", None)
+    assert table.snapshot() == 1
