@@ -22,6 +22,8 @@ log = logging.getLogger(__name__)
 
 #: Profile fields that a careless record can lose; without an id it replaces nothing.
 LOSABLE_FIELDS = [c for c in PROFILE_FIELDS if c != "id"]
+#: The hashes of up to so many users go to every task; more are joined by shuffle.
+BROADCAST_USERS = 5_000_000
 
 
 def missed_files(records: DataFrame, loads: DataFrame) -> DataFrame:
@@ -63,6 +65,18 @@ def missed_file_reload(spark: SparkSession, root: str, table_name: str = "Users"
     return table.current()
 
 
+def of_changing_users(versions: DataFrame) -> DataFrame:
+    """The versions of users that lack a field in one version and hold it in another; only they can have lost anything.
+
+    Users are told apart by a hash, so a few others may stay.
+    """
+    missing = sum((F.col(c).isNull().cast("int") * (1 << i) for i, c in enumerate(LOSABLE_FIELDS)), F.lit(0))
+    gaps = versions.select("id", missing.alias("missing")).groupBy("id").agg(F.bit_and("missing").alias("always"), F.bit_or("missing").alias("ever"))
+    users = materialize(gaps.where("always <> ever").select(F.xxhash64("id").alias("_user")), "changing-users")
+    keyed = versions.withColumn("_user", F.xxhash64("id"))
+    return keyed.join(F.broadcast(users) if users.count() <= BROADCAST_USERS else users, "_user", "left_semi").drop("_user")
+
+
 def lost_fields(stored: DataFrame, records: DataFrame) -> DataFrame:
     """(id, field_name, value, source_file, source_line) of values that a later record without them replaced.
 
@@ -73,7 +87,7 @@ def lost_fields(stored: DataFrame, records: DataFrame) -> DataFrame:
     landed = records.where(is_writable_key(F.col("id"))).select(*PROFILE_FIELDS, *place, F.lit(True).alias("is_landed"))
     versions = landed.unionByName(stored.select(*PROFILE_FIELDS, F.lit(False).alias("is_landed")), allowMissingColumns=True)
     order = F.struct("is_landed", *place)
-    values = normalize_birthdate(versions).groupBy("id").agg(
+    values = normalize_birthdate(of_changing_users(versions)).groupBy("id").agg(
         F.max("is_landed").alias("any_landed"),
         F.max_by(F.struct(*LOSABLE_FIELDS), order).alias("last"),
         *[F.max_by(F.struct(F.col(c).alias("value"), "file_path", "line_no"), F.when(F.col(c).isNotNull(), order)).alias(c) for c in LOSABLE_FIELDS],

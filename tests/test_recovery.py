@@ -64,3 +64,9 @@ def test_lost_values_come_from_the_latest_version_that_had_them(spark):
         rows = {r.id: r for r in table.current().collect()}
         assert (rows["a"].city, rows["a"].zip, rows["a"].state, rows["a"].company) == ("stored", "2", "", "y")
         assert rows["b"].city == "kept" and len(rows) == 3
+
+
+def test_only_users_with_changing_gaps_are_searched(spark):
+    users = [_user(id="a", city="Oslo"), _user(id="a"), _user(id="b", city="Rome"), _user(id="b", city="Lima"), _user(id="c"), _user(id="d", zip="1"), _user(id="d", city="x")]
+    found = recovery.of_changing_users(spark.createDataFrame(users, USER_SCHEMA))
+    assert {(r.id, r.city, r.zip) for r in found.collect()} == {("a", "Oslo", None), ("a", None, None), ("d", None, "1"), ("d", "x", None)}
