@@ -69,6 +69,13 @@ def piece(file_path, landed_at, idx: int, text: str, value) -> tuple:
     return (file_path, landed_at, "corrupt", idx, safe_text(text), False, *[None] * len(PROFILE_FIELDS))
 
 
+def repeated_values(column: pa.Array) -> list:
+    """The values of a column that has few different ones; each is converted once."""
+    found = column.dictionary_encode()
+    values = [*found.dictionary.to_pylist(), None]
+    return [values[i] for i in found.indices.fill_null(-1).to_pylist()]
+
+
 def by_split(make: Callable[..., Callable[[int, str], Iterable[tuple]]], schema: T.StructType, at_end: bool = False):
     """An Arrow function that starts ``make(*columns)`` for each split and gives it the rows of that split, numbered from 0.
 
@@ -82,7 +89,8 @@ def by_split(make: Callable[..., Callable[[int, str], Iterable[tuple]]], schema:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, read, k, out = None, None, 0, []
         for batch in batches:
-            for *now, text in zip(*(c.to_pylist() for c in batch.columns)):
+            *whole, texts = batch.columns
+            for *now, text in zip(*map(repeated_values, whole), texts.to_pylist()):
                 if now != split:
                     if read and at_end:
                         out.extend(read(k, None))
