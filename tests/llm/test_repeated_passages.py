@@ -87,3 +87,20 @@ def test_short_repeats_side_by_side_repeated_rows_and_other_columns(spark):
     # document 4 or the row without an id keeps the long passage
     texts = sorted(str(r.text) for r in kept.collect())
     assert texts in [sorted(str({full: left}.get(r[1], r[1])) for r in rows) for full, left in ((long, ""), (long + " z", "z"))]
+
+
+@pytest.mark.parametrize("most,stretches", [(2, 500), (10_000, 5)])
+def test_common_anchors_and_small_suffix_arrays_leave_the_same_words(spark, monkeypatch, most, stretches):
+    monkeypatch.setattr(rp, "MOST_KINDS", most)
+    monkeypatch.setattr(rp, "SHARD_STRETCHES", stretches)
+    rows = [(i, t) for i, t in made_up() if t] + [(901, "a b " * 90), (902, "é\n水 \t" * 80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("row", rp.row_key())
+    wanted = words_left([(r.row, r.text) for r in docs.collect()], 10)
+    assert {r.row: r.text.split() for r in rp.remove_repeated_passages(docs, 9).collect()} == wanted
+
+
+def test_suffix_array_tells_where_equal_windows_come_first():
+    """Two made-up stretches around the anchor ``c``; the windows of three words are equal from ``b`` on."""
+    stretches = {"anchor": [7, 7], "around": [1, 2], "before": [2, 1], "after": [3, 3], "copies": [1, 1], "_row": [5, 9], "at": [2, 1],
+                 "words": [b"a b c d e", b"b c d e"]}
+    assert list(rp.first_windows(3, stretches)) == [(7, 2, 1, -1, 0, None, -4)]
