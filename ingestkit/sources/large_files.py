@@ -45,6 +45,8 @@ LOADED_SCHEMA = T.StructType(
     + [T.StructField(f, T.StringType()) for f in PROFILE_FIELDS]
 )
 OUT_ROWS = 5_000
+#: Rows whose quotes and brackets are counted at once.
+COUNTED_ROWS = 500
 #: Files from this size on are read in parallel; reading smaller ones whole saves the extra passes.
 LARGE_FILE_BYTES = 4 << 20
 
@@ -126,37 +128,50 @@ def line_pieces(rows: DataFrame) -> DataFrame:
     return rows.select(*ROW).mapInArrow(by_split(make, LOADED_SCHEMA), LOADED_SCHEMA)
 
 
+#: All bytes but the signs that tell where a JSON record ends.
+NO_STRUCTURE = bytes(set(range(256)) - set(b'"[]{}'))
+
+
 def balance(text: str) -> tuple[int, int, int]:
     """Whether a text has an odd number of quotes, and the change of depth if it begins outside and inside a string."""
-    parts = text.replace("\\\\", "").replace('\\"', "").split('"')
-    depth = [sum(p.count("[") + p.count("{") - p.count("]") - p.count("}") for p in parts[side::2]) for side in (0, 1)]
-    return (len(parts) - 1) % 2, *depth
+    signs = text.replace("\\\\", "").replace('\\"', "").encode().translate(None, NO_STRUCTURE)
+    parts = signs.replace(b'""', b"").split(b'"')  # two quotes with no bracket between them change nothing
+    sides = [b"".join(parts[side::2]) for side in (0, 1)]
+    return (len(parts) - 1) % 2, *(s.count(b"[") + s.count(b"{") - s.count(b"]") - s.count(b"}") for s in sides)
 
 
 SUMMARY_SCHEMA = T.StructType([T.StructField("file_path", T.StringType()), T.StructField("start", T.LongType()), T.StructField("first", T.StringType())]
                               + [T.StructField(c, T.LongType()) for c in ("odd", "outside", "inside")])
 
 
-def split_states(rows: DataFrame) -> DataFrame:
-    """(file_path, start, within, depth, base): the state in which every split begins, and the depth at which the file's records lie."""
+def split_summaries(rows: DataFrame) -> DataFrame:
+    """One row for each split of files that are cut after every closing brace: its first sign, quotes and brackets."""
 
     def make(file_path, start):
         state, depth, first = [0, 1], [0, 0], None
+        held: list[str] = []
 
         def read(_: int, text: str | None):
             nonlocal first
-            if text is None:
-                yield file_path, start, first, state[0], *depth
-                return
-            first = first or text.removeprefix("﻿").strip(WHITE_SPACE)[:1]
-            odd, *change = balance(text + "}")
+            if text is not None:
+                first = first or text.removeprefix("﻿").strip(WHITE_SPACE)[:1]
+                held.append(text)
+                if len(held) < COUNTED_ROWS:
+                    return ()
+            odd, *change = balance("".join(t + "}" for t in held))
+            held.clear()
             for s in (0, 1):
                 depth[s] += change[state[s]]
                 state[s] ^= odd
+            return [(file_path, start, first, state[0], *depth)] if text is None else ()
 
         return read
 
-    sums = materialize(rows.select("file_path", "start", "value").mapInArrow(by_split(make, SUMMARY_SCHEMA, at_end=True), SUMMARY_SCHEMA), "split-summaries")
+    return materialize(rows.select("file_path", "start", "value").mapInArrow(by_split(make, SUMMARY_SCHEMA, at_end=True), SUMMARY_SCHEMA), "split-summaries")
+
+
+def split_states(sums: DataFrame) -> DataFrame:
+    """(file_path, start, within, depth, base): the state in which every split begins, and the depth at which the file's records lie."""
     before = Window.partitionBy("file_path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     within = sums.withColumn("within", F.coalesce(F.sum("odd").over(before), F.lit(0)) % 2)
     change = F.when(F.col("within") == 0, F.col("outside")).otherwise(F.col("inside"))
@@ -165,12 +180,12 @@ def split_states(rows: DataFrame) -> DataFrame:
         F.when(F.first("first").over(Window.partitionBy("file_path").orderBy("start")) == "[", 1).otherwise(0).alias("base"))
 
 
-def value_pieces(rows: DataFrame) -> DataFrame:
-    """Records of files that hold an array or objects in a row; ``rows`` are cut after every closing brace.
+def value_pieces(rows: DataFrame, sums: DataFrame) -> DataFrame:
+    """Records of files that hold an array or objects in a row; ``rows`` are cut after every closing brace, ``sums`` are their summaries.
 
     A value that is not a JSON object is a corrupt fragment; the others still count.
     """
-    rows = rows.join(F.broadcast(split_states(rows)), ["file_path", "start"])
+    rows = rows.join(F.broadcast(split_states(sums)), ["file_path", "start"])
     partial = T.StructType([*LOADED_SCHEMA.fields, T.StructField("opens", T.BooleanType())])
     none = [None] * len(PROFILE_FIELDS)
 
@@ -240,13 +255,16 @@ def file_pieces(spark: SparkSession, paths: str | Sequence[str], layout: str = "
         return line_pieces(split_rows(spark, paths, "\n"))
     texts = spark.read.options(**LOCAL_PATH_OPTIONS).text([paths] if isinstance(paths, str) else list(paths), wholetext=True)
     small = body_pieces(texts.where(F.col("_metadata.file_size") < large_bytes).select(*body_columns()), large_bytes + 1).where("kind <> 'file'").select(*LOADED_SCHEMA.names)
-    begins = split_rows(spark, paths, "}", large_bytes).where((F.col("start") == 0) & (F.trim("value") != "")).withColumn("k", F.monotonically_increasing_id())
-    large = materialize(begins.groupBy("file_path").agg(F.min_by(F.substring(F.regexp_replace("value", "^﻿?\\s+", ""), 1, 1), "k").alias("first")), "large-files")
-    if large.isEmpty():
+    rows = split_rows(spark, paths, "}", large_bytes)
+    sums = split_summaries(rows)
+    if sums.isEmpty():
         return small
-    lines = split_rows(spark, paths, "\n", large_bytes).join(F.broadcast(large.where("first <> '['")), "file_path", "left_semi")
+    no_array = sums.where("start = 0 AND first <> '['").select("file_path")
+    if no_array.isEmpty():
+        return small.unionByName(value_pieces(rows, sums))
+    lines = split_rows(spark, paths, "\n", large_bytes).join(F.broadcast(no_array), "file_path", "left_semi")
     heads = lines.where((F.col("start") == 0) & (F.regexp_replace("value", "^﻿?\\s+", "") != "")).withColumn("k", F.monotonically_increasing_id())
     kinds = materialize(heads.groupBy("file_path").agg(F.min_by("value", "k").alias("first_line")).mapInPandas(first_line_is_object, "file_path string, is_lines boolean"), "large-layouts")
     by_line = F.broadcast(kinds.where("is_lines"))
     return small.unionByName(line_pieces(lines.join(by_line, "file_path", "left_semi"))).unionByName(
-        value_pieces(split_rows(spark, paths, "}", large_bytes).join(by_line, "file_path", "left_anti")))
+        value_pieces(rows.join(by_line, "file_path", "left_anti"), sums))

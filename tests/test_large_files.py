@@ -7,8 +7,9 @@ import random
 import pytest
 
 from ingestkit.session import new_work_dir
+from ingestkit.sources import large_files
 from ingestkit.sources.json_bodies import split_body
-from ingestkit.sources.large_files import file_pieces
+from ingestkit.sources.large_files import balance, file_pieces
 
 #: Made-up field values full of signs that could be taken for structure.
 NASTY = ['}{', '"},{"', "\\", "\\\\", '\\"', "[[", "]}", "line\nbreak", "é水", "", "}", '{"id": "no"}', "a" * 300]
@@ -63,6 +64,44 @@ def test_splits_give_what_the_sequential_reader_finds(spark, small_splits, layou
     assert records == [(v["id"], v["company"], v["city"], str(v["zip"])) for v in wanted]
 
 
+def test_splits_of_very_many_records(spark, small_splits):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")
+    records, corrupt = read(spark, write(spark, LAYOUTS["array"](made_up(5_000))), large_bytes=1)
+    assert [r[0] for r in records] == [f"u{i}" for i in range(5_000)] and corrupt == []
+
+
+def test_an_array_is_read_once_for_its_brackets_and_once_for_its_records(spark, small_splits, monkeypatch):
+    text, read_rows, split_rows = LAYOUTS["array"](made_up(120)), spark.sparkContext.accumulator(0), large_files.split_rows
+
+    def counted(batches):
+        for batch in batches:
+            read_rows.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(large_files, "split_rows", lambda *args: (rows := split_rows(*args)).mapInArrow(counted, rows.schema))
+    records, corrupt = read(spark, write(spark, text), large_bytes=1)
+    assert len(records) == 120 and corrupt == []
+    assert read_rows.value == 2 * (text.count("}") + 1)
+
+
+def test_each_file_of_a_folder_keeps_its_own_layout(spark, small_splits):
+    folder = write(spark, "")
+    texts = {name: layout(made_up(40, seed)) for seed, (name, layout) in enumerate(LAYOUTS.items())} | {"blank": " \n" * 500}
+    for name, text in texts.items():
+        with open(f"{folder}/{name}.json", "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    records, corrupt = read(spark, folder, large_bytes=1)
+    wanted = [v for text in texts.values() for _, v in split_body(text)[1]]
+    assert len(wanted) == 200 and corrupt == []
+    assert sorted(map(repr, records)) == sorted(repr((v["id"], v["company"], v["city"], str(v["zip"]))) for v in wanted)
+
+
+@pytest.mark.parametrize("text,odd,outside,inside", [
+    ("", 0, 0, 0), ('{"a": [1', 0, 2, 0), ('"', 1, 0, 0), ('{"[["}]', 0, -1, 2), ('\\"{', 0, 1, 0), ('\\\\"{', 1, 0, 1), ('é""{', 0, 1, 0)])
+def test_brackets_count_by_side_of_the_quotes(text, odd, outside, inside):
+    assert balance(text) == (odd, outside, inside)
+
+
 def test_a_large_file_spans_many_tasks(spark, small_splits):
     folder = write(spark, LAYOUTS["lines"](made_up(200)))
     assert file_pieces(spark, folder, layout="lines").rdd.getNumPartitions() > 20
