@@ -300,7 +300,8 @@ class KeyedTable:
         if self.by_landing:
             both = with_all(new) if base is None else with_all(base).unionByName(with_all(new))
             return latest_per_key(both, self.key, F.struct(landing_order().alias("landed"), "_b"), columns)
-        changed = latest_per_key(with_all(new), self.key, F.col("_b"), columns)
+        # one batch holds every key once, so only several need grouping
+        changed = with_all(new).select(*columns) if len(live) == 1 else latest_per_key(with_all(new), self.key, F.col("_b"), columns)
         if base is None:
             return changed
         # a base has every key once, so it needs no grouping: rows with a newer one just give way

@@ -113,6 +113,19 @@ def test_merging_does_not_shuffle_the_snapshot_and_lookups_skip_files(spark):
     assert "FileScan" in snapshot_side and "SelectedBucketsCount: 16 out of 16" in snapshot_side
 
 
+def test_rows_of_a_single_batch_are_not_grouped_again(spark):
+    table = KeyedTable(spark, new_work_dir(spark, "single"), columns=COLS, base=_frame(spark, ("a", "Oslo", "01"), ("b", "Lima", "02")))
+    grouped = lambda: "Aggregate" in table.current()._jdf.queryExecution().optimizedPlan().toString()
+    rows = [("b", "Kyiv", None, 2), ("b", "Rome", "7", 1), ("c", None, None, 1), ("", "Nowhere", "0", 3), (None, "Null", "0", 4), ("b", "Kyiv", None, 2)]
+    batch = spark.createDataFrame(rows, "id string, city string, zip string, n long")
+    table.write_batch(batch, 1, order=F.col("n"), quarantine=True)
+    assert not grouped()
+    assert _rows(table.current()) == [("a", "Oslo", "01"), ("b", "Kyiv", None), ("c", None, None)]
+    table.write_batch(_frame(spark, ("c", "Pune", "3")), 2)
+    assert grouped()
+    assert _rows(table.current()) == [("a", "Oslo", "01"), ("b", "Kyiv", None), ("c", "Pune", "3")]
+
+
 def test_landing_order_decides_whatever_batch_comes_last(spark):
     table = KeyedTable(spark, new_work_dir(spark, "by-landing"), columns=COLS, by_landing=True, base=_frame(spark, ("a", "Base", ""), ("z", "Base", "")))
     schema = "id string, city string, landed_at timestamp, file_path string, line_no long"
