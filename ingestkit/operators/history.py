user_change_capture: compare neighbouring versions without joining whole rows

Symptom: To find what each landed record changed, whole rows were shuffled five times: to drop copies, to deal ranges, to rank, and for both sides of a join.
Evidence: On 846,801 records, 919 MB were written to shuffles and 1,256 MB read from them (input tables: 0.09 GB); 304 CPU seconds per GB.
Fix: Copies are dropped where the ranges have gathered them, ranks are shifted by about one row for each range, and a window over about 1,000 versions of an id takes the place of the join.
Effect: at 1 GB of input CPU 748 -> 524 s, shuffle 9.47 -> 5.40 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.81 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 302 -> 218 MB; at 6 GB of input CPU 2759 -> 1846 s, shuffle 57.21 -> 32.67 GB, spill 0.00 -> 0.00 GB, read 12.43 -> 16.94 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 537 -> 403 MB; with hot keys, at 1 GB of input CPU 680 -> 514 s, shuffle 9.46 -> 5.40 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.81 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 302 -> 218 MB.

@@ -2,26 +2,29 @@
 
 Landing order is (landed_at, file_path, line_no).  Exact repeated rows share
 (file_path, line_no) and count once.  Ordering within an id uses
-:func:`rank_within_key`, so a hot id does not land in a single task; the
-previous and next versions are then found by equi-joins on (id, rank).
+:func:`rank_within_key`, so a hot id does not land in a single task.  The next
+version is then found by an equi-join on (id, rank), the previous one by a window
+over short stretches of an id's versions.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ingestkit.functions.keys import is_writable_key
 from ingestkit.functions.paths import name_instant
 from ingestkit.operators.keyed import landing_order, upsert_merge
-from ingestkit.operators.sequence import global_rank_and_running_sum, rank_within_key
+from ingestkit.operators.sequence import global_rank_and_running_sum, in_key_ranges, rank_within_key
 from ingestkit.schema import PROFILE_FIELDS, USER_COLUMNS
 from ingestkit.session import new_work_dir, use_utc
 from ingestkit.sources.tables import read_table
 
 DEFAULT_AS_OF = _dt.datetime(2024, 2, 15, tzinfo=_dt.timezone.utc)
+#: Versions of one id that a task compares in a row; an id with more of them is spread over several tasks.
+STRETCH = 1_000
 
 
 def _tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -158,7 +161,8 @@ def _versions(records: DataFrame, stored: DataFrame, fields: list[str]) -> DataF
     Only ``fields`` (besides id and provenance) are carried through the ranking.
     """
     cols = ["id", *[f for f in fields if f != "id"], "file_path", "line_no", "landed_at"]
-    landed = rank_within_key(distinct_records(records, cols), "id", ["landed_at", "file_path", "line_no"], "version")
+    order = ["landed_at", "file_path", "line_no"]
+    landed = rank_within_key(distinct_records(in_key_ranges(records, "id", order), cols), "id", order, "version", ranged=True)
     base = stored.select(
         "id",
         *[f for f in fields if f != "id"],
@@ -198,16 +202,23 @@ def user_version_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_change_capture(spark: SparkSession, root: str) -> DataFrame:
-    """Per distinct landed record: insert, update or same against the id's previous version."""
+    """Per distinct landed record: insert, update or same against the id's previous version.
+
+    The last version of a stretch is also sent to the next one, where it is only compared with.
+    """
     records, stored = _tables(spark, root)
     v = _versions(records, stored, PROFILE_FIELDS)
-    prev = v.select("id", (F.col("version") + 1).alias("version"),
-                    *[F.col(c).alias(f"_p_{c}") for c in PROFILE_FIELDS], F.lit(True).alias("_has_prev"))
-    cur = v.where(F.col("version") >= 1).join(prev, ["id", "version"], "left")
+    own, following = (F.floor((F.col("version") + n) / STRETCH) for n in (0, 1))
+    before = Window.partitionBy("id", "_stretch").orderBy("version")
+    cur = (
+        v.withColumn("_stretch", F.explode(F.sequence(own, following)))
+        .select("*", F.lag("version").over(before).alias("_p_version"), *[F.lag(c).over(before).alias(f"_p_{c}") for c in PROFILE_FIELDS])
+        .where((F.col("version") >= 1) & (F.col("_stretch") == own))
+    )
     diffs = [F.when(~F.col(c).eqNullSafe(F.col(f"_p_{c}")), F.lit(c)) for c in PROFILE_FIELDS]
     changed = F.filter(F.array(*diffs), lambda x: x.isNotNull())
     kind = (
-        F.when(F.col("_has_prev").isNull(), "insert")
+        F.when(F.col("_p_version").isNull(), "insert")
         .when(F.size(changed) > 0, "update")
         .otherwise("same")
     )

@@ -3,8 +3,9 @@
 A window partitioned by key sends every row of a key to one task, so a key
 holding a third of the data would stall a whole stage.  These helpers
 range-partition on (key, order) instead: Spark samples the sort key, so one
-hot key is cut into several ranges, each ranked locally.  Per-range counts
-(one row per range and key) then give each range its offset.
+hot key is cut into several ranges, each ranked locally.  Only the first key
+of a range can have begun in an earlier one, so the counts that shift ranks
+are about one row per range.
 
 The range-partitioned frame is written once as a table in the session's
 checkpoint folder: range boundaries come from sampling, so every later
@@ -26,22 +27,27 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def in_key_ranges(df: DataFrame, key: str, order: Sequence[Column | str], partitions: int | None = None) -> DataFrame:
+    """Deal the rows into ranges of (key, order).  Copies of a row meet there, so ``distinct`` needs no shuffle afterwards."""
+    return df.repartitionByRange(partitions or _partitions(df), F.col(key), *order)
+
+
 def rank_within_key(df: DataFrame, key: str, order: Sequence[Column | str], name: str = "rank",
-                    partitions: int | None = None) -> DataFrame:
+                    partitions: int | None = None, ranged: bool = False) -> DataFrame:
     """Add ``name``: 1-based position of each row within its key in ``order``.
 
     Rows must be distinct in (key, order); ties get distinct ranks in an
-    arbitrary order.
+    arbitrary order.  Rows with a null key are left out.  With ``ranged`` the rows
+    already lie as :func:`in_key_ranges` deals them.
     """
-    n = partitions or _partitions(df)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = materialize(
-        df.repartitionByRange(n, F.col(key), *order_cols).withColumn("_pid", F.spark_partition_id()), "ranked"
-    )
+    dealt = df if ranged else in_key_ranges(df, key, order, partitions)
+    ranged = materialize(dealt.where(F.col(key).isNotNull()).withColumn("_pid", F.spark_partition_id()), "ranked")
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid", key).orderBy(*order_cols))
     )
-    counts = local.groupBy("_pid", key).agg(F.count(F.lit(1)).alias("_n"))
+    first_keys = ranged.groupBy("_pid").agg(F.min(key).alias(key)).select(key).distinct()
+    counts = ranged.join(F.broadcast(first_keys), key, "left_semi").groupBy("_pid", key).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",
         F.coalesce(
@@ -50,8 +56,8 @@ def rank_within_key(df: DataFrame, key: str, order: Sequence[Column | str], name
         ),
     ).drop("_n")
     return (
-        local.join(offsets, ["_pid", key])
-        .withColumn(name, (F.col("_local") + F.col("_offset")).cast("bigint"))
+        local.join(F.broadcast(offsets), ["_pid", key], "left")
+        .withColumn(name, (F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))).cast("bigint"))
         .drop("_pid", "_local", "_offset")
     )
 

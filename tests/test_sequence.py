@@ -3,7 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ingestkit.operators.sequence import global_rank_and_running_sum, rank_within_key
+from ingestkit.operators.sequence import global_rank_and_running_sum, in_key_ranges, rank_within_key
 
 
 def test_rank_within_key_matches_window(spark):
@@ -19,6 +19,16 @@ def test_rank_within_key_matches_window(spark):
     assert got.select("k", "u", "r").exceptAll(want.select("k", "u", "r")).count() == 0
 
 
+def test_ranks_of_rows_dealt_before(spark):
+    """Copies count once, a null key is left out, and a key that owns most rows spans several ranges."""
+    rows = [(None, 1), ("", 1), ("a", None), ("a", 2)] + [("hot", i) for i in range(500)] + [("z", 5)]
+    df = spark.createDataFrame(rows + rows[:100], "k string, t long")
+    dealt = in_key_ranges(df, "k", ["t"], partitions=16).distinct()
+    assert str(dealt._jdf.queryExecution().executedPlan()).count("Exchange") == 1
+    got = {(r.k, r.t): r.r for r in rank_within_key(dealt, "k", ["t"], "r", ranged=True).collect()}
+    assert got == {("", 1): 1, ("a", None): 1, ("a", 2): 2, ("z", 5): 1} | {("hot", i): i + 1 for i in range(500)}
+
+
 def test_global_rank_and_running_sum(spark):
     df = spark.range(1, 501).select((F.col("id") * 37 % 501).alias("o"), F.lit(2).alias("v"))
     out = global_rank_and_running_sum(df, ["o"], "v", "r", "s", partitions=7).orderBy("o").collect()
